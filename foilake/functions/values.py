@@ -28,7 +28,7 @@ def parse_date(c: Column | str, formats: Sequence[str], serial: bool = True, epo
     """
     raw = _col(c)
     text = F.trim(raw)
-    parsed = F.coalesce(*[F.try_to_date(raw, F.lit(fmt)) for fmt in formats]) if formats else F.lit(None).cast("date")
+    parsed = F.coalesce(*[F.try_to_date(raw, fmt) for fmt in formats]) if formats else F.lit(None).cast("date")
     if serial:
         days = F.regexp_extract(text, r"\A(\d+)\.0\z", 1).try_cast("int")
         parsed = F.when(text.rlike(SERIAL), F.date_add(F.lit(epoch).cast("date"), days)).otherwise(parsed)
@@ -53,7 +53,7 @@ def year_month_from_label(c: Column | str) -> Column:
     text = F.trim(_col(c))
     yy = F.regexp_extract(text, r"\A(\d{2})-[A-Za-z]{3}\z", 1)
     mon = F.regexp_extract(text, r"\A\d{2}-([A-Za-z]{3})\z", 1)
-    parsed = F.try_to_date(F.concat(F.lit("20"), yy, F.lit("-"), mon, F.lit("-01")), F.lit("yyyy-MMM-dd"))
+    parsed = F.try_to_date(F.concat(F.lit("20"), yy, F.lit("-"), mon, F.lit("-01")), "yyyy-MMM-dd")
     return F.date_format(parsed, "yyyy-MM")
 
 

@@ -108,3 +108,16 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     ).select("_part", "_offset")
     out = tagged.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1)).drop("_part", "_mono", "_local", "_offset")
+
+
+def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based position of each row inside its ``group`` under ``order``.
+
+    Ranks over the global order ``(group, *order)`` and subtracts the rank of the
+    group's first row, so one group holding most of the rows is still spread
+    over all tasks instead of landing in a single window partition.
+    """
+    ranked = global_rank(df, [F.col(group).asc_nulls_last(), *order], "_global")
+    starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
+    out = ranked.join(starts, ranked[group].eqNullSafe(starts[group])).drop(starts[group])
+    return out.withColumn(name, F.col("_global") - F.col("_start") + F.lit(1)).drop("_global", "_start")

@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
@@ -46,11 +46,15 @@ def duck_rows(con, sql, columns=None):
     return [tuple(_norm(x) for x in r) for r in rows]
 
 
-def assert_same_rows(got, want, show=10):
+def _short(rows, width=400):
+    return [str(r)[:width] for r in rows]
+
+
+def assert_same_rows(got, want, show=3):
     cg, cw = Counter(got), Counter(want)
     missing = list((cw - cg).elements())
     extra = list((cg - cw).elements())
     assert not missing and not extra, (
         f"{len(got)} rows vs {len(want)} expected; "
-        f"missing {len(missing)} e.g. {sorted(missing, key=str)[:show]}; extra {len(extra)} e.g. {sorted(extra, key=str)[:show]}"
+        f"missing {len(missing)} e.g. {_short(sorted(missing, key=str)[:show])}; extra {len(extra)} e.g. {_short(sorted(extra, key=str)[:show])}"
     )
