@@ -121,3 +121,17 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str =
     starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
     out = ranked.join(starts, ranked[group].eqNullSafe(starts[group])).drop(starts[group])
     return out.withColumn(name, F.col("_global") - F.col("_start") + F.lit(1)).drop("_global", "_start")
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, without sorting a whole group in one task.
+
+    Rows are first spread over ``salts`` sub-groups by a hash of the order
+    columns; each sub-group keeps its own first ``k`` and only those candidates
+    (at most ``salts * k`` per group) meet in the final per-group window.
+    """
+    salt = F.pmod(F.hash(*order), F.lit(salts))
+    w1 = Window.partitionBy(*group, "_salt").orderBy(*order)
+    firsts = df.withColumn("_salt", salt).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    return firsts.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).drop("_salt", "_r")
