@@ -135,3 +135,25 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     firsts = df.withColumn("_salt", salt).withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
     w2 = Window.partitionBy(*group).orderBy(*order)
     return firsts.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).drop("_salt", "_r")
+
+
+def with_previous(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Add ``prev_<c>`` for each ``carry`` column: its value in the previous row of the same group.
+
+    Rows are ranked over the global order ``(group, *order)`` and each row is
+    equi-joined to the row ranked just before it, so a group holding most of
+    the rows is spread over all tasks, unlike a ``lag`` window partitioned by it.
+    """
+    ranked = global_rank(df, [F.col(group).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in order]], "_r")
+    prev = ranked.select(
+        (F.col("_r") + 1).alias("_r"),
+        F.col(group).alias("_prev_group"),
+        *[F.col(c).alias("prev_" + c) for c in carry],
+    )
+    joined = ranked.join(prev, "_r", "left")
+    same = F.col("_prev_group").eqNullSafe(F.col(group)) & F.col("_prev_group").isNotNull()
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(same, F.col("prev_" + c)).alias("prev_" + c) for c in carry],
+        (~F.coalesce(same, F.lit(False))).alias("is_first"),
+    )

@@ -159,3 +159,12 @@ SELECT division_id, id,
   min(scraped_at) AS created_at, max(scraped_at) AS updated_at, count(*)::BIGINT AS versions
 FROM staged_responses GROUP BY division_id, id
 """
+
+
+STREAMED_STAGED_RECORDS_SQL = """
+SELECT division_id, id,
+  arg_max_null(identifier, (scraped_at, stage_id)) AS identifier, arg_max_null(abstract, (scraped_at, stage_id)) AS abstract,
+  arg_max_null(date, (scraped_at, stage_id)) AS date, arg_max_null(decision, (scraped_at, stage_id)) AS decision,
+  min(scraped_at) AS first_scraped_at, max(scraped_at) AS last_scraped_at, count(*)::BIGINT AS versions
+FROM staged_responses GROUP BY division_id, id
+"""
