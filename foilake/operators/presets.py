@@ -240,7 +240,8 @@ def normalize_sudbury(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.col(c) for c in LINEAGE],
         *[_typed(name, fields.get(name)) for name in CANONICAL_FIELDS],
         F.lit(None).cast(DOCUMENT_TYPE).alias("documents"),
-        decision.cast("string").alias("decision_text"),
+        F.col("flag_name").alias("decision_text"),
+        decision.cast("string").alias("flag_decision"),
         (F.col("set_count") > 1).alias("several_flags"),
     )
     several = issues(

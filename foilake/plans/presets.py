@@ -131,7 +131,7 @@ def normalize_sudbury(spark: SparkSession, tables_dir: str) -> DataFrame:
         "processing_fee",
         "waived_fees",
         "unpaid_fees",
-        F.col("decision_text").alias("decision"),
+        F.col("flag_decision").alias("decision"),
         "several_flags",
     )
 

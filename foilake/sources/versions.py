@@ -1,14 +1,17 @@
 """Versioned Parquet tables: each write is a new numbered folder, readers take the newest complete one.
 
-``root/v=000001``, ``root/v=000002``, ... Spark marks a finished write with a
-``_SUCCESS`` file, so a write interrupted by a lost driver leaves a folder
-without the marker, which readers skip and the next write of the same version
-replaces. A job that rewrites a table therefore never overwrites the path it
-reads from, and rerunning a step with the same version number is idempotent.
+``root/v=000001-<token>``, ``root/v=000002-<token>``, ... Spark marks a
+finished write with a ``_SUCCESS`` file, so a write interrupted by a lost
+driver leaves a folder without the marker, which readers skip. Every write goes
+to a folder of its own (the token is unique), so nothing is ever overwritten or
+deleted: a job that rewrites a table never touches the path it reads from, and
+a step replayed with the same version number simply adds an equal copy.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,8 +21,8 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete versions under ``root``, ascending."""
+def _version_dirs(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+    """(version, path, complete) for every version folder under ``root``."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
@@ -27,14 +30,21 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
+            number = int(name[2:].split("-", 1)[0])
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
+            out.append((number, status.getPath().toString(), bool(fs.exists(marker))))
     return sorted(out)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version:06d}"
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions under ``root``, ascending."""
+    return sorted({n for n, _, done in _version_dirs(spark, root) if done})
+
+
+def committed_path(spark: SparkSession, root: str, version: int) -> str | None:
+    """A complete folder of ``version``, or None."""
+    paths = [p for n, p, done in _version_dirs(spark, root) if done and n == version]
+    return paths[0] if paths else None
 
 
 def latest_version_number(spark: SparkSession, root: str) -> int | None:
@@ -42,19 +52,30 @@ def latest_version_number(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    path = committed_path(spark, root, version)
+    return None if path is None else spark.read.parquet(path)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete version of the table, or None when there is none."""
     v = latest_version_number(spark, root)
-    return None if v is None else spark.read.parquet(version_path(root, v))
+    return None if v is None else read_version(spark, root, v)
+
+
+def next_version_number(spark: SparkSession, root: str) -> int:
+    """One more than any version folder present, complete or not."""
+    dirs = _version_dirs(spark, root)
+    return (max(n for n, _, _ in dirs) + 1) if dirs else 1
 
 
-def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` (replacing an incomplete or repeated write of it)."""
-    path = version_path(root, version)
-    writer = df.write.mode("overwrite")
+def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Write ``df`` as ``version`` into a new folder of its own and return the folder."""
+    path = f"{root.rstrip('/')}/v={version:06d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return path
 
 

@@ -48,7 +48,7 @@ def merge_batch(table_root: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = batch_id
-        base = spark.read.parquet(versions.version_path(table_root, previous)) if previous in versions.committed_versions(spark, table_root) else None
+        base = versions.read_version(spark, table_root, previous)
         changed = batch.select(*OUTPUT)
         merged = changed if base is None else base.join(changed.select(*KEYS), list(KEYS), "left_anti").unionByName(changed)
         versions.write_version(merged, table_root, batch_id + 1)
