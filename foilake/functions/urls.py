@@ -49,14 +49,14 @@ def encode_component(c: Column) -> Column:
 def encode_query(params: Mapping[str, Column], raw_keys: Sequence[str] = ()) -> Column:
     """``k=v&...`` from named values.
 
-    Null becomes empty, line breaks become CRLF and BEL characters are dropped.
+    Null becomes empty, CR and CRLF line breaks become LF and BEL characters are dropped.
     Keys in ``raw_keys`` are used as they are; other values are HTML-escaped and
     then percent-encoded.
     """
     parts = []
     for key, value in params.items():
         v = F.coalesce(value.cast("string"), F.lit(""))
-        v = F.regexp_replace(F.regexp_replace(v, r"\r\n|\r|\n", "\r\n"), "\u0007", "")
+        v = F.regexp_replace(F.regexp_replace(v, "\r\n?", "\n"), "\u0007", "")
         if key not in raw_keys:
             v = encode_component(html_escape(v))
         parts.append(F.concat(F.lit(key + "="), v))

@@ -361,3 +361,210 @@ def merge_list_detail(listing_rows: DataFrame, detail: DataFrame) -> DataFrame:
         (F.col("abstract").isNotNull() & ~F.coalesce(F.col("_d_abs").contains(F.col("abstract")), F.lit(False))).alias("abstract_missing"),
         (empty("letters") & empty("notes") & empty("files")).alias("no_attachments"),
     )
+
+
+# --- municipal activity reports ----------------------------------------------------------
+
+
+def _record_tables(page_id: int, url: str, root: Element) -> list[tuple]:
+    out = []
+    for pos, table in enumerate((t for t in root.find_all("table") if t.get("width") == "611"), start=1):
+        rows = [tr for tr in table.elements() if tr.tag == "tr"]
+        if len(rows) < 3:
+            continue
+        tds = rows[1].child_elements("td")
+        cells = [td.text() for td in tds[:5]] + [None] * (5 - len(tds[:5]))
+        out.append((pos, cells[0], cells[1], cells[2], cells[3], cells[4], rows[2].text()))
+    return out
+
+
+def extract_record_tables(pages: DataFrame) -> DataFrame:
+    """Halifax requests laid out as one table per record: identifier, year, month, pages, decision, summary.
+
+    Pages is null when its cell mentions an Excel file; text that is neither
+    gives a null count and is kept as ``pages_text`` for reporting.
+    """
+    raw = extract(
+        pages,
+        _record_tables,
+        "position int, identifier string, year string, month string, pages string, decision string, summary string",
+    )
+    ident = squish("identifier")
+    pages_text = squish("pages")
+    return raw.select(
+        "page_id",
+        "position",
+        ident.alias("identifier"),
+        F.regexp_extract(ident, r"\AAR-\d{2}-0*(\d+)\z", 1).try_cast("long").alias("position_in_year"),
+        F.date_format(F.try_to_date(F.concat_ws(" ", squish("year"), squish("month")), "yyyy MMMM"), "yyyy-MM").alias("date"),
+        F.when(pages_text.contains("Excel file"), F.lit(None).cast("long")).otherwise(pages_text.try_cast("long")).alias("number_of_pages"),
+        pages_text.alias("pages_text"),
+        F.lower(squish("decision")).alias("decision"),
+        squish(F.regexp_replace(F.col("summary"), "Request Summary:", "")).alias("abstract"),
+    )
+
+
+def _period_tables(page_id: int, url: str, root: Element) -> list[tuple]:
+    out = []
+    for table in root.find_all("table"):
+        caption = table.find("caption")
+        rows = [tr for tr in table.elements() if tr.tag == "tr"]
+        if caption is not None:
+            # caption style: the caption states the period, the first row is the header
+            period_text, data_rows, style = caption.text(), rows[1:], "caption"
+        elif table.get("cellpadding") == "5" and table.get("summary") is None and rows:
+            # first-row style: the first row states the period, two rows are skipped
+            period_text, data_rows, style = rows[0].text(), rows[2:], "first_row"
+        else:
+            continue
+        for pos, tr in enumerate(data_rows, start=1):
+            tds = tr.child_elements("td")
+            if len(tds) < 2:
+                continue
+            docs = []
+            for tag, kind in (("p", "order"), ("ul", "disclosure")):
+                for holder in tds[1].child_elements(tag):
+                    for a in holder.find_all("a"):
+                        docs.append((kind, a.text(), a.get("href")))
+            out.append((style, period_text, pos, tds[0].text(), tds[1].text(), docs))
+    return out
+
+
+def extract_period_tables(pages: DataFrame) -> DataFrame:
+    """Activity-report tables whose caption or first row states the reporting period.
+
+    A caption holds two day-first dates; a first row reads "Activity Report for
+    the period <Month> – <Month> <year>". Either becomes ``start/end``. Links
+    in paragraphs are order documents, links in lists disclosure documents.
+    """
+    raw = extract(
+        pages,
+        _period_tables,
+        "style string, period_text string, position int, identifier string, abstract_text string, "
+        "documents array<struct<type:string,title:string,download_url:string>>",
+    )
+    caption_dates = F.transform(
+        F.regexp_extract_all(F.col("period_text"), F.lit(r"(\d{2}-\d{2}-\d{4})"), 1),
+        lambda d: F.date_format(F.try_to_date(d, "dd-MM-yyyy"), "yyyy-MM-dd"),
+    )
+    m = r"Activity Report for the period (\S+) – (\S+) (\d+)"
+    text = squish("period_text")
+    year = F.regexp_extract(text, m, 3)
+
+    def month_start(group: int) -> Column:
+        return F.date_format(F.try_to_date(F.concat(year, F.lit("-"), F.regexp_extract(text, m, group), F.lit("-01")), "yyyy-MMMM-dd"), "yyyy-MM-dd")
+
+    period = F.when(F.col("style") == "caption", F.array_join(caption_dates, "/")).otherwise(F.concat_ws("/", month_start(1), month_start(2)))
+    ident = F.regexp_replace(F.col("identifier"), r"(?U)\s", "")
+    return raw.select(
+        "page_id",
+        "position",
+        ident.alias("identifier"),
+        F.coalesce(
+            F.regexp_extract(ident, r"\A[A-Z]-\d{4}-0*(\d+)\z", 1).try_cast("long"),
+            F.regexp_extract(ident, r"\A\d{2}-0*(\d+)\z", 1).try_cast("long"),
+        ).alias("position_in_period"),
+        F.nullif(period, F.lit("")).alias("date"),
+        squish("abstract_text").alias("abstract"),
+        "documents",
+    )
+
+
+# --- federal search pages --------------------------------------------------------------
+
+CONTACT_LINK_TITLE = "Contact this organization about this ATI Request."
+
+
+def _facets(page_id: int, url: str, root: Element) -> list[tuple]:
+    out = []
+    for ul in root.find_all("ul"):
+        if "facet" in (ul.get("id") or "") and "organization" in (ul.get("id") or ""):
+            for a in ul.find_all("a"):
+                name = "".join(c for c in a.children if isinstance(c, str)).strip()
+                out.append(("facet", name, a.get("href")))
+    for a in root.find_all("a"):
+        if a.get("title") == CONTACT_LINK_TITLE:
+            out.append(("contact", None, a.get("href")))
+            break
+    for li in root.find_all("li", "next"):
+        link = li.find("a")
+        if link is not None:
+            out.append(("next", None, link.get("href")))
+            break
+    return out
+
+
+def extract_facet_emails(pages: DataFrame) -> DataFrame:
+    """Per organization facet: the email of the first contact link on its page, else on its next page.
+
+    Facet, contact and next links are extracted from every page; facet pages
+    and next pages are found by URL with equi-joins (link path against the
+    page URL's path). Every facet appears, with a null email when none is found.
+    """
+    raw = extract(pages, _facets, "kind string, name string, href string")
+    urls = pages.select("page_id", F.parse_url(F.col("url"), F.lit("PATH")).alias("_path"), F.parse_url(F.col("url"), F.lit("QUERY")).alias("_query"))
+    raw = raw.join(urls, "page_id")
+    facets = raw.where(F.col("kind") == "facet").select("name", F.col("href").alias("facet_href"))
+    first_contact = raw.where(F.col("kind") == "contact").groupBy("page_id").agg(F.min("href").alias("contact"))
+    nexts = raw.where(F.col("kind") == "next").groupBy("page_id").agg(F.min("href").alias("next_href"))
+    page_key = F.concat_ws("?", F.col("_path"), F.col("_query"))
+    keyed = urls.select("page_id", page_key.alias("_key")).join(first_contact, "page_id", "left").join(nexts, "page_id", "left")
+    facet_page = keyed.select(F.col("_key").alias("facet_href"), "contact", "next_href")
+    next_page = keyed.select(F.col("_key").alias("next_href"), F.col("contact").alias("next_contact"))
+    j = facets.join(facet_page, "facet_href", "left").join(next_page, "next_href", "left")
+    href = F.coalesce(F.col("contact"), F.col("next_contact"))
+    email = F.lower(F.replace(F.nullif(F.regexp_extract(href, r"email=([^&]+)", 1), F.lit("")), F.lit("mailto:"), F.lit("")))
+    return j.select("name", email.alias("email"))
+
+
+# --- HTML fragments ----------------------------------------------------------------------
+
+# Tags kept by the fragment sanitizer; every other tag is dropped (its text kept,
+# except inside script and style), and only href attributes survive.
+SAFE_TAGS = [
+    "a", "abbr", "acronym", "address", "b", "big", "blockquote", "br", "cite", "code", "dd", "del", "dfn", "div", "dl",
+    "dt", "em", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "i", "img", "ins", "kbd", "li", "ol", "p", "pre", "samp",
+    "small", "span", "strike", "strong", "sub", "sup", "tt", "ul", "var",
+]
+
+
+def sanitize_fragment(html: str | None) -> str | None:
+    """Keep safe tags with only their href; drop white space after each tag."""
+    if html is None:
+        return None
+    from html import escape
+
+    from foilake.functions.html import VOID
+
+    safe = set(SAFE_TAGS)
+    out: list[str] = []
+
+    def walk(node: Element) -> None:
+        for child in node.children:
+            if isinstance(child, str):
+                out.append(escape(child, quote=False))
+            elif child.tag in ("script", "style"):
+                continue
+            elif child.tag in safe:
+                href = child.get("href")
+                out.append(f"<{child.tag}" + (f' href="{escape(href)}"' if href is not None else "") + ">")
+                walk(child)
+                if child.tag not in VOID:
+                    out.append(f"</{child.tag}>")
+            else:
+                walk(child)
+
+    walk(parse(html))
+    return re.sub(r">\s+", ">", "".join(out)).strip()
+
+
+def sanitize_html(df: DataFrame, col: str, key: str) -> DataFrame:
+    """``key, <col>`` sanitized, in Arrow batches; rows without markup pass through unparsed."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf[col] = [sanitize_fragment(v) if isinstance(v, str) and "<" in v else v for v in pdf[col]]
+            yield pdf[[key, col]]
+
+    schema = df.select(key, col).schema
+    return df.select(key, col).mapInPandas(run, schema)

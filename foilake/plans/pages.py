@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foilake.operators import pages
 from foilake.sources.tables import read_table
@@ -55,3 +56,24 @@ def merge_list_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BC listing rows joined to their detail pages, with disagreement flags."""
     p = _pages(spark, tables_dir)
     return pages.merge_list_detail(pages.extract_listing_rows(p), pages.extract_detail_fields(p))
+
+
+def extract_facet_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each organization facet of the federal search pages with its contact email."""
+    return pages.extract_facet_emails(_pages(spark, tables_dir))
+
+
+def extract_record_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Halifax per-record tables from every fetched page."""
+    return pages.extract_record_tables(_pages(spark, tables_dir))
+
+
+def extract_period_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markham and Ottawa activity-report rows with their reporting period and documents."""
+    return pages.extract_period_tables(_pages(spark, tables_dir))
+
+
+def sanitize_html_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HTML abstracts of staged records reduced to safe tags with href attributes only."""
+    staged = read_table(spark, tables_dir, "staged_responses").select("stage_id", "abstract")
+    return pages.sanitize_html(staged.where(F.col("abstract").contains("<")), "abstract", "stage_id")
