@@ -92,20 +92,33 @@ def classify_decisions(recs: DataFrame) -> DataFrame:
     )
 
 
-def harmonize(raw: DataFrame, staged_versions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(valid, rejected, issues)`` over every raw feed and staged source."""
+def harmonize(raw: DataFrame, staged_versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(checked, issues)`` over every raw feed and staged source.
+
+    ``checked`` holds every canonical record with its ``errors`` (empty when
+    valid). Splitting it into valid and rejected rows is left to
+    ``split_checked``, after the caller has written ``checked`` once: a filter
+    on ``errors`` placed directly above the pipeline would be pushed down and
+    re-evaluate every parse inside the filter.
+    """
     from_feeds, feed_issues = raw_feed_records(raw)
     everything = from_feeds.unionByName(staged_records(staged_versions))
     classified = classify_decisions(everything)
-    valid, rejected = contract.validate_records(classified)
+    checked = classified.withColumn("errors", contract.validation_errors())
     key = F.coalesce(F.col("row_id").cast("string"), F.col("identifier"))
     unrecognized = issues(
         classified.where(F.col("outcome_status") == "unrecognized"), F.col("source"), key, "unrecognized_decision", "decision", F.col("decision_text"), None
     )
-    invalid = issues(
-        rejected.withColumn("_e", F.explode("errors")), F.col("source"), key, "schema_violation", None, F.col("_e"), None
-    )
-    return valid, rejected, union_issues(feed_issues, unrecognized, invalid)
+    return checked, union_issues(feed_issues, unrecognized)
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(valid, rejected, violations)`` from checked records; ``violations`` is one issue per broken rule."""
+    valid = checked.where(F.size("errors") == 0).drop("errors")
+    rejected = checked.where(F.size("errors") > 0)
+    key = F.coalesce(F.col("row_id").cast("string"), F.col("identifier"))
+    violations = issues(rejected.withColumn("_e", F.explode("errors")), F.col("source"), key, "schema_violation", None, F.col("_e"), None)
+    return valid, rejected, violations
 
 
 # Publication order of each source: the canonical keys, except where a source

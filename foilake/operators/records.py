@@ -79,48 +79,49 @@ def first_with_conflicts(df: DataFrame, key: str, value: str, order: Sequence[st
 
 
 def number_within(df: DataFrame, group: str, order: Sequence[str], name: str = "record_no", start: int = 1) -> DataFrame:
-    """Rank rows within each ``group`` by ``order``; the first row gets ``start``."""
-    w = Window.partitionBy(group).orderBy(*_cols(order))
-    return df.withColumn(name, F.row_number().over(w) + F.lit(start - 1))
-
-
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """1-based position of each row in a total ``order`` over the whole frame.
-
-    The frame is range-partitioned and sorted on the executors; each partition
-    then counts its rows, the (one row per partition) counts become offsets, and
-    a row's rank is its partition's offset plus its place inside the partition.
-    No step gathers the rows into one task. ``order`` must be a total order.
+    """Number rows within each ``group`` by ``order``; the first row gets ``start`` (skew-proof ranking)."""
+    ranked = rank_within(df, group, [F.col(c).asc_nulls_last() for c in order], "_pos")
+    return ranked.withColumn(name, F.col("_pos") + F.lit(start - 1)).drop("_pos")
+
+
+def _ranked_chunks(df: DataFrame, group: str | None, order: Sequence[Column], name: str) -> DataFrame:
+    """Position of each row in ``order`` (within ``group`` when given), computed from one range-partitioned sort.
+
+    The frame is range-partitioned on ``(group, *order)`` and sorted within
+    partitions, so a large group is split over many tasks. Each partition is
+    cut into chunks (one per group it holds); chunk sizes are counted, and a
+    chunk's offset is the total size of the same group's chunks in earlier
+    partitions. The chunk table has at most one row per partition and group,
+    and the offset window runs per group over at most one row per partition,
+    so no step gathers a group's rows into one task. A row's position is its
+    chunk's offset plus its place in the chunk. ``order`` must be a total order.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    keys = ([F.col(group).asc_nulls_last()] if group else []) + list(order)
+    gcols = [group] if group else []
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    # monotonically_increasing_id packs the partition in the upper 31 bits and
-    # the row's place in the partition in the lower 33.
-    tagged = tagged.withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # one row per partition: bounded by the partition count, not by the data
-    offsets = sizes.withColumn(
+    chunks = tagged.groupBy("_part", *gcols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    earlier = Window.partitionBy(*gcols) if gcols else Window.partitionBy(F.lit(0))
+    offsets = chunks.withColumn(
         "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1)).drop("_part", "_mono", "_local", "_offset")
+        F.coalesce(F.sum("_n").over(earlier.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select(F.col("_part").alias("_cpart"), *[F.col(g).alias("_cgroup") for g in gcols], "_offset", "_first")
+    cond = F.col("_part") == F.col("_cpart")
+    for g in gcols:
+        cond = cond & F.col(g).eqNullSafe(F.col("_cgroup"))
+    out = tagged.join(offsets, cond)
+    rank = F.col("_offset") + (F.col("_mono") - F.col("_first")) + F.lit(1)
+    return out.withColumn(name, rank).drop("_part", "_mono", "_cpart", "_cgroup", "_offset", "_first")
 
 
-def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """1-based position of each row inside its ``group`` under ``order``.
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based position of each row in a total ``order`` over the whole frame (see ``_ranked_chunks``)."""
+    return _ranked_chunks(df, None, order, name)
 
-    Ranks over the global order ``(group, *order)`` and subtracts the rank of the
-    group's first row, so one group holding most of the rows is still spread
-    over all tasks instead of landing in a single window partition.
-    """
-    ranked = global_rank(df, [F.col(group).asc_nulls_last(), *order], "_global")
-    starts = ranked.groupBy(group).agg(F.min("_global").alias("_start"))
-    out = ranked.join(starts, ranked[group].eqNullSafe(starts[group])).drop(starts[group])
-    return out.withColumn(name, F.col("_global") - F.col("_start") + F.lit(1)).drop("_global", "_start")
+
+def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based position of each row inside its ``group`` under ``order``, skew-proof (see ``_ranked_chunks``)."""
+    return _ranked_chunks(df, group, order, name)
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, salts: int = 64) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from foilake.functions import vocabulary as V
 from foilake.functions.text import decision_of, in_vocabulary, map_vocabulary
-from foilake.operators import contract, harmonize, presets, quality, staged
-from foilake.operators.contract import validation_errors
+from foilake.operators import harmonize, presets, quality, staged
 from foilake.operators.feeds import ORGANIZATION_SEPARATOR, repair_shifted_pages
 from foilake.operators.issues import issues, union_issues
 from foilake.sources import versions
@@ -18,7 +17,10 @@ from foilake.sources.tables import read_table
 
 
 def _harmonized(spark: SparkSession, tables_dir: str):
-    return harmonize.harmonize(read_table(spark, tables_dir, "request_rows"), read_table(spark, tables_dir, "staged_responses"))
+    """(valid, rejected, issues); the checked records are written once and read back by later steps."""
+    checked, problems = harmonize.harmonize(read_table(spark, tables_dir, "request_rows"), read_table(spark, tables_dir, "staged_responses"))
+    valid, rejected, violations = harmonize.split_checked(versions.materialize(checked, "harmonized"))
+    return valid, rejected, union_issues(problems, violations)
 
 
 def harmonize_request_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,10 +37,7 @@ def harmonize_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every canonical record with ``valid`` and the list of broken constraints."""
-    from_feeds, _ = harmonize.raw_feed_records(read_table(spark, tables_dir, "request_rows"))
-    everything = from_feeds.unionByName(harmonize.staged_records(read_table(spark, tables_dir, "staged_responses")))
-    classified = harmonize.classify_decisions(everything)
-    checked = classified.withColumn("errors", validation_errors())
+    checked, _ = harmonize.harmonize(read_table(spark, tables_dir, "request_rows"), read_table(spark, tables_dir, "staged_responses"))
     return checked.select("source", "row_id", "division_id", "identifier", (F.size("errors") == 0).alias("valid"), "errors")
 
 
@@ -54,13 +53,9 @@ def publish_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "request_rows")
-    from_feeds, _ = harmonize.raw_feed_records(raw)
-    everything = from_feeds.unionByName(harmonize.staged_records(read_table(spark, tables_dir, "staged_responses")))
-    classified = harmonize.classify_decisions(everything)
-    valid, _ = contract.validate_records(classified)
-    violations = quality.decision_page_violations(valid)
-    return quality.join_raw_wording(violations, everything)
+    valid, _, _ = _harmonized(spark, tables_dir)
+    violations = versions.materialize(quality.decision_page_violations(valid), "violations")
+    return quality.join_raw_wording(violations, valid)
 
 
 def check_decision_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

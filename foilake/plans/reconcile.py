@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foilake.functions import vocabulary as V
 from foilake.operators import contract, harmonize, presets, reconcile, records
+from foilake.sources import versions
 from foilake.sources.tables import read_table
 
 
@@ -33,8 +34,8 @@ def nl_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The NL feed as published: templated, classified, valid, numbered in publication order."""
     raw = read_table(spark, tables_dir, "request_rows").where(F.col("feed") == "nl")
     recs, _ = presets.normalize_nl(raw)
-    classified = harmonize.classify_decisions(recs)
-    valid, _ = contract.validate_records(classified)
+    checked = harmonize.classify_decisions(recs).withColumn("errors", contract.validation_errors())
+    valid = versions.materialize(checked, "nl_records").where(F.size("errors") == 0).drop("errors")
     ranked = records.global_rank(valid, [F.col(c).asc_nulls_last() if d == "asc" else F.col(c).desc_nulls_last() for c, d in harmonize.CANONICAL_ORDER], "csv_order")
     return ranked.withColumn("csv_key", F.col("row_id").cast("string"))
 
@@ -43,7 +44,9 @@ def reconciliation(spark: SparkSession, tables_dir: str) -> Reconciliation:
     csv = reconcile.csv_side(nl_csv_records(spark, tables_dir))
     web, dropped = reconcile.web_side(read_table(spark, tables_dir, "web_listing"))
     web = web.withColumn("web_key", F.concat_ws("#", F.col("listing_id").cast("string"), F.col("pos").cast("string")))
-    pairs = reconcile.match_one_to_one(csv, web)
+    csv = versions.materialize(csv, "nl_csv")
+    web = versions.materialize(web, "nl_web")
+    pairs = versions.materialize(reconcile.match_one_to_one(csv, web), "nl_pairs")
     return Reconciliation(csv, web, dropped, pairs)
 
 

@@ -90,3 +90,16 @@ def work_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/foilake_work"
     return d.rstrip("/")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the work directory and return a frame reading it.
+
+    Later steps that read the result several times (ranking, publishing,
+    audits) then scan files instead of recomputing the whole lineage, and a lost
+    executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
