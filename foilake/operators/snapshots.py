@@ -63,7 +63,8 @@ def append_snapshot(spark: SparkSession, pages: DataFrame, root: str) -> DataFra
             "date": F.date_format("fetched_at", "yyyy-MM-dd"),
         }
     )
-    payloads.write.mode("append").partitionBy("source", "year", "date").parquet(f"{root}/payloads/batch={version:06d}")
+    target = f"{root}/payloads/batch={version:06d}"
+    payloads.write.mode("errorifexists").partitionBy("source", "year", "date").parquet(target)
     last_seen = records.latest_version(both.select("url", "fetched_at", "page_id", "sha1"), ["url"], ["fetched_at", "page_id"])
     versions.write_version(last_seen, digests_root, version)
-    return spark.read.parquet(f"{root}/payloads/batch={version:06d}")
+    return spark.read.schema(payloads.schema).parquet(target)
