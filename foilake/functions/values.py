@@ -32,10 +32,9 @@ def parse_date(c: Column | str, formats: Sequence[str], serial: bool = True, epo
     if serial:
         days = F.regexp_extract(text, r"\A(\d+)\.0\z", 1).try_cast("int")
         parsed = F.when(text.rlike(SERIAL), F.date_add(F.lit(epoch).cast("date"), days)).otherwise(parsed)
-    return (
-        F.when(raw.isNull() | (squish(raw) == ""), F.lit(None).cast("string"))
-        .when(parsed.isNotNull(), F.date_format(parsed, "yyyy-MM-dd"))
-        .otherwise(raw)
+    # the parse appears once: a failed parse formats to null and falls back to the text
+    return F.when(raw.isNull() | (squish(raw) == ""), F.lit(None).cast("string")).otherwise(
+        F.coalesce(F.date_format(parsed, "yyyy-MM-dd"), raw)
     )
 
 

@@ -165,9 +165,7 @@ def flag_scanned(pdfs: DataFrame, limit: int = V.SCAN_TEXT_LIMIT) -> DataFrame:
     bc_len = scan_text_length(text, [F.coalesce(own_id, F.lit("(?!)")), *[F.lit(p) for p in BC_BOILERPLATE]])
     nl_len = scan_text_length(text, [F.lit(p) for p in NL_BOILERPLATE])
     length = F.when(source == "bc", bc_len).otherwise(nl_len)
-    return pdfs.select(
-        "file_id",
-        "path",
-        length.alias("text_length"),
-        F.when(text.isNotNull(), length <= F.lit(limit)).alias("needs_ocr"),
-    )
+    # the length is computed in its own projection and then compared, so the
+    # regular expressions run once per row
+    measured = pdfs.select("file_id", "path", length.alias("text_length"))
+    return measured.withColumn("needs_ocr", F.when(F.col("text_length").isNotNull(), F.col("text_length") <= F.lit(limit)))

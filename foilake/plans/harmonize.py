@@ -52,21 +52,23 @@ def publish_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.json(paths["json"])
 
 
-def _violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid, _, _ = _harmonized(spark, tables_dir)
+def _violations(valid: DataFrame) -> DataFrame:
+    """Decision-versus-pages violations of the valid records, with their raw wording."""
     violations = versions.materialize(quality.decision_page_violations(valid), "violations")
     return quality.join_raw_wording(violations, valid)
 
 
 def check_decision_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose page count contradicts the decision, with the raw outcome wording."""
-    v = _violations(spark, tables_dir)
+    valid, _, _ = _harmonized(spark, tables_dir)
+    v = _violations(valid)
     return v.select("source", "row_id", "division_id", "identifier", "organization", "decision", "number_of_pages", "direction", "raw_decision")
 
 
 def summarize_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations counted by source, direction, decision and raw wording, with a few examples each."""
-    return quality.summarize_violations(_violations(spark, tables_dir))
+    valid, _, _ = _harmonized(spark, tables_dir)
+    return quality.summarize_violations(_violations(valid))
 
 
 def check_bilingual_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +155,7 @@ def audit_published_summaries(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     valid, _, _ = _harmonized(spark, tables_dir)
     codes = read_table(spark, tables_dir, "org_codes")
-    summary = summarize_violations(spark, tables_dir)
+    summary = quality.summarize_violations(_violations(valid))
     violation_issues = issues(
         summary,
         F.col("division_id"),

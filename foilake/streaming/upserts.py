@@ -67,7 +67,7 @@ def _stream_source(spark: SparkSession, source: str, schema, max_files_per_trigg
     return reader.parquet(source)
 
 
-def run_upsert_stream(spark: SparkSession, source: str, schema, work: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_upsert_stream(spark: SparkSession, source: str, schema, work: str, max_files_per_trigger: int = 256) -> DataFrame:
     """Run the stream over everything available now, then return the current table."""
     stream = _stream_source(spark, source, schema, max_files_per_trigger)
     table_root = f"{work}/table"
