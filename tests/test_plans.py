@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 
 import pytest
+from pyspark.sql import DataFrame
 
 import foilake.plans
 
@@ -25,6 +26,7 @@ PYTHON_JOBS = {
     "extract_period_tables",
     "sanitize_html_fragments",
     "scrape_bc_responses",
+    "scrape_label_issues",
     "resolve_organizations",
     "audit_unmatched_contacts",
 }
@@ -39,8 +41,8 @@ def plan_jobs():
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in SKIP:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
                 jobs.append(pytest.param(fn, id=f"{info.name}.{name}"))
     return jobs
 
