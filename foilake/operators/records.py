@@ -17,14 +17,18 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
     Written as ``max_by`` over a struct, so each map task reduces its own rows of
     a key before the shuffle; a key holding a third of the table costs no more
     than any other. ``order`` must end in a unique column for a total order.
+    ``keep`` names the columns of the winning row to return (default: all).
+    The optimizer cannot prune fields out of the packed struct, so callers that
+    need a few columns of a wide table name them here and the scan reads only
+    those plus the keys and the order.
     """
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in (keep if keep is not None else df.columns) if c not in keys]
     ordering = F.struct(*_cols(order))
     packed = F.struct(*[F.col(c) for c in others])
     out = df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("_latest"))

@@ -28,9 +28,9 @@ DISCLOSED_TITLE = r"records|pac[ka][ka]ge"
 COVER_TITLE = r"letter|email|note"
 
 
-def latest(staged: DataFrame) -> DataFrame:
-    """The latest version of each record."""
-    return records.latest_version(staged, KEYS, VERSION_ORDER)
+def latest(staged: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """The latest version of each record, with the ``keep`` columns (default: all)."""
+    return records.latest_version(staged, KEYS, VERSION_ORDER, keep)
 
 
 def is_bc(division: Column | str = "division_id") -> Column:
@@ -89,14 +89,16 @@ def total_documents(latest_records: DataFrame) -> DataFrame:
     )
 
 
-def attachment_entries(latest_bc: DataFrame, lists: Sequence[str] = ATTACHMENT_LISTS) -> DataFrame:
-    """One row per attachment: ``list`` name, 0-based ``pos`` and the entry's fields."""
+def attachment_entries(latest_bc: DataFrame, lists: Sequence[str] = ATTACHMENT_LISTS, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per attachment: ``list`` name, 0-based ``pos``, the entry's fields and the ``carry`` record columns."""
     def tag(name: str):
         return lambda e, i: F.struct(F.lit(name).alias("list"), i.alias("pos"), e.alias("entry"))
 
     tagged = F.concat(*[F.transform(F.coalesce(F.col(n), F.array()), tag(n)) for n in lists])
-    exploded = latest_bc.select(*KEYS, "date", F.explode(tagged).alias("_a"))
-    return exploded.select(*KEYS, "date", F.col("_a.list").alias("list"), F.col("_a.pos").cast("int").alias("pos"), F.col("_a.entry").alias("entry"))
+    exploded = latest_bc.select(*KEYS, "date", *carry, F.explode(tagged).alias("_a"))
+    return exploded.select(
+        *KEYS, "date", *carry, F.col("_a.list").alias("list"), F.col("_a.pos").cast("int").alias("pos"), F.col("_a.entry").alias("entry")
+    )
 
 
 def storage_path(division_prefix: str, date: Column, record_id: Column, title: Column, url: Column) -> Column:
@@ -115,11 +117,11 @@ def storage_path(division_prefix: str, date: Column, record_id: Column, title: C
     )
 
 
-def attachment_storage_paths(latest_bc: DataFrame, lists: Sequence[str] = ATTACHMENT_LISTS) -> DataFrame:
-    """One row per BC attachment with the storage key of its file."""
-    entries = attachment_entries(latest_bc, lists)
+def attachment_storage_paths(latest_bc: DataFrame, lists: Sequence[str] = ATTACHMENT_LISTS, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per BC attachment with the storage key of its file (and the ``carry`` record columns)."""
+    entries = attachment_entries(latest_bc, lists, carry)
     path = storage_path("bc", F.col("date"), F.col("id"), F.col("entry.title"), F.col("entry.url"))
-    return entries.select(*KEYS, "list", "pos", path.alias("path"), "entry")
+    return entries.select(*KEYS, *carry, "list", "pos", path.alias("path"), "entry")
 
 
 def bc_documents(escape: bool = False) -> Column:
@@ -173,6 +175,10 @@ def normalize_staged(latest_records: DataFrame, escape_urls: bool = False) -> Da
     )
 
 
+# Fields of the canonical publication order.
+CANONICAL_ORDER_FIELDS = ("date", "identifier", "position", "organization", "decision", "number_of_pages", "abstract")
+
+
 def sort_canonical(latest_records: DataFrame, group: str = "division_id") -> DataFrame:
     """Rank of each record in the canonical publication order within its division.
 

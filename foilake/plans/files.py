@@ -13,8 +13,13 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_files")
 
 
-def _latest_bc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged.latest(read_table(spark, tables_dir, "staged_responses").where(staged.is_bc()))
+def _latest_bc(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Latest BC staged records, with only the ``keep`` columns read when given."""
+    return staged.latest(read_table(spark, tables_dir, "staged_responses").where(staged.is_bc()), keep)
+
+
+# Columns the attachment jobs use from a BC record.
+_ENTRY_COLUMNS = ["date", "files"]
 
 
 _EXT = r"lower(regexp_extract(path, '([^.]*)$', 1))"
@@ -116,16 +121,17 @@ def flag_scanned_pdfs(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the record's own identifier is removed from the text first.
     """
     f = _files(spark, tables_dir).where(files.extension("path") == "pdf")
-    latest = _latest_bc(spark, tables_dir)
-    paths = staged.attachment_storage_paths(latest).join(latest.select(*staged.KEYS, "identifier"), list(staged.KEYS))
-    owners = paths.select(F.lower(F.col("path")).alias("_lpath"), "identifier").dropDuplicates(["_lpath"])
+    latest = _latest_bc(spark, tables_dir, keep=["date", "identifier", *staged.ATTACHMENT_LISTS])
+    paths = staged.attachment_storage_paths(latest, carry=["identifier"])
+    # a storage path names one record; should two claim it, the least identifier is taken
+    owners = paths.groupBy(F.lower(F.col("path")).alias("_lpath")).agg(F.min("identifier").alias("identifier"))
     pdfs = f.withColumn("_lpath", F.lower(F.col("path"))).join(owners, "_lpath", "left")
     return files.flag_scanned(pdfs)
 
 
 def pending_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BC files entries not yet stored, or stored but not yet measured or scan-tested."""
-    return attachments.pending_attachments(_latest_bc(spark, tables_dir), _files(spark, tables_dir))
+    return attachments.pending_attachments(_latest_bc(spark, tables_dir, keep=_ENTRY_COLUMNS), _files(spark, tables_dir))
 
 
 _LATEST_BC = """(SELECT * FROM staged_responses WHERE ends_with(division_id, '/province:bc') QUALIFY row_number() OVER (
@@ -145,7 +151,7 @@ WHERE s.lp IS NULL OR e.a.byte_size IS NULL OR e.a.scan IS NULL
 
 def measure_bc_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per latest BC record: files entries, stored ones, and stored size and pages of released files."""
-    return attachments.measure_bc_attachments(_latest_bc(spark, tables_dir), _files(spark, tables_dir))
+    return attachments.measure_bc_attachments(_latest_bc(spark, tables_dir, keep=_ENTRY_COLUMNS), _files(spark, tables_dir))
 
 
 MEASURE_BC_ATTACHMENTS_SQL = rf"""

@@ -14,12 +14,13 @@ _LATEST = """(SELECT * FROM staged_responses QUALIFY row_number() OVER (
 _LATEST_BC = f"(SELECT * FROM {_LATEST} WHERE ends_with(division_id, '/province:bc'))"
 
 
-def _latest(spark: SparkSession, tables_dir: str, bc_only: bool = False) -> DataFrame:
+def _latest(spark: SparkSession, tables_dir: str, bc_only: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """Latest staged records, with only the ``keep`` columns read when given."""
     df = read_table(spark, tables_dir, "staged_responses")
     if bc_only:
         # the division filter is on the key, so it can run before deduplication
         df = df.where(staged.is_bc())
-    return staged.latest(df)
+    return staged.latest(df, keep)
 
 
 def normalize_staged_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ FROM {_LATEST}
 
 def total_disclosed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per latest BC record, totals of released package and records files."""
-    return staged.total_disclosed_files(_latest(spark, tables_dir, bc_only=True))
+    return staged.total_disclosed_files(_latest(spark, tables_dir, bc_only=True, keep=list(staged.ATTACHMENT_LISTS)))
 
 
 TOTAL_DISCLOSED_FILES_SQL = f"""
@@ -86,7 +87,7 @@ GROUP BY l.division_id, l.id
 
 def total_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per latest record with nested documents, document count, bytes and pages."""
-    return staged.total_documents(_latest(spark, tables_dir))
+    return staged.total_documents(_latest(spark, tables_dir, keep=["documents"]))
 
 
 TOTAL_DOCUMENTS_SQL = f"""
@@ -99,7 +100,7 @@ FROM {_LATEST} WHERE documents IS NOT NULL
 
 def attachment_storage_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storage key of every attachment of the latest BC records."""
-    return staged.attachment_storage_paths(_latest(spark, tables_dir, bc_only=True)).drop("entry")
+    return staged.attachment_storage_paths(_latest(spark, tables_dir, bc_only=True, keep=["date", *staged.ATTACHMENT_LISTS])).drop("entry")
 
 
 ATTACHMENT_STORAGE_PATHS_SQL = f"""
@@ -120,7 +121,7 @@ FROM e
 def check_organization_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each latest BC record's identifier code is known and its organization one of the code's titles."""
     codes = read_table(spark, tables_dir, "org_codes")
-    return staged.check_organization_prefix(_latest(spark, tables_dir, bc_only=True), codes)
+    return staged.check_organization_prefix(_latest(spark, tables_dir, bc_only=True, keep=["identifier", "organization"]), codes)
 
 
 CHECK_ORGANIZATION_PREFIX_SQL = f"""
@@ -134,7 +135,7 @@ FROM r LEFT JOIN c ON r.code = c.c_code
 
 def sort_canonical_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of each latest staged record in its jurisdiction's publication order."""
-    return staged.sort_canonical(_latest(spark, tables_dir)).select("division_id", "id", "rank")
+    return staged.sort_canonical(_latest(spark, tables_dir, keep=list(staged.CANONICAL_ORDER_FIELDS))).select("division_id", "id", "rank")
 
 
 SORT_CANONICAL_SUMMARIES_SQL = f"""
