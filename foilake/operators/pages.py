@@ -363,6 +363,54 @@ def merge_list_detail(listing_rows: DataFrame, detail: DataFrame) -> DataFrame:
     )
 
 
+# The disagreements of a merged listing and detail pair that are reported as issues.
+LIST_DETAIL_CHECKS = ("organization_differs", "date_differs", "abstract_missing", "no_attachments")
+
+
+def list_detail_issues(merged: DataFrame, listing_rows: DataFrame, detail: DataFrame) -> DataFrame:
+    """One issue row per disagreement of a merged listing and detail pair.
+
+    ``merged`` is the output of ``merge_list_detail``; the listing and detail
+    values are joined back by page ids so each issue shows what the listing
+    said (``observed``) and what the detail page says (``expected``). The
+    record key is the record id and both page ids.
+    """
+    sides = merged.join(
+        listing_rows.select(
+            F.col("page_id").alias("listing_page_id"), "url", F.col("organization").alias("_l_org"),
+            F.col("date").alias("_l_date"), F.col("abstract").alias("_l_abs"),
+        ),
+        ["listing_page_id", "url"],
+    ).join(
+        detail.select(
+            F.col("page_id").alias("detail_page_id"), F.col("organization").alias("_d_org"),
+            F.col("publication_date").alias("_d_date"), F.col("abstract").alias("_d_abs"),
+        ),
+        "detail_page_id",
+    )
+    observed = {"organization_differs": "_l_org", "date_differs": "_l_date", "abstract_missing": "_l_abs"}
+    expected = {"organization_differs": "_d_org", "date_differs": "_d_date", "abstract_missing": "_d_abs"}
+    field = {"organization_differs": "organization", "date_differs": "date", "abstract_missing": "abstract", "no_attachments": "documents"}
+    found = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in LIST_DETAIL_CHECKS]))
+    rows = sides.withColumn("_rule", F.explode(found))
+
+    def pick(mapping: dict[str, str]) -> Column:
+        out = F.lit(None).cast("string")
+        for rule, col in mapping.items():
+            out = F.when(F.col("_rule") == rule, F.col(col)).otherwise(out)
+        return out
+
+    rule_field = F.element_at(F.create_map(*[x for k, v in field.items() for x in (F.lit(k), F.lit(v))]), F.col("_rule"))
+    return rows.select(
+        F.lit("bc").alias("source"),
+        F.concat_ws(":", F.col("id"), F.col("listing_page_id").cast("string"), F.col("detail_page_id").cast("string")).alias("record_key"),
+        F.col("_rule").alias("rule"),
+        rule_field.alias("field"),
+        pick(observed).alias("observed"),
+        pick(expected).alias("expected"),
+    )
+
+
 # --- municipal activity reports ----------------------------------------------------------
 
 

@@ -58,6 +58,13 @@ def merge_list_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.merge_list_detail(pages.extract_listing_rows(p), pages.extract_detail_fields(p))
 
 
+def list_detail_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One issue row per disagreement between a BC listing row and its detail page."""
+    p = _pages(spark, tables_dir)
+    listing, detail = pages.extract_listing_rows(p), pages.extract_detail_fields(p)
+    return pages.list_detail_issues(pages.merge_list_detail(listing, detail), listing, detail)
+
+
 def extract_facet_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each organization facet of the federal search pages with its contact email."""
     return pages.extract_facet_emails(_pages(spark, tables_dir))

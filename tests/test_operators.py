@@ -271,3 +271,16 @@ def test_bundles_written_once(spark):
     # a rerun skips the bundles already written
     again = attachments.bundle_manifest(files_df, existing=written)
     assert again.count() == 0
+
+
+def test_list_detail_disagreements_become_issues(built_pages):
+    listing, detail = pages.extract_listing_rows(built_pages), pages.extract_detail_fields(built_pages)
+    merged = pages.merge_list_detail(listing, detail)
+    got = sorted(spark_rows(pages.list_detail_issues(merged, listing, detail)))
+    # the listing names "Finance Office", the detail page "Finance"; the listing abstract is not in the detail one
+    assert got == [
+        ("bc", "42:1:2", "abstract_missing", "abstract", "Budget & plans ", "First part\n\nSecondline"),
+        ("bc", "42:1:2", "organization_differs", "organization", "Finance Office", "Finance"),
+    ]
+    flagged = merged.select(*[F.col(c).cast("int") for c in pages.LIST_DETAIL_CHECKS]).first()
+    assert sum(flagged) == len(got)
