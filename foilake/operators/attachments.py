@@ -86,17 +86,24 @@ def measure_bc_attachments(latest_bc: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def write_back_measures(latest_bc: DataFrame, files: DataFrame, as_of: str, stage_offset: int) -> DataFrame:
-    """New staged versions of BC records with measured files entries and record totals.
+    """New staged versions of the BC records that gained a measurement, with their page totals.
 
-    Entries that already carry a size keep it, so a restart re-measures
-    nothing; entries with a stored file get its size and report pages. The new
+    Entries that already carry a size or page count keep it; entries with a
+    stored file get its size and report pages. Only records with at least one
+    newly measured entry get a new version, so a rerun after a restart (whose
+    latest versions already hold the measures) writes nothing. The record's
+    ``number_of_pages`` becomes the page total of its released files. New
     versions are stamped ``as_of`` with stage ids ``stage_offset + stage_id``
     and can be appended to the staged table (the latest version then wins).
     """
     m = measured_entries(latest_bc, files)
+    fresh = (F.col("entry.byte_size").isNull() & F.col("stored_byte_size").isNotNull()) | (
+        F.col("entry.number_of_pages").isNull() & F.col("stored_pages").isNotNull()
+    )
     measured = m.select(
         *KEYS,
         "pos",
+        fresh.alias("_fresh"),
         F.struct(
             F.col("entry.title").alias("title"),
             F.col("entry.url").alias("url"),
@@ -109,13 +116,21 @@ def write_back_measures(latest_bc: DataFrame, files: DataFrame, as_of: str, stag
             F.col("entry.scan").alias("scan"),
         ).alias("entry"),
     )
-    # rebuild each record's list in order; the groups are the entries of one record
-    rebuilt = measured.groupBy(*KEYS).agg(F.array_sort(F.collect_list(F.struct("pos", "entry"))).alias("_e"))
-    rebuilt = rebuilt.select(*KEYS, F.transform("_e", lambda x: x.getField("entry")).alias("_files"))
-    out = latest_bc.join(rebuilt, list(KEYS), "left").withColumn("files", F.coalesce(F.col("_files"), F.col("files"))).drop("_files")
-    return out.withColumns(
-        {"scraped_at": F.lit(as_of).cast("timestamp"), "stage_id": F.col("stage_id") + F.lit(stage_offset)}
+    # rebuild each record's list in order; a group is the entries of one record
+    rebuilt = (
+        measured.groupBy(*KEYS)
+        .agg(F.array_sort(F.collect_list(F.struct("pos", "entry"))).alias("_e"), F.max(F.col("_fresh").cast("int")).alias("_fresh"))
+        .where(F.col("_fresh") == 1)
+        .select(*KEYS, F.transform("_e", lambda x: x.getField("entry")).alias("_files"))
     )
+    out = latest_bc.join(rebuilt, list(KEYS)).withColumn("files", F.col("_files")).drop("_files")
+    return out.withColumns(
+        {
+            "number_of_pages": staged.disclosed_total("number_of_pages", F.lit(0).cast("bigint")),
+            "scraped_at": F.lit(as_of).cast("timestamp"),
+            "stage_id": F.col("stage_id") + F.lit(stage_offset),
+        }
+    ).select(*latest_bc.columns)
 
 
 def bundle_manifest(files: DataFrame, existing: DataFrame | None = None, year_depth: int = 2) -> DataFrame:

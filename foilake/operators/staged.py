@@ -47,6 +47,12 @@ def title_matches(entry: Column, pattern: str) -> Column:
     return F.coalesce(F.lower(entry.getField("title")).rlike(pattern), F.lit(False))
 
 
+def disclosed_total(field: str, zero: Column) -> Column:
+    """Sum of ``field`` over a record's released package and records files (nulls count as ``zero``)."""
+    chosen = F.filter(all_attachments(), lambda e: title_matches(e, DISCLOSED_TITLE))
+    return F.aggregate(chosen, zero, lambda acc, e: acc + F.coalesce(e.getField(field), zero))
+
+
 def total_disclosed_files(latest_bc: DataFrame) -> DataFrame:
     """Per record, the measured size and length of released package and records files.
 
@@ -55,10 +61,7 @@ def total_disclosed_files(latest_bc: DataFrame) -> DataFrame:
     released records nor covering letters, emails or notes.
     """
     entries = all_attachments()
-    chosen = F.filter(entries, lambda e: title_matches(e, DISCLOSED_TITLE))
-
-    def total(field: str, zero: Column) -> Column:
-        return F.aggregate(chosen, zero, lambda acc, e: acc + F.coalesce(e.getField(field), zero))
+    total = disclosed_total
 
     unrecognized = F.size(
         F.filter(entries, lambda e: ~title_matches(e, DISCLOSED_TITLE) & ~title_matches(e, COVER_TITLE))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilake.operators import attachments, files, staged
+from foilake.sources import versions
 from foilake.sources.tables import read_table
 
 
@@ -154,6 +155,29 @@ def measure_bc_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attachments.measure_bc_attachments(_latest_bc(spark, tables_dir, keep=_ENTRY_COLUMNS), _files(spark, tables_dir))
 
 
+def staged_with_increments(spark: SparkSession, tables_dir: str, increments_root: str) -> DataFrame:
+    """The landed staged records plus every committed increment of new versions under ``increments_root``."""
+    landed = read_table(spark, tables_dir, "staged_responses")
+    added = versions.read_committed(spark, increments_root)
+    return landed if added is None else landed.unionByName(added.select(*landed.columns))
+
+
+def write_measured_versions(spark: SparkSession, tables_dir: str, increments_root: str, as_of: str) -> str:
+    """Measure BC files entries from stored files and append the changed records as an increment of new versions.
+
+    Only the new versions are written (one folder per run under
+    ``increments_root``), never the whole table; readers stack the landed table
+    and the increments with ``staged_with_increments`` and the latest version
+    of each record wins. Records already measured gain no version, so a rerun
+    after a restart writes an empty increment. Returns the folder written.
+    """
+    current = staged_with_increments(spark, tables_dir, increments_root)
+    # new stage ids start above every id in the table (one scalar aggregate)
+    offset = current.agg(F.coalesce(F.max("stage_id"), F.lit(0))).first()[0]
+    fresh = attachments.write_back_measures(staged.latest(current.where(staged.is_bc())), _files(spark, tables_dir), as_of, offset)
+    return versions.write_version(fresh, increments_root, versions.next_version_number(spark, increments_root))
+
+
 MEASURE_BC_ATTACHMENTS_SQL = rf"""
 WITH s AS (
   SELECT lower(path) AS lp, arg_max(byte_size, (modified_at, file_id)) AS sb,

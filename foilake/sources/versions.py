@@ -63,6 +63,12 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else read_version(spark, root, v)
 
 
+def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every complete version under ``root`` stacked, for tables whose versions are increments; None when there is none."""
+    paths = [p for _, p, done in _version_dirs(spark, root) if done]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def next_version_number(spark: SparkSession, root: str) -> int:
     """One more than any version folder present, complete or not."""
     dirs = _version_dirs(spark, root)

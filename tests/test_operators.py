@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 import tempfile
@@ -284,3 +285,52 @@ def test_list_detail_disagreements_become_issues(built_pages):
     ]
     flagged = merged.select(*[F.col(c).cast("int") for c in pages.LIST_DETAIL_CHECKS]).first()
     assert sum(flagged) == len(got)
+
+
+ENTRY_TYPE = (
+    "struct<title:string,url:string,size_text:string,media_type:string,byte_size:bigint,"
+    "number_of_pages:bigint,number_of_rows:bigint,duration:double,scan:boolean>"
+)
+
+
+def test_measures_written_back_only_where_new(spark):
+    bc = "ocd-division/country:ca/province:bc"
+    schema = (
+        f"division_id string, id string, date string, number_of_pages bigint, stage_id bigint, scraped_at timestamp, "
+        f"letters array<{ENTRY_TYPE}>, notes array<{ENTRY_TYPE}>, files array<{ENTRY_TYPE}>"
+    )
+
+    def e(title, url, size=None, pages=None):
+        return (title, url, None, None, size, pages, None, None, None)
+
+    t = datetime.datetime(2015, 5, 1)
+    rows = [
+        # package not yet measured, letter measured: gains the package's size and pages
+        (bc, "A", "2015-03-04", None, 1, t, [], [], [e("Release package", "https://x/a.pdf"), e("Letter", "https://x/l.pdf", 5, 1)]),
+        # everything measured already: no new version
+        (bc, "B", "2015-03-05", 3, 2, t, [], [], [e("Records", "https://x/b.pdf", 10, 3)]),
+        # not stored: nothing to measure
+        (bc, "C", "2015-04-01", None, 3, t, [], [], [e("Records", "https://x/c.pdf")]),
+    ]
+    latest = spark.createDataFrame(rows, schema)
+    stored = spark.createDataFrame(
+        [(1, "bc/2015/03/A/Release package.pdf", 100, "s", t, "Pages: 7"), (2, "bc/2015/03/B/Records.pdf", 99, "s", t, "Pages: 9")],
+        "file_id bigint, path string, byte_size bigint, sha1 string, modified_at timestamp, media_report string",
+    )
+    out = attachments.write_back_measures(latest, stored, "2016-01-01 00:00:00", 100).collect()
+    assert [(r.id, r.stage_id, r.number_of_pages, str(r.scraped_at)) for r in out] == [("A", 101, 7, "2016-01-01 00:00:00")]
+    assert [(f.title, f.byte_size, f.number_of_pages) for f in out[0].files] == [("Release package", 100, 7), ("Letter", 5, 1)]
+    assert list(out[0].asDict()) == latest.columns
+
+
+def test_measure_rerun_writes_an_empty_increment(spark, tdir):
+    root = tempfile.mkdtemp(prefix="increments-")
+    first = file_jobs.write_measured_versions(spark, tdir, root, "2030-01-01 00:00:00")
+    second = file_jobs.write_measured_versions(spark, tdir, root, "2030-01-02 00:00:00")
+    assert first != second
+    assert spark.read.parquet(second).count() == 0
+    # after the write-back, no stored file is left with an unmeasured entry
+    current = file_jobs.staged_with_increments(spark, tdir, root)
+    latest = staged.latest(current.where(staged.is_bc()))
+    m = attachments.measured_entries(latest, spark.read.parquet(os.path.join(tdir, "stored_files.parquet")))
+    assert m.where(F.col("stored_byte_size").isNotNull() & F.col("entry.byte_size").isNull()).count() == 0
