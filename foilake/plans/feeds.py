@@ -8,6 +8,8 @@ the Spark jobs against them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,6 +228,24 @@ def organization_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory
 
 
+def organization_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One issue per later organization name that differs from the name the directory keeps."""
+    _, conflicts = feeds.organization_directory(_raw(spark, tables_dir))
+    return conflicts
+
+
+def write_organization_directory(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the directory as CSV sorted by ``org_code`` into a new folder under ``out_dir``; returns the folder.
+
+    A global sort range-partitions on the code, so part files read in name
+    order give the directory in code order, and many tasks write it.
+    """
+    path = f"{out_dir.rstrip('/')}/organization_directory/run-{uuid.uuid4().hex[:12]}"
+    directory = organization_directory(spark, tables_dir)
+    directory.orderBy("org_code").write.mode("errorifexists").option("header", True).csv(path)
+    return path
+
+
 ORGANIZATION_DIRECTORY_SQL = """
 WITH r AS (
   SELECT org_code, trim(organization) AS name, CASE WHEN feed = 'federal' THEN 0 ELSE 1 END AS f, row_id

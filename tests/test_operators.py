@@ -334,3 +334,18 @@ def test_measure_rerun_writes_an_empty_increment(spark, tdir):
     latest = staged.latest(current.where(staged.is_bc()))
     m = attachments.measured_entries(latest, spark.read.parquet(os.path.join(tdir, "stored_files.parquet")))
     assert m.where(F.col("stored_byte_size").isNotNull() & F.col("entry.byte_size").isNull()).count() == 0
+
+
+def test_directory_written_in_code_order_with_conflicts_reported(spark, tdir):
+    out = tempfile.mkdtemp(prefix="directory-")
+    path = feed_jobs.write_organization_directory(spark, tdir, out)
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    codes = []
+    for part in parts:
+        with open(os.path.join(path, part), encoding="utf-8") as fh:
+            lines = fh.read().splitlines()[1:]
+        codes += [line.split(",", 1)[0] for line in lines]
+    directory = feed_jobs.organization_directory(spark, tdir)
+    assert codes == sorted(codes) and len(codes) == directory.count()
+    conflicts = feed_jobs.organization_name_conflicts(spark, tdir)
+    assert conflicts.count() == directory.agg(F.sum("conflicts")).first()[0]
