@@ -21,7 +21,9 @@ from foilake.operators.issues import issues, union_issues
 
 SOURCE_OF_DIVISION = {v: k for k, v in V.DIVISION_IDS.items()}
 
-CANONICAL_COLUMNS = ["source", "row_id", *presets.CANONICAL_FIELDS, "documents", "decision_text"]
+# ``record_id`` is unique within a source: the raw row id of a feed record, the
+# record id of a staged one. It ends every publication order and keys joins back.
+CANONICAL_COLUMNS = ["source", "row_id", "record_id", *presets.CANONICAL_FIELDS, "documents", "decision_text"]
 
 
 def raw_feed_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,7 +31,8 @@ def raw_feed_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts, problems = [], []
     for name, fn in presets.PRESETS.items():
         recs, iss = fn(raw.where(F.col("feed").isin(list(presets.PRESET_FEEDS[name]))))
-        parts.append(recs.withColumn("source", F.lit(name)).select(*CANONICAL_COLUMNS))
+        recs = recs.withColumns({"source": F.lit(name), "record_id": F.col("row_id").cast("string")})
+        parts.append(recs.select(*CANONICAL_COLUMNS))
         problems.append(iss)
     return reduce(lambda a, b: a.unionByName(b), parts), union_issues(*problems)
 
@@ -66,7 +69,7 @@ def staged_records(staged_versions: DataFrame) -> DataFrame:
         "number_of_pages": F.col("number_of_pages"),
         "documents": F.transform(F.col("documents"), _full_document),
     }
-    out = presets.canonical(norm, fields, F.col("decision"))
+    out = presets.canonical(norm.withColumn("record_id", F.col("id")), fields, F.col("decision"), carry=("record_id",))
     return out.select(
         F.coalesce(F.try_element_at(source_map, F.col("division_id")), F.col("division_id")).alias("source"),
         F.lit(None).cast("bigint").alias("row_id"),
@@ -105,7 +108,7 @@ def harmonize(raw: DataFrame, staged_versions: DataFrame) -> tuple[DataFrame, Da
     everything = from_feeds.unionByName(staged_records(staged_versions))
     classified = classify_decisions(everything)
     checked = classified.withColumn("errors", contract.validation_errors())
-    key = F.coalesce(F.col("row_id").cast("string"), F.col("identifier"))
+    key = F.col("record_id")
     unrecognized = issues(
         classified.where(F.col("outcome_status") == "unrecognized"), F.col("source"), key, "unrecognized_decision", "decision", F.col("decision_text"), None
     )
@@ -116,7 +119,7 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(valid, rejected, violations)`` from checked records; ``violations`` is one issue per broken rule."""
     valid = checked.where(F.size("errors") == 0).drop("errors")
     rejected = checked.where(F.size("errors") > 0)
-    key = F.coalesce(F.col("row_id").cast("string"), F.col("identifier"))
+    key = F.col("record_id")
     violations = issues(rejected.withColumn("_e", F.explode("errors")), F.col("source"), key, "schema_violation", None, F.col("_e"), None)
     return valid, rejected, violations
 
@@ -134,8 +137,9 @@ CANONICAL_ORDER = [
     ("number_of_pages", "desc"),
     ("abstract", "asc"),
     ("row_id", "asc"),
+    ("record_id", "asc"),
 ]
-SORT_OVERRIDES = {"edmonton": [("identifier", "asc"), ("row_id", "asc")]}
+SORT_OVERRIDES = {"edmonton": [("identifier", "asc"), ("row_id", "asc"), ("record_id", "asc")]}
 
 
 def _order(keys: list[tuple[str, str]]) -> list[Column]:

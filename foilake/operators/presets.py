@@ -78,9 +78,9 @@ def _typed(name: str, c: Column | None) -> Column:
     return (F.lit(None) if c is None else c).cast(t).alias(name)
 
 
-def canonical(raw: DataFrame, fields: Mapping[str, Column], decision_text: Column | None = None) -> DataFrame:
-    """One ``select`` building every canonical field (missing ones null) plus lineage."""
-    cols = [F.col(c) for c in LINEAGE if c in raw.columns]
+def canonical(raw: DataFrame, fields: Mapping[str, Column], decision_text: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One ``select`` building every canonical field (missing ones null) plus lineage and the ``carry`` columns."""
+    cols = [F.col(c) for c in (*LINEAGE, *carry) if c in raw.columns]
     cols += [_typed(name, fields.get(name)) for name in CANONICAL_FIELDS]
     cols.append(fields.get("documents", F.lit(None)).cast(DOCUMENT_TYPE).alias("documents"))
     cols.append((F.lit(None) if decision_text is None else decision_text).cast("string").alias("decision_text"))

@@ -104,20 +104,13 @@ def decision_page_violations(
 def join_raw_wording(violations: DataFrame, raw: DataFrame) -> DataFrame:
     """Attach the raw outcome wording of each violation.
 
-    Records with a source row id are matched on it; the others on identifier
-    and organization (null-safe). Every violation is kept, with null wording
-    when nothing matches; a record matching several raw rows gives one row each.
-    Two equi-joins on the two keys, then a union, so no join needs an OR.
+    Both sides carry ``(source, record_id)``, unique per record, so this is one
+    left equi-join with at most one match per violation; every violation is
+    kept, with null wording when its record is absent from ``raw``.
     """
-    with_id = violations.where(F.col("row_id").isNotNull())
-    without = violations.where(F.col("row_id").isNull())
-    by_id = with_id.join(raw.select("row_id", F.col("decision_text").alias("raw_decision")), "row_id", "left")
-    keyed = raw.where(F.col("identifier").isNotNull() | F.col("organization").isNotNull()).select(
-        F.col("division_id").alias("_d"), F.col("identifier").alias("_i"), F.col("organization").alias("_o"), F.col("decision_text").alias("raw_decision")
-    )
-    cond = (F.col("division_id") == F.col("_d")) & F.col("identifier").eqNullSafe(F.col("_i")) & F.col("organization").eqNullSafe(F.col("_o"))
-    by_key = without.join(keyed, cond, "left").drop("_d", "_i", "_o")
-    return by_id.unionByName(by_key)
+    wording = raw.select(F.col("source").alias("_s"), F.col("record_id").alias("_r"), F.col("decision_text").alias("raw_decision"))
+    cond = (F.col("source") == F.col("_s")) & (F.col("record_id") == F.col("_r"))
+    return violations.join(wording, cond, "left").drop("_s", "_r")
 
 
 def summarize_violations(violations: DataFrame, examples: int = 5) -> DataFrame:

@@ -38,7 +38,7 @@ def harmonize_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every canonical record with ``valid`` and the list of broken constraints."""
     checked, _ = harmonize.harmonize(read_table(spark, tables_dir, "request_rows"), read_table(spark, tables_dir, "staged_responses"))
-    return checked.select("source", "row_id", "division_id", "identifier", (F.size("errors") == 0).alias("valid"), "errors")
+    return checked.select("source", "row_id", "record_id", "division_id", "identifier", (F.size("errors") == 0).alias("valid"), "errors")
 
 
 def publish_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,9 @@ def check_decision_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose page count contradicts the decision, with the raw outcome wording."""
     valid, _, _ = _harmonized(spark, tables_dir)
     v = _violations(valid)
-    return v.select("source", "row_id", "division_id", "identifier", "organization", "decision", "number_of_pages", "direction", "raw_decision")
+    return v.select(
+        "source", "row_id", "record_id", "division_id", "identifier", "organization", "decision", "number_of_pages", "direction", "raw_decision"
+    )
 
 
 def summarize_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

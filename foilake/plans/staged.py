@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foilake.functions import vocabulary as V
 from foilake.operators import staged
+from foilake.sources import versions
 from foilake.sources.tables import read_table
 
 # Latest version per record, in SQL.
@@ -146,6 +150,28 @@ FROM {_LATEST}
 """
 
 
+def write_staged_summaries(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write each jurisdiction's latest staged records in publication order, as JSON Lines and as CSV.
+
+    Records are ranked once (see ``sort_canonical``) and written to the work
+    directory; both copies are then range-partitioned on (source, rank) and
+    sorted within partitions, so the part files of a source, read in name
+    order, are in publication order and a large source is written by many
+    tasks. JSON keeps the nested documents; CSV is the flat copy without them.
+    Returns the two folders, each partitioned by ``source``.
+    """
+    norm = staged.normalize_staged(_latest(spark, tables_dir))
+    source_of = F.create_map(*[x for k, v in V.DIVISION_IDS.items() for x in (F.lit(v), F.lit(k))])
+    norm = norm.withColumn("source", F.coalesce(F.try_element_at(source_of, F.col("division_id")), F.col("division_id")))
+    ranked = versions.materialize(staged.sort_canonical(norm), "staged_summaries")
+    ordered = ranked.repartitionByRange("source", "rank").sortWithinPartitions("source", "rank")
+    run = f"{out_dir.rstrip('/')}/staged_summaries/run-{uuid.uuid4().hex[:12]}"
+    ordered.write.mode("errorifexists").partitionBy("source").json(f"{run}/json")
+    flat = [c for c in ordered.columns if c != "documents"]
+    ordered.select(*flat).write.mode("errorifexists").partitionBy("source").option("header", True).csv(f"{run}/csv")
+    return {"json": f"{run}/json", "csv": f"{run}/csv"}
+
+
 def upsert_staged_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current table of staged records after merging every stored version."""
     return staged.upsert_versions(read_table(spark, tables_dir, "staged_responses")).drop("_winner_at")

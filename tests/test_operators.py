@@ -349,3 +349,26 @@ def test_directory_written_in_code_order_with_conflicts_reported(spark, tdir):
     assert codes == sorted(codes) and len(codes) == directory.count()
     conflicts = feed_jobs.organization_name_conflicts(spark, tdir)
     assert conflicts.count() == directory.agg(F.sum("conflicts")).first()[0]
+
+
+def test_staged_summaries_written_in_publication_order(spark, tdir):
+    import json
+
+    from foilake.plans import staged as staged_jobs
+
+    out = staged_jobs.write_staged_summaries(spark, tdir, tempfile.mkdtemp(prefix="summaries-"))
+    want = {(r.division_id, r.id): r.rank for r in staged_jobs.sort_canonical_summaries(spark, tdir).collect()}
+    seen = {}
+    for folder in sorted(os.listdir(out["json"])):
+        if not folder.startswith("source="):
+            continue
+        ranks = []
+        for part in sorted(f for f in os.listdir(os.path.join(out["json"], folder)) if f.startswith("part-")):
+            with open(os.path.join(out["json"], folder, part), encoding="utf-8") as fh:
+                for line in fh:
+                    rec = json.loads(line)
+                    ranks.append(rec["rank"])
+                    seen[(rec["division_id"], rec["id"])] = rec["rank"]
+        assert ranks == list(range(1, len(ranks) + 1))
+    assert seen == want
+    assert spark.read.option("header", True).csv(out["csv"]).count() == len(want)
