@@ -177,6 +177,23 @@ def upsert_staged_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged.upsert_versions(read_table(spark, tables_dir, "staged_responses")).drop("_winner_at")
 
 
+def write_upsert(spark: SparkSession, incoming: DataFrame, table_root: str, batch: str) -> str:
+    """Merge one named batch of incoming staged versions into the versioned table of current records.
+
+    The merged table is written as a new version whose folder carries the
+    batch name. A batch that already has a committed version is not merged
+    again (its folder is returned), so replaying a batch after a stop neither
+    loses nor doubles versions; a write cut short leaves no commit marker and
+    is ignored by readers and redone.
+    """
+    done = versions.committed_with_label(spark, table_root, batch)
+    if done is not None:
+        return done
+    current = versions.read_latest(spark, table_root)
+    merged = staged.upsert_versions(incoming, current)
+    return versions.write_version(merged, table_root, versions.next_version_number(spark, table_root), label=batch)
+
+
 UPSERT_STAGED_RESPONSES_SQL = """
 SELECT division_id, id,
   arg_max_null(identifier, (scraped_at, stage_id)) AS identifier, arg_max_null(title, (scraped_at, stage_id)) AS title,

@@ -10,6 +10,7 @@ a step replayed with the same version number simply adds an equal copy.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,9 +76,24 @@ def next_version_number(spark: SparkSession, root: str) -> int:
     return (max(n for n, _, _ in dirs) + 1) if dirs else 1
 
 
-def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Write ``df`` as ``version`` into a new folder of its own and return the folder."""
-    path = f"{root.rstrip('/')}/v={version:06d}-{uuid.uuid4().hex[:12]}"
+def _token(label: str | None) -> str:
+    """A folder-safe unique suffix; a given label is kept readable in front of it."""
+    unique = uuid.uuid4().hex[:12]
+    return unique if label is None else f"{re.sub(r'[^A-Za-z0-9_]', '_', label)}-{unique}"
+
+
+def committed_with_label(spark: SparkSession, root: str, label: str) -> str | None:
+    """The complete version folder written with ``label``, or None."""
+    tag = f"-{re.sub(r'[^A-Za-z0-9_]', '_', label)}-"
+    found = [p for _, p, done in _version_dirs(spark, root) if done and tag in p.rsplit("/", 1)[-1]]
+    return found[0] if found else None
+
+
+def write_version(
+    df: DataFrame, root: str, version: int, partition_by: list[str] | None = None, fmt: str = "parquet", label: str | None = None
+) -> str:
+    """Write ``df`` as ``version`` into a new folder of its own (named with ``label`` when given) and return the folder."""
+    path = f"{root.rstrip('/')}/v={version:06d}-{_token(label)}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -372,3 +372,25 @@ def test_staged_summaries_written_in_publication_order(spark, tdir):
         assert ranks == list(range(1, len(ranks) + 1))
     assert seen == want
     assert spark.read.option("header", True).csv(out["csv"]).count() == len(want)
+
+
+def _folder(path: str) -> str:
+    """Last component of a path; the same folder may come back as a qualified URI."""
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def test_batch_upsert_replay_neither_loses_nor_doubles(spark, tdir):
+    from foilake.plans import staged as staged_jobs
+    from foilake.sources import versions
+
+    staged_rows = spark.read.parquet(os.path.join(tdir, "staged_responses.parquet"))
+    cut = staged_rows.approxQuantile("stage_id", [0.5], 0.0)[0]
+    root = tempfile.mkdtemp(prefix="upserts-")
+    first = staged_jobs.write_upsert(spark, staged_rows.where(F.col("stage_id") <= cut), root, "batch-1")
+    second = staged_jobs.write_upsert(spark, staged_rows.where(F.col("stage_id") > cut), root, "batch-2")
+    replay = staged_jobs.write_upsert(spark, staged_rows.where(F.col("stage_id") <= cut), root, "batch-1")
+    assert _folder(replay) == _folder(first) and _folder(first) != _folder(second)
+    assert versions.committed_versions(spark, root) == [1, 2]
+    got = versions.read_latest(spark, root).drop("_winner_at")
+    want = staged_jobs.upsert_staged_responses(spark, tdir)
+    assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
