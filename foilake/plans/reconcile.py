@@ -34,6 +34,7 @@ def nl_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The NL feed as published: templated, classified, valid, numbered in publication order."""
     raw = read_table(spark, tables_dir, "request_rows").where(F.col("feed") == "nl")
     recs, _ = presets.normalize_nl(raw)
+    recs = recs.withColumn("record_id", F.col("row_id").cast("string"))
     checked = harmonize.classify_decisions(recs).withColumn("errors", contract.validation_errors())
     valid = versions.materialize(checked, "nl_records").where(F.size("errors") == 0).drop("errors")
     ranked = records.global_rank(valid, [F.col(c).asc_nulls_last() if d == "asc" else F.col(c).desc_nulls_last() for c, d in harmonize.CANONICAL_ORDER], "csv_order")

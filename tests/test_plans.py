@@ -21,6 +21,7 @@ PYTHON_JOBS = {
     "extract_contacts",
     "extract_title_aliases",
     "merge_list_detail",
+    "list_detail_issues",
     "extract_facet_emails",
     "extract_record_tables",
     "extract_period_tables",
@@ -42,7 +43,8 @@ def plan_jobs():
             if fn.__module__ != mod.__name__ or name.startswith("_") or name in SKIP:
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
+            required = [n for n, p in sig.parameters.items() if p.default is inspect.Parameter.empty]
+            if required == ["spark", "tables_dir"] and sig.return_annotation in ("DataFrame", DataFrame):
                 jobs.append(pytest.param(fn, id=f"{info.name}.{name}"))
     return jobs
 
