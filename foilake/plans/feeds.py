@@ -13,17 +13,31 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foilake.functions import vocabulary as V
 from foilake.operators import feeds, outcomes
 from foilake.sources.tables import read_table
 
 # Shared SQL fragments: outcome cleaning and white-space collapsing, written
 # for an engine with RE2 regular expressions.
 _WS = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]+"
-_CLEANED = (
-    "trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(outcome), "
-    r"'\((?s:.)\)', '', 'g'), '\([^)]+\)?', '', 'g'), '[\p{P}\x{FFFC}]', ' ', 'g'), "
-    f"'{_WS}', ' ', 'g'), ' ')"
-)
+_CITATIONS = r"regexp_replace(lower(outcome), '\((?s:.)\)', '', 'g')"
+
+
+def _cleaned_sql(citations: bool = True) -> str:
+    """The outcome cleaning in SQL; ``citations=False`` skips the one-character parenthetical step."""
+    text = _CITATIONS if citations else "lower(outcome)"
+    return (
+        f"trim(regexp_replace(regexp_replace(regexp_replace({text}, "
+        r"'\([^)]+\)?', '', 'g'), '[\p{P}\x{FFFC}]', ' ', 'g'), "
+        f"'{_WS}', ' ', 'g'), ' ')"
+    )
+
+
+def _sql_text(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("'", "''") + "'"
+
+
+_CLEANED = _cleaned_sql()
 _INVALID = (
     r"(?:|=(?:f\d+)?|\d+|[a-z]{3} \d{1,2}|[\d ]{10}|closed|disposition|electronic package sent sept28 15|"
     r"other|request is disregarded|request number|statement of disagreement filed|test disposition)"
@@ -279,3 +293,10 @@ def classify_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_outcome_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each cleaned outcome, without citation removal, is a known disposition phrase."""
     return outcomes.check_outcome_vocabulary(_raw(spark, tables_dir))
+
+
+CHECK_OUTCOME_VOCABULARY_SQL = f"""
+SELECT row_id, feed, outcome, cleaned,
+       CASE WHEN outcome IS NULL THEN NULL ELSE list_contains([{", ".join(_sql_text(p) for p in V.KNOWN_DISPOSITIONS)}], cleaned) END AS known
+FROM (SELECT row_id, feed, outcome, {_cleaned_sql(citations=False)} AS cleaned FROM request_rows)
+"""

@@ -111,6 +111,26 @@ def map_applicant_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _values_sql(mapping: dict[str, str | None]) -> str:
+    def text(v: str | None) -> str:
+        return "NULL" if v is None else "'" + v.replace("'", "''") + "'"
+
+    return ", ".join(f"({text(k)}, {text(v)})" for k, v in mapping.items())
+
+
+MAP_APPLICANT_TYPES_SQL = f"""
+WITH a(k, v) AS (VALUES {_values_sql(V.APPLICANT_TYPES)}),
+     c(k, v) AS (VALUES {_values_sql(V.CLASSIFICATIONS)})
+SELECT r.row_id, r.feed, r.applicant,
+       CASE WHEN a.k IS NOT NULL THEN a.v ELSE trim(lower(r.applicant)) END AS applicant_type,
+       r.request_class,
+       CASE WHEN c.k IS NOT NULL THEN c.v ELSE trim(lower(r.request_class)) END AS classification
+FROM request_rows r
+LEFT JOIN a ON a.k = trim(lower(r.applicant))
+LEFT JOIN c ON c.k = trim(lower(r.request_class))
+"""
+
+
 def published_identifier_issues(valid: DataFrame, org_codes: DataFrame) -> DataFrame:
     """Published records whose audited field does not have its source's shape (NL codes looked up)."""
     rules = V.PUBLISHED_IDENTIFIER_RULES
