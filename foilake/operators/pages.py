@@ -20,6 +20,7 @@ from foilake.functions import vocabulary as V
 from foilake.functions.html import Element, parse
 from foilake.functions.text import squish
 from foilake.operators import records
+from foilake.operators.issues import issues
 
 Extractor = Callable[[int, str, Element], list[tuple]]
 
@@ -565,6 +566,95 @@ def extract_facet_emails(pages: DataFrame) -> DataFrame:
     return j.select("name", email.alias("email"))
 
 
+def _first_href(e: Element) -> str | None:
+    for d in e.elements():
+        if d.get("href") is not None:
+            return d.get("href")
+    return None
+
+
+def _result_panels(page_id: int, url: str, root: Element) -> list[tuple]:
+    out = []
+    panels = [d for d in root.find_all("div") if d.get("class") == "panel panel-default"]
+    for pos, div in enumerate(panels, start=1):
+        heading = next((c for c in div.child_elements("div") if c.get("class") == "panel-heading"), None)
+        body = next((c for c in div.child_elements("div") if c.get("class") == "panel-body"), None)
+        if heading is None:
+            continue
+        number = heading.find("span")
+        org = body.find("span") if body is not None else None
+        out.append((pos, heading.text(), org.text() if org is not None else None, number.text() if number is not None else None, _first_href(div)))
+    return out
+
+
+def extract_result_panels(pages: DataFrame) -> DataFrame:
+    """Each result panel of the federal search pages: organization, request number and its form link.
+
+    Panels whose heading reads ``N/A`` are skipped; the text after ``email=``
+    in the link is lower-cased, as the form links are compared without case
+    in the address.
+    """
+    raw = extract(pages, _result_panels, "position int, heading string, organization string, number string, href string")
+    href = F.col("href")
+    at = F.instr(href, "email=")
+    link = F.when(at > 0, F.concat(F.substring(href, 1, at + 5), F.lower(F.expr("substring(href, instr(href, 'email=') + 6)")))).otherwise(href)
+    return raw.where(F.col("heading") != "N/A").select("page_id", "position", "organization", "number", link.alias("url"))
+
+
+def check_form_urls(observed: DataFrame, expected: DataFrame) -> DataFrame:
+    """Issues for observed form links whose (organization, number) is unknown or whose URL differs.
+
+    ``observed`` has ``page_id, organization, number, url``; ``expected`` has
+    ``organization, identifier, url`` (line breaks in identifiers count as
+    ``\\n``). One left equi-join on the key.
+    """
+    exp = expected.select(
+        F.col("organization").alias("_org"),
+        F.regexp_replace(F.col("identifier"), r"\r\n?", "\n").alias("_num"),
+        F.col("url").alias("_expected"),
+    )
+    j = observed.join(exp, (F.col("organization") == F.col("_org")) & (F.col("number") == F.col("_num")), "left")
+    key = F.concat_ws("-", F.col("organization"), F.col("number"))
+    unknown = issues(j.where(F.col("_org").isNull()), "federal_search", key, "unknown_form_key", "url", F.col("url"), None)
+    differs = issues(
+        j.where(F.col("_org").isNotNull() & ~F.col("url").eqNullSafe(F.col("_expected"))),
+        "federal_search", key, "form_url_differs", "url", F.col("url"), F.col("_expected"),
+    )
+    return unknown.unionByName(differs)
+
+
+# --- file links ------------------------------------------------------------------------
+
+# Extensions whose links keep their own file name when stored; other links are stored as input.csv.
+NAMED_EXTENSIONS = ("csv", "xls", "xlsx", "doc")
+
+
+def _anchors(page_id: int, url: str, root: Element) -> list[tuple]:
+    return [(pos, a.get("href")) for pos, a in enumerate((a for a in root.find_all("a") if a.get("href") is not None), start=1)]
+
+
+def extract_links(pages: DataFrame, href_pattern: str, keep_query: bool = False) -> DataFrame:
+    """Links whose href matches ``href_pattern``, made absolute on the page's scheme and host.
+
+    Spaces in the link are escaped as ``%20``. File links (``keep_query``
+    false) keep only their path; month, report and next-page links keep their
+    query too. ``local_name`` is the link's base name for csv, xls, xlsx and
+    doc files, else ``input.csv``.
+    """
+    raw = extract(pages, _anchors, "position int, href string").where(F.col("href").rlike(href_pattern))
+    base = pages.select("page_id", F.concat(F.parse_url("url", F.lit("PROTOCOL")), F.lit("://"), F.parse_url("url", F.lit("HOST"))).alias("_origin"))
+    href = F.replace(F.col("href"), F.lit(" "), F.lit("%20"))
+    absolute = F.when(href.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*://"), href).otherwise(
+        F.concat(F.col("_origin"), F.when(href.startswith("/"), F.lit("")).otherwise(F.lit("/")), href)
+    )
+    path_only = F.regexp_replace(absolute, r"[?#].*\z", "")
+    link = absolute if keep_query else path_only
+    name = F.substring_index(F.regexp_replace(absolute, r"[?#].*\z", ""), "/", -1)
+    ext = F.lower(F.substring_index(name, ".", -1))
+    local = F.when(F.instr(name, ".") > 0, F.when(ext.isin(*NAMED_EXTENSIONS), name)).otherwise(F.lit(None))
+    return raw.join(base, "page_id").select("page_id", "position", link.alias("link"), F.coalesce(local, F.lit("input.csv")).alias("local_name"))
+
+
 # --- HTML fragments ----------------------------------------------------------------------
 
 # Tags kept by the fragment sanitizer; every other tag is dropped (its text kept,

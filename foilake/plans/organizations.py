@@ -52,3 +52,9 @@ def build_form_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     emails = read_table(spark, tables_dir, "organizations").select("code", F.col("search_email").alias("email"))
     return organizations.build_form_urls(requests, emails)
+
+
+def check_form_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form links on the federal search pages whose key is unknown or whose URL differs from the built one."""
+    observed = pages.extract_result_panels(read_table(spark, tables_dir, "web_pages"))
+    return pages.check_form_urls(observed, build_form_urls(spark, tables_dir))

@@ -65,6 +65,20 @@ def list_detail_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.list_detail_issues(pages.merge_list_detail(listing, detail), listing, detail)
 
 
+# Links to stored files: spreadsheets, documents, CSV and PDF, in any case.
+FILE_LINK = r"(?i)\.(?:csv|xlsx?|docx?|pdf)(?:[?#]|\z)"
+
+
+def extract_file_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link to a stored file on the fetched pages, absolute, with the name it is stored under."""
+    return pages.extract_links(_pages(spark, tables_dir), FILE_LINK)
+
+
+def extract_result_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organization, request number and form link of each federal search result panel."""
+    return pages.extract_result_panels(_pages(spark, tables_dir))
+
+
 def extract_facet_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each organization facet of the federal search pages with its contact email."""
     return pages.extract_facet_emails(_pages(spark, tables_dir))

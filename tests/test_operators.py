@@ -394,3 +394,44 @@ def test_batch_upsert_replay_neither_loses_nor_doubles(spark, tdir):
     got = versions.read_latest(spark, root).drop("_winner_at")
     want = staged_jobs.upsert_staged_responses(spark, tdir)
     assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
+
+
+# Made-up federal search results: one known request whose link differs, one N/A panel, one unknown organization.
+PANELS = """<html><body>
+<div class="panel panel-default"><div class="panel-heading"><span>A-2015-001</span></div>
+<div class="panel-body"><span>Finance Canada</span> <a href="/forms/contact-ati-org?org=Finance&amp;email=ATIP@FIN.GC.CA">Contact</a></div></div>
+<div class="panel panel-default"><div class="panel-heading">N/A</div><div class="panel-body"><span>Nobody</span></div></div>
+<div class="panel panel-default"><div class="panel-heading"><span>B-9</span></div>
+<div class="panel-body"><span>Unknown Office</span><a href="/forms/contact-ati-org?email=Q@Q.CA">c</a></div></div>
+</body></html>"""
+
+# Made-up download page with file links and one ordinary link.
+LINKS = """<html><body><a href="/files/Requests 2015.csv">csv</a> <a href="report.pdf?x=1">pdf</a>
+<a href="https://other.example/a.XLSX">xlsx</a> <a href="/page.html">page</a></body></html>"""
+
+
+def test_result_panels_and_form_url_check(spark):
+    pages_df = spark.createDataFrame([(7, "https://search.example/ati?page=1", PANELS)], "page_id bigint, url string, html string")
+    panels = pages.extract_result_panels(pages_df)
+    assert sorted(spark_rows(panels.select("organization", "number", "url"))) == [
+        ("Finance Canada", "A-2015-001", "/forms/contact-ati-org?org=Finance&email=atip@fin.gc.ca"),
+        ("Unknown Office", "B-9", "/forms/contact-ati-org?email=q@q.ca"),
+    ]
+    expected = spark.createDataFrame(
+        [("Finance Canada", "A-2015-001", "/forms/contact-ati-org?org=Finance+Canada&email=atip@fin.gc.ca")],
+        "organization string, identifier string, url string",
+    )
+    got = sorted(spark_rows(pages.check_form_urls(panels, expected).select("record_key", "rule")))
+    assert got == [("Finance Canada-A-2015-001", "form_url_differs"), ("Unknown Office-B-9", "unknown_form_key")]
+
+
+def test_file_links_are_absolute_with_local_names(spark):
+    pages_df = spark.createDataFrame([(3, "https://h.example/data/index.html", LINKS)], "page_id bigint, url string, html string")
+    got = sorted(spark_rows(pages.extract_links(pages_df, r"(?i)\.(?:csv|xlsx?|docx?|pdf)(?:[?#]|\z)").select("position", "link", "local_name")))
+    assert got == [
+        (1, "https://h.example/files/Requests%202015.csv", "Requests%202015.csv"),
+        (2, "https://h.example/report.pdf", "input.csv"),
+        (3, "https://other.example/a.XLSX", "a.XLSX"),
+    ]
+    with_query = pages.extract_links(pages_df, r"\.pdf", keep_query=True).select("link").first()
+    assert with_query.link == "https://h.example/report.pdf?x=1"

@@ -22,6 +22,9 @@ PYTHON_JOBS = {
     "extract_title_aliases",
     "merge_list_detail",
     "list_detail_issues",
+    "extract_result_panels",
+    "extract_file_links",
+    "check_form_urls",
     "extract_facet_emails",
     "extract_record_tables",
     "extract_period_tables",
