@@ -25,11 +25,21 @@ from foilake.operators.issues import issues
 Extractor = Callable[[int, str, Element], list[tuple]]
 
 
-def extract(pages: DataFrame, extractor: Extractor, schema: str, text_filter: Callable[[str], str] | None = None) -> DataFrame:
+def extract(
+    pages: DataFrame,
+    extractor: Extractor,
+    schema: str,
+    text_filter: Callable[[str], str] | None = None,
+    marker: str | None = None,
+) -> DataFrame:
     """Run ``extractor`` on every page; it returns output tuples (without ``page_id``) per page.
 
-    Only ``page_id, url, html`` cross to Python, in Arrow batches.
+    Only ``page_id, url, html`` cross to Python, in Arrow batches. ``marker``
+    is a regular expression that every page able to yield output contains; it
+    is tested in the JVM so other pages never reach the parser.
     """
+    if marker is not None:
+        pages = pages.where(F.col("html").rlike(marker))
     full_schema = "page_id bigint, " + schema
     cols = _parse_datatype_string(full_schema).fieldNames()
 
@@ -437,6 +447,7 @@ def extract_record_tables(pages: DataFrame) -> DataFrame:
         pages,
         _record_tables,
         "position int, identifier string, year string, month string, pages string, decision string, summary string",
+        marker="611",
     )
     ident = squish("identifier")
     pages_text = squish("pages")
@@ -491,6 +502,7 @@ def extract_period_tables(pages: DataFrame) -> DataFrame:
         _period_tables,
         "style string, period_text string, position int, identifier string, abstract_text string, "
         "documents array<struct<type:string,title:string,download_url:string>>",
+        marker=r"(?i)<caption|cellpadding",
     )
     caption_dates = F.transform(
         F.regexp_extract_all(F.col("period_text"), F.lit(r"(\d{2}-\d{2}-\d{4})"), 1),
@@ -594,7 +606,7 @@ def extract_result_panels(pages: DataFrame) -> DataFrame:
     in the link is lower-cased, as the form links are compared without case
     in the address.
     """
-    raw = extract(pages, _result_panels, "position int, heading string, organization string, number string, href string")
+    raw = extract(pages, _result_panels, "position int, heading string, organization string, number string, href string", marker="panel-heading")
     href = F.col("href")
     at = F.instr(href, "email=")
     link = F.when(at > 0, F.concat(F.substring(href, 1, at + 5), F.lower(F.expr("substring(href, instr(href, 'email=') + 6)")))).otherwise(href)

@@ -435,3 +435,67 @@ def test_file_links_are_absolute_with_local_names(spark):
     ]
     with_query = pages.extract_links(pages_df, r"\.pdf", keep_query=True).select("link").first()
     assert with_query.link == "https://h.example/report.pdf?x=1"
+
+
+# Made-up per-record tables: two records, one with its pages in an Excel file, and one table of another width.
+RECORD_TABLES = """<html><body>
+<table width="611"><tr><td>Request</td></tr>
+<tr><td>AR-15-007</td><td>2015</td><td>March</td><td>12</td><td>Disclosed in Part</td></tr>
+<tr><td>Request Summary: Budget   records</td></tr></table>
+<table width="611"><tr><td>Request</td></tr>
+<tr><td>AR-15-010</td><td>2015</td><td>April</td><td>See Excel file</td><td>Full</td></tr>
+<tr><td>Request Summary: Other</td></tr></table>
+<table width="500"><tr><td>x</td></tr><tr><td>AR-15-999</td></tr><tr><td>y</td></tr></table>
+</body></html>"""
+
+# Made-up activity reports: a caption-dated table and a table whose first row states the period.
+PERIOD_TABLES = """<html><body>
+<table><caption>Requests completed 01-01-2016 to 31-03-2016</caption>
+<tr><th>Number</th><th>Summary</th></tr>
+<tr><td>A-2016-001</td><td><p><a href="/o.pdf">Order</a></p> Traffic data <ul><li><a href="/d.pdf">Records</a></li></ul></td></tr>
+</table>
+<table cellpadding="5"><tr><td>Activity Report for the period January – March 2015</td></tr>
+<tr><td>Number</td><td>Summary</td></tr>
+<tr><td>15 - 004</td><td>Park permits</td></tr></table>
+<table><tr><td>unrelated</td><td>table</td></tr></table>
+</body></html>"""
+
+
+def test_record_tables(spark):
+    df = spark.createDataFrame([(1, "https://city.example/requests", RECORD_TABLES), (2, "https://city.example/other", "<p>none</p>")],
+                               "page_id bigint, url string, html string")
+    got = sorted(spark_rows(pages.extract_record_tables(df).drop("page_id")))
+    assert got == [
+        (1, "AR-15-007", 7, "2015-03", 12, "12", "disclosed in part", "Budget records"),
+        (2, "AR-15-010", 10, "2015-04", None, "See Excel file", "full", "Other"),
+    ]
+
+
+def test_period_tables(spark):
+    df = spark.createDataFrame([(5, "https://city.example/reports", PERIOD_TABLES)], "page_id bigint, url string, html string")
+    rows = sorted(pages.extract_period_tables(df).collect(), key=lambda r: r.identifier)
+    assert [(r.identifier, r.position, r.position_in_period, r.date) for r in rows] == [
+        ("15-004", 1, 4, "2015-01-01/2015-03-01"),
+        ("A-2016-001", 1, 1, "2016-01-01/2016-03-31"),
+    ]
+    assert [tuple(d) for d in rows[1].documents] == [("order", "Order", "/o.pdf"), ("disclosure", "Records", "/d.pdf")]
+    assert "Traffic data" in rows[1].abstract and rows[0].abstract == "Park permits" and rows[0].documents == []
+
+
+# Made-up federal search pages: a facet list, a facet page with a contact link, and one whose contact is on its next page.
+FACETS = """<ul id="facet-organization"><li><a href="/ati?org=Finance">Finance <span>3</span></a></li>
+<li><a href="/ati?org=Health">Health</a></li></ul>"""
+CONTACT = '<a title="Contact this organization about this ATI Request." href="/forms/contact-ati-org?email=ATIP@FIN.CA">c</a>'
+NEXT = '<ul><li class="next"><a href="/ati?org=Health&amp;page=2">next</a></li></ul>'
+CONTACT_2 = '<a title="Contact this organization about this ATI Request." href="/forms/contact-ati-org?email=H@HC.CA&amp;x=1">c</a>'
+
+
+def test_facet_emails_follow_one_next_page(spark):
+    rows = [
+        (1, "https://search.example/ati?sort=score", FACETS),
+        (2, "https://search.example/ati?org=Finance", CONTACT),
+        (3, "https://search.example/ati?org=Health", NEXT),
+        (4, "https://search.example/ati?org=Health&page=2", CONTACT_2),
+    ]
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert sorted(spark_rows(pages.extract_facet_emails(df))) == [("Finance", "atip@fin.ca"), ("Health", "h@hc.ca")]
