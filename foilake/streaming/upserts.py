@@ -7,12 +7,16 @@ the version count. The state holds one row per key, so no watermark is needed
 to bound it by time, and a version arriving late with an older time can never
 replace a newer one, however late it comes.
 
-Each micro-batch emits the keys it changed (update mode); ``foreachBatch``
-merges them into a versioned Parquet table, writing version ``batch_id + 1``
-from version ``batch_id``. A batch replayed after a failure rewrites the same
-version from the same input, so the table is exactly-once. The query's
-checkpoint holds the source offsets and the aggregation state, so a stopped
-stream resumes where it left off.
+Each micro-batch emits the full current row of every key it changed (update
+mode); ``foreachBatch`` appends just those rows, tagged with the batch id, as
+version ``batch_id + 1`` of an increments table, so a batch writes in
+proportion to its changes, never the whole table. The current table is the
+newest row per key across the committed increments (``read_current``, a
+``max_by`` aggregate with map-side combine). A batch replayed after a failure
+writes the same rows again under the same batch id, which the newest-row rule
+absorbs, so the table is exactly-once. The query's checkpoint holds the source
+offsets and the aggregation state, so a stopped stream resumes where it left
+off.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foilake.operators import records
 from foilake.sources import versions
 from foilake.sources.tables import table_path
 
@@ -43,19 +48,22 @@ def current_records(versions_stream: DataFrame) -> DataFrame:
 
 
 def merge_batch(table_root: str):
-    """A ``foreachBatch`` function that folds changed keys into the versioned table."""
+    """A ``foreachBatch`` function that appends the changed keys' rows as one increment."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = batch_id
-        base = versions.read_version(spark, table_root, previous)
-        changed = batch.select(*OUTPUT)
-        merged = changed if base is None else base.join(changed.select(*KEYS), list(KEYS), "left_anti").unionByName(changed)
-        versions.write_version(merged, table_root, batch_id + 1)
+        versions.write_version(batch.select(*OUTPUT).withColumn("_batch", F.lit(batch_id).cast("long")), table_root, batch_id + 1)
 
     return merge
 
 
+def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The current table: per key, the row of the latest batch among the committed increments; None before any."""
+    increments = versions.read_committed(spark, table_root)
+    if increments is None:
+        return None
+    return records.latest_version(increments, KEYS, ["_batch"], keep=[c for c in OUTPUT if c not in KEYS])
+
+
 def _stream_source(spark: SparkSession, source: str, schema, max_files_per_trigger: int) -> DataFrame:
     """A file stream over ``source``: a folder of Parquet files, or one Parquet file (via its folder)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -80,7 +88,7 @@ def run_upsert_stream(spark: SparkSession, source: str, schema, work: str, max_f
         .start()
     )
     query.awaitTermination()
-    latest = versions.read_latest(spark, table_root)
+    latest = read_current(spark, table_root)
     if latest is None:
         return spark.createDataFrame([], current_records(spark.read.schema(schema).parquet(source).limit(0)).schema)
     return latest
