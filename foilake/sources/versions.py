@@ -64,12 +64,22 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else read_version(spark, root, v)
 
 
-def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """Every complete version under ``root`` stacked, for tables whose versions are increments; None when there is none."""
-    paths = [p for _, p, done in _version_dirs(spark, root) if done]
+def read_committed(spark: SparkSession, root: str, since: int | None = None) -> DataFrame | None:
+    """Every complete version under ``root`` (from version ``since`` on, when given) stacked.
+
+    For tables whose versions are increments; None when there is none.
+    """
+    paths = [p for n, p, done in _version_dirs(spark, root) if done and (since is None or n >= since)]
     return spark.read.parquet(*paths) if paths else None
 
 
+def latest_labelled_version(spark: SparkSession, root: str, label: str) -> int | None:
+    """Number of the newest complete version written with ``label``, or None."""
+    tag = f"-{re.sub(r'[^A-Za-z0-9_]', '_', label)}-"
+    found = [n for n, p, done in _version_dirs(spark, root) if done and tag in p.rsplit("/", 1)[-1]]
+    return max(found) if found else None
+
+
 def next_version_number(spark: SparkSession, root: str) -> int:
     """One more than any version folder present, complete or not."""
     dirs = _version_dirs(spark, root)

@@ -56,14 +56,39 @@ def merge_batch(table_root: str):
     return merge
 
 
+# Label of the version folders that hold a compacted copy of the current table.
+COMPACTED = "compacted"
+
+
+def _increments(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The committed increments from the newest compaction on."""
+    return versions.read_committed(spark, table_root, since=versions.latest_labelled_version(spark, table_root, COMPACTED))
+
+
 def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The current table: per key, the row of the latest batch among the committed increments; None before any."""
-    increments = versions.read_committed(spark, table_root)
+    increments = _increments(spark, table_root)
     if increments is None:
         return None
     return records.latest_version(increments, KEYS, ["_batch"], keep=[c for c in OUTPUT if c not in KEYS])
 
 
+def compact_increments(spark: SparkSession, table_root: str) -> str | None:
+    """Write the current table as one increment so that later reads start from it; returns its folder.
+
+    The copy keeps each key's batch id and takes the number of the newest
+    committed increment, so batches written afterwards (higher numbers) are
+    still read on top of it. It may run while the stream runs; a rerun only
+    adds an equal copy.
+    """
+    increments = _increments(spark, table_root)
+    if increments is None:
+        return None
+    number = versions.latest_version_number(spark, table_root)
+    current = records.latest_version(increments, KEYS, ["_batch"], keep=[*[c for c in OUTPUT if c not in KEYS], "_batch"])
+    return versions.write_version(current, table_root, number, label=COMPACTED)
+
+
 def _stream_source(spark: SparkSession, source: str, schema, max_files_per_trigger: int) -> DataFrame:
     """A file stream over ``source``: a folder of Parquet files, or one Parquet file (via its folder)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -499,3 +499,31 @@ def test_facet_emails_follow_one_next_page(spark):
     ]
     df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     assert sorted(spark_rows(pages.extract_facet_emails(df))) == [("Finance", "atip@fin.ca"), ("Health", "h@hc.ca")]
+
+
+def test_stream_increments_compact_and_continue(spark, tdir):
+    from foilake.streaming import upserts
+
+    staged_df = spark.read.parquet(f"{tdir}/staged_responses.parquet")
+    early, late = staged_df.randomSplit([1.0, 1.0], seed=5)
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    early.write.parquet(os.path.join(src, "a"))
+    flat = tempfile.mkdtemp(prefix="stream-flat-")
+
+    def land(folder: str, prefix: str) -> None:
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(flat, f"{prefix}-{f}"))
+
+    land(os.path.join(src, "a"), "a")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    root = f"{work}/table"
+    upserts.run_upsert_stream(spark, flat, staged_df.schema, work, max_files_per_trigger=1)
+    before = spark_rows(upserts.read_current(spark, root))
+    assert upserts.compact_increments(spark, root) is not None
+    assert sorted(spark_rows(upserts.read_current(spark, root))) == sorted(before)
+    late.write.parquet(os.path.join(src, "b"))
+    land(os.path.join(src, "b"), "b")
+    got = upserts.run_upsert_stream(spark, flat, staged_df.schema, work, max_files_per_trigger=1)
+    want = current_records(staged_df)
+    assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
