@@ -73,3 +73,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
     plan = files.file_size_profile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<byte_size:bigint>" in plan
+
+
+def test_latest_version_reads_only_kept_columns(spark, small_dir):
+    from foilake.plans import staged
+
+    plan = staged.check_organization_prefix(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    read = " ".join(line for line in plan.splitlines() if "ReadSchema" in line)
+    assert "identifier" in read and "organization" in read
+    assert "letters" not in read and "abstract" not in read and "documents" not in read
