@@ -142,12 +142,12 @@ def published_identifier_issues(valid: DataFrame, org_codes: DataFrame) -> DataF
         shape_ok = F.when(is_src, F.coalesce(F.col(field).cast("string").rlike(rf"\A(?:{pattern})\z"), F.lit(False))).otherwise(shape_ok)
     nl_code = F.when(F.col("source") == "nl", F.nullif(F.regexp_extract(F.col("identifier"), r"\A(.+)/\d{1,3}/\d{4}\z", 1), F.lit("")))
     checked = valid.where(F.col("source").isin(list(rules))).select(
-        "source", "row_id", "identifier", field_value.alias("value"), shape_ok.alias("_shape"), nl_code.alias("_code")
+        "source", "record_id", "identifier", field_value.alias("value"), shape_ok.alias("_shape"), nl_code.alias("_code")
     )
     codes = org_codes.where(F.col("jurisdiction") == "nl").select(F.col("code").alias("_known")).distinct()
     joined = checked.join(codes, checked["_code"] == codes["_known"], "left")
     ok = F.col("_shape") & ((F.col("source") != "nl") | F.col("_known").isNotNull())
-    key = F.coalesce(F.col("row_id").cast("string"), F.col("identifier"))
+    key = F.col("record_id")
     return issues(joined.where(~ok), F.col("source"), key, "identifier_format", "identifier", F.col("value"), None)
 
 
