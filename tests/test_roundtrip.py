@@ -47,3 +47,32 @@ def test_listing_rows_round_trip(spark, rows):
         for pos, (rid, ident, abstract, d, org) in enumerate(rows, start=1)
     ]
     assert got == want
+
+
+NAMES = st.sampled_from(["Finance", "Health  Canada", "Port of X", "Parks", " Parks ", "Office\nof Y"])
+APPLIED = st.sampled_from(["", "  ", "Finance Dept", "Health", "Parks & Rec", "Y <office>"])
+
+
+def render_titles(rows) -> str:
+    body = "".join(
+        f"<tr><td>{i}</td><td>{html.escape(legal)}</td><td>-</td><td>{html.escape(applied)}</td></tr>" for i, (legal, applied) in enumerate(rows)
+    )
+    return f"<html><body><table><tr><th>n</th><th>Legal</th><th>x</th><th>Applied</th></tr>{body}</table></body></html>"
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(NAMES, APPLIED), max_size=10), st.lists(st.tuples(NAMES, APPLIED), max_size=3))
+def test_title_aliases_round_trip(spark, rows, older_rows):
+    url = "https://directory.example.ca/titles"
+    fetched = [
+        (1, url, render_titles(older_rows), datetime.datetime(2020, 1, 1)),
+        (2, url, render_titles(rows), datetime.datetime(2021, 1, 1)),
+        (3, "https://directory.example.ca/other", render_titles([("Finance", "Elsewhere")]), datetime.datetime(2022, 1, 1)),
+    ]
+    df = spark.createDataFrame(fetched, "page_id bigint, url string, html string, fetched_at timestamp")
+    got = sorted((r.legal_title, r.applied_title) for r in pages.extract_title_aliases(df, url).collect())
+    want: dict[str, str] = {}
+    for legal, applied in rows:
+        if squish(applied) and squish(legal) not in want:
+            want[squish(legal)] = squish(applied)
+    assert got == sorted(want.items())
