@@ -76,3 +76,23 @@ def test_title_aliases_round_trip(spark, rows, older_rows):
         if squish(applied) and squish(legal) not in want:
             want[squish(legal)] = squish(applied)
     assert got == sorted(want.items())
+
+
+CONTACT = st.tuples(TEXT, st.from_regex(r"\A[A-Za-z0-9._]{1,8}@[A-Za-z]{1,6}\.(ca|CA)\Z"), st.booleans())
+
+
+def render_contacts(rows) -> str:
+    blocks = []
+    for name, email, with_web_link in rows:
+        web = '<a href="https://example.ca/office">office</a> ' if with_web_link else ""
+        blocks.append(f'<p><strong>{html.escape(name)}</strong><br>{web}<a href="mailto:{html.escape(email, quote=True)}">write</a></p>')
+    return f"<html><body><div>{''.join(blocks)}</div></body></html>"
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(CONTACT, max_size=8))
+def test_contacts_round_trip(spark, rows):
+    url = "https://directory.example.ca/coordinators"
+    df = spark.createDataFrame([(1, url, render_contacts(rows), datetime.datetime(2021, 1, 1))], "page_id bigint, url string, html string, fetched_at timestamp")
+    got = sorted((r.position, r.name, r.email) for r in pages.extract_contacts(df, url).collect())
+    assert got == [(pos, squish(name), email.lower()) for pos, (name, email, _) in enumerate(rows, start=1)]
