@@ -41,6 +41,19 @@ ON m.e = {_EXT}
 """
 
 
+def unknown_media_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An issue per stored file whose extension has no known media type."""
+    return files.unknown_media_issues(files.media_types(_files(spark, tables_dir)))
+
+
+UNKNOWN_MEDIA_TYPES_SQL = f"""
+SELECT 'stored_files' AS source, CAST(file_id AS VARCHAR) AS record_key, 'unknown_media_type' AS rule,
+       'path' AS field, ext AS observed, CAST(NULL AS VARCHAR) AS expected
+FROM ({MEDIA_TYPE_FROM_PATH_SQL}) t
+WHERE NOT known
+"""
+
+
 def parse_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Durations in seconds of stored audio and video files."""
     return files.parse_durations(_files(spark, tables_dir))

@@ -27,6 +27,19 @@ FROM (SELECT listing_id, unnest(regexp_extract_all(identifier, '[A-Z]+/[0-9]+/[0
 """
 
 
+def listing_rows_without_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An issue per web listing row in which no ORG/n/YYYY identifier is found."""
+    return listing.rows_without_identifier(_listing(spark, tables_dir))
+
+
+LISTING_ROWS_WITHOUT_IDENTIFIER_SQL = """
+SELECT 'web_listing' AS source, CAST(listing_id AS VARCHAR) AS record_key, 'no_identifier' AS rule,
+       'identifier' AS field, identifier AS observed, 'ORG/n/YYYY' AS expected
+FROM web_listing
+WHERE len(regexp_extract_all(coalesce(identifier, ''), '[A-Z]+/[0-9]+/[0-9]{4}')) = 0
+"""
+
+
 def dedupe_listing_by_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing identifier rows kept after dropping repeats of the same release in a block."""
     exploded = listing.explode_identifiers(_listing(spark, tables_dir))

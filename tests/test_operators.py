@@ -527,3 +527,14 @@ def test_stream_increments_compact_and_continue(spark, tdir):
     got = upserts.run_upsert_stream(spark, flat, staged_df.schema, work, max_files_per_trigger=1)
     want = current_records(staged_df)
     assert_same_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_listing_rows_without_identifier(spark):
+    from foilake.operators import listing
+
+    rows = [(1, "CLK/1/2013"), (2, None), (3, "clk/1/13 and nothing else"), (4, "see CLK/2/2014, EDU/10/2015")]
+    df = spark.createDataFrame(rows, "listing_id bigint, identifier string")
+    got = sorted(spark_rows(listing.rows_without_identifier(df).select("record_key", "rule", "observed")))
+    assert got == [("2", "no_identifier", None), ("3", "no_identifier", "clk/1/13 and nothing else")]
+    exploded = sorted(spark_rows(listing.explode_identifiers(df.where(F.col("listing_id") == 4)).select("pos", "identifier", "block")))
+    assert exploded == [(0, "CLK/2/2014", "CLK/2/201"), (1, "EDU/10/2015", "EDU/10/201")]
