@@ -9,6 +9,7 @@ separately and stacked by name.
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -78,13 +79,37 @@ def scan_summaries(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
+def _empty_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """Zero-length files under ``root`` whose name matches ``glob``, from a metadata-only listing."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and fnmatch.fnmatchcase(name, glob) and not name.startswith((".", "_")):
+            found.append((status.getPath().toString(), int(status.getModificationTime())))
+    rows = spark.createDataFrame(found, "path string, _mtime long")
+    return rows.select(
+        "path",
+        F.lit(0).cast("long").alias("length"),
+        F.timestamp_millis(F.col("_mtime")).alias("modificationTime"),
+        F.lit(b"").cast("binary").alias("content"),
+    )
+
+
 def scan_attachments(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Stored files under ``root`` (recursively): path relative to root, size, SHA-1, time and bytes.
 
     Each file is one row, so parallelism comes from the number of files; a
-    single value cannot exceed 2 GB.
+    single value cannot exceed 2 GB. Spark's file sources produce no rows for
+    zero-length files, so those come from a listing of file metadata (no
+    content is read) and are stacked on.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(root)
+    files = files.select("path", "length", "modificationTime", "content").unionByName(_empty_files(spark, root, glob))
     base = root.split("://", 1)[-1].rstrip("/")
     rel = F.regexp_replace(F.col("path"), r"\A.*?\Q" + base + r"\E/", "")
     return files.select(
