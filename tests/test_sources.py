@@ -55,3 +55,38 @@ def test_select_sources(spark):
     got = sorted(r.source for r in files.select_sources(manifest, {"level": ["municipal", "provincial"], "active": True}).collect())
     assert got == ["ca_on_toronto"]
     assert [r.source for r in files.select_sources(manifest, {"active": None}).collect()] == ["ca_nl"]
+
+
+def test_documents_measured_from_their_bytes(spark):
+    import io
+    import wave
+    import zipfile
+
+    from foilake.operators import documents
+
+    root = tempfile.mkdtemp(prefix="docs-")
+
+    def put(rel: str, data: bytes) -> None:
+        with open(os.path.join(root, rel), "wb") as fh:
+            fh.write(data)
+
+    put("list.csv", b'a,b\n1,"x\ny"\n2,z\n')
+    buf = io.BytesIO()
+    with wave.open(buf, "wb") as w:
+        w.setnchannels(1)
+        w.setsampwidth(2)
+        w.setframerate(8000)
+        w.writeframes(b"\x00\x00" * 12000)
+    put("call.wav", buf.getvalue())
+    book = io.BytesIO()
+    with zipfile.ZipFile(book, "w") as z:
+        z.writestr("xl/worksheets/sheet1.xml", "<worksheet><sheetData><row r='1'/><row r='2'><c/></row><row r='3'></row></sheetData></worksheet>")
+    put("table.xlsx", book.getvalue())
+    put("broken.wav", b"not a wave file")  # made-up damaged file
+    put("scan.pdf", b"%PDF-1.4")
+    got = {r.path: (r.number_of_rows, r.duration, r.error is not None, r.media_type) for r in documents.measure_documents(files.scan_attachments(spark, root)).collect()}
+    assert got["list.csv"] == (3, None, False, "text/csv")
+    assert got["call.wav"] == (None, 1.5, False, "audio/wav")
+    assert got["table.xlsx"][:3] == (3, None, False)
+    assert got["broken.wav"][:3] == (None, None, True)
+    assert got["scan.pdf"] == (None, None, False, "application/pdf")
