@@ -28,3 +28,16 @@ SELECT row_id, feed, id, coalesce(CASE feed
   WHEN 'burlington' THEN regexp_full_match(id, '\d{1,2}') END, false) AS ok
 FROM r
 """
+
+
+def identifier_format_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An issue per raw record whose identifier does not have its feed's shape."""
+    return quality.identifier_issues(check_identifier_formats(spark, tables_dir))
+
+
+IDENTIFIER_FORMAT_ISSUES_SQL = f"""
+SELECT feed AS source, CAST(row_id AS VARCHAR) AS record_key, 'identifier_format' AS rule,
+       'identifier' AS field, id AS observed, CAST(NULL AS VARCHAR) AS expected
+FROM ({CHECK_IDENTIFIER_FORMATS_SQL}) t
+WHERE NOT ok
+"""

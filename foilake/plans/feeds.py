@@ -290,6 +290,12 @@ def classify_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.classify_outcomes(_raw(spark, tables_dir)).select("row_id", "feed", "outcome", "cleaned", "status", "decision")
 
 
+def unrecognized_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An issue per raw record whose outcome is valid text that no classification rule matches."""
+    classified = outcomes.classify_outcomes(_raw(spark, tables_dir))
+    return outcomes.unrecognized_issues(classified, F.col("feed"), F.col("row_id"))
+
+
 def check_outcome_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each cleaned outcome, without citation removal, is a known disposition phrase."""
     return outcomes.check_outcome_vocabulary(_raw(spark, tables_dir))

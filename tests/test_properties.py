@@ -30,3 +30,13 @@ def test_every_checked_record_is_valid_or_rejected(spark, tdir):
     # each rejected record has at least one violation row
     assert violations.select("record_key").distinct().count() <= rejected.count() <= violations.count()
     assert rejected.where(F.size("errors") == 0).count() == 0
+
+
+def test_issue_jobs_report_exactly_the_flagged_rows(spark, tdir):
+    from foilake.plans import audits, feeds
+
+    flagged = feeds.classify_outcomes(spark, tdir).where(F.col("status") == "unrecognized")
+    issues = feeds.unrecognized_outcomes(spark, tdir)
+    assert sorted(r.record_key for r in issues.collect()) == sorted(str(r.row_id) for r in flagged.collect())
+    bad = audits.check_identifier_formats(spark, tdir).where(~F.col("ok"))
+    assert audits.identifier_format_issues(spark, tdir).count() == bad.count()
