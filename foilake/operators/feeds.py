@@ -140,7 +140,7 @@ def flags_to_label(df: DataFrame, names: Sequence[str] = V.SUDBURY_FLAGS, flags:
 
 
 def several_flags_issues(labelled: DataFrame, source: str) -> DataFrame:
-    """One issue per row with more than one indicator set."""
+    """One issue per row with more than one indicator set; ``expected`` is the flag that decides."""
     bad = labelled.where(F.col("set_count") > 1)
     return issues(
         bad,
@@ -149,7 +149,7 @@ def several_flags_issues(labelled: DataFrame, source: str) -> DataFrame:
         "several_flags",
         "flags",
         F.array_join(F.transform(F.col("flags"), lambda x: F.coalesce(x, F.lit(""))), ","),
-        "one flag",
+        F.col("flag_name"),
     )
 
 

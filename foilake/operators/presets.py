@@ -30,7 +30,7 @@ from foilake.functions.values import (
     year_month,
     year_month_from_label,
 )
-from foilake.operators.feeds import english_half, flags_to_label, ORGANIZATION_SEPARATOR, repair_shifted_pages
+from foilake.operators.feeds import english_half, flags_to_label, ORGANIZATION_SEPARATOR, repair_shifted_pages, several_flags_issues
 from foilake.operators.issues import issues, union_issues
 from foilake.functions.text import in_vocabulary
 
@@ -244,16 +244,7 @@ def normalize_sudbury(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         decision.cast("string").alias("flag_decision"),
         (F.col("set_count") > 1).alias("several_flags"),
     )
-    several = issues(
-        labelled.where(F.col("set_count") > 1),
-        "sudbury",
-        F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string")),
-        "several_flags",
-        "flags",
-        F.array_join(F.transform(F.col("flags"), lambda x: F.coalesce(x, F.lit(""))), ","),
-        F.col("flag_name"),
-    )
-    return out, union_issues(problems, several)
+    return out, union_issues(problems, several_flags_issues(labelled, "sudbury"))
 
 
 def normalize_toronto(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
