@@ -280,3 +280,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("head")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def keep_one_of_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns, but for those whose group has a smaller ``doc_id``."""
+    gone = near_duplicate_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

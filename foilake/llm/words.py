@@ -29,7 +29,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of the bytes of each range, taken eight at a time."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     eight = np.ndarray(len(data) + 1, "<u8", padded, 0, (1,))  # the eight bytes from each position on
@@ -70,8 +70,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; ``lower`` lower-cases A-Z first."""
+def split_words(texts: pa.Array, lower: bool = False, hashed: bool = True) -> Words:
+    """Words of every text; ``lower`` lower-cases A-Z first. Without ``hashed``, only their places."""
     data, bounds = text_bytes(texts)
     if lower:
         data = LOWER[data]
@@ -86,7 +86,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     closes[bounds] = True
     closing = np.flatnonzero(closes)
     ends = closing[np.searchsorted(closing, starts, side="right")]
-    return Words(data, _hash_ranges(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+    return Words(data, hash_ranges(data, starts, ends) if hashed else np.zeros(0, np.uint64), starts, ends, np.searchsorted(starts, bounds))
 
 
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
