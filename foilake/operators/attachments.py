@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -150,44 +151,51 @@ def bundle_manifest(files: DataFrame, existing: DataFrame | None = None, year_de
         F.array_join(F.slice("_parts", F.col("_k"), F.size("_parts") - F.col("_k") + 1), "/").alias("entry"),
     )
     if existing is not None:
+        if "missing" in existing.columns:  # as ``write_bundles`` returns them: incomplete archives are written again
+            existing = existing.where(F.size("missing") == 0)
         manifest = manifest.join(existing.select("bundle").distinct(), "bundle", "left_anti")
     return manifest
 
 
 def _zip_writer(files_root: str, out_dir: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, archive, written = None, None, []
+        current, archive, written, missing = None, None, [], []
 
         def close():
             if archive is not None:
                 archive.close()
-                os.replace(current[1], current[2])
-                written.append(current[0])
+                if not missing:
+                    os.replace(current[1], current[2])
+                written.append((current[0], missing))
 
         for pdf in batches:
             for bundle, path, entry in zip(pdf["bundle"], pdf["path"], pdf["entry"]):
                 if current is None or bundle != current[0]:
                     close()
-                    target = os.path.join(out_dir, bundle.replace("/", "_") + ".zip")
+                    target = os.path.join(out_dir, quote(bundle, safe="") + ".zip")
                     tmp = target + ".partial"
                     current = (bundle, tmp, target)
+                    missing = []
                     archive = zipfile.ZipFile(tmp, "w", zipfile.ZIP_STORED)
                 src = os.path.join(files_root, path)
                 if os.path.exists(src):
                     archive.write(src, entry)
+                else:
+                    missing.append(path)
         close()
-        yield pd.DataFrame({"bundle": written})
+        yield pd.DataFrame(written, columns=["bundle", "missing"])
 
     return write
 
 
 def write_bundles(manifest: DataFrame, files_root: str, out_dir: str) -> DataFrame:
-    """Write one ZIP archive per bundle on the executors and return the bundles written.
+    """Write one ZIP archive per bundle on the executors; returns each bundle with its ``missing`` files.
 
     Rows are partitioned by bundle and sorted by entry, so each task streams
     its bundles' files into archives one at a time; an archive appears under
     its final name only once complete, so a rerun (after an anti-join with the
-    bundles written) skips finished bundles.
+    bundles written) skips finished bundles. An archive that lacks a file keeps
+    its temporary name and is written again by the next run.
     """
     ordered = manifest.repartition("bundle").sortWithinPartitions("bundle", "entry")
-    return ordered.select("bundle", "path", "entry").mapInPandas(_zip_writer(files_root, out_dir), "bundle string")
+    return ordered.select("bundle", "path", "entry").mapInPandas(_zip_writer(files_root, out_dir), "bundle string, missing array<string>")

@@ -560,8 +560,11 @@ def extract_facet_emails(pages: DataFrame) -> DataFrame:
 
     Facet, contact and next links are extracted from every page; facet pages
     and next pages are found by URL with equi-joins (link path against the
-    page URL's path). Every facet appears, with a null email when none is found.
+    page URL's path). Of a page fetched several times the newest fetch counts.
+    Every organization appears once, with a null email when none is found.
     """
+    newest = pages.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    pages = pages.join(newest.select("page_id"), "page_id", "left_semi")
     raw = extract(pages, _facets, "kind string, name string, href string")
     urls = pages.select("page_id", F.parse_url(F.col("url"), F.lit("PATH")).alias("_path"), F.parse_url(F.col("url"), F.lit("QUERY")).alias("_query"))
     raw = raw.join(urls, "page_id")
@@ -575,7 +578,7 @@ def extract_facet_emails(pages: DataFrame) -> DataFrame:
     j = facets.join(facet_page, "facet_href", "left").join(next_page, "next_href", "left")
     href = F.coalesce(F.col("contact"), F.col("next_contact"))
     email = F.lower(F.replace(F.nullif(F.regexp_extract(href, r"email=([^&]+)", 1), F.lit("")), F.lit("mailto:"), F.lit("")))
-    return j.select("name", email.alias("email"))
+    return j.groupBy("name").agg(F.min(email).alias("email"))
 
 
 def _first_href(e: Element) -> str | None:

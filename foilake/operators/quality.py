@@ -134,4 +134,4 @@ def summarize_violations(violations: DataFrame, examples: int = 5) -> DataFrame:
     gathered = top.groupBy(*group).agg(F.sort_array(F.collect_list("example")).alias("examples"))
     cond = [counts[c].eqNullSafe(gathered[c]) for c in group]
     joined = counts.join(gathered, cond, "left").select(*[counts[c] for c in group], "violations", "examples")
-    return joined
+    return joined.orderBy(F.desc("violations"), *[F.asc_nulls_last(c) for c in group])

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foilake.sources.versions import materialize
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -92,18 +94,21 @@ def _ranked_chunks(df: DataFrame, group: str | None, order: Sequence[Column], na
     """Position of each row in ``order`` (within ``group`` when given), computed from one range-partitioned sort.
 
     The frame is range-partitioned on ``(group, *order)`` and sorted within
-    partitions, so a large group is split over many tasks. Each partition is
-    cut into chunks (one per group it holds); chunk sizes are counted, and a
-    chunk's offset is the total size of the same group's chunks in earlier
-    partitions. The chunk table has at most one row per partition and group,
-    and the offset window runs per group over at most one row per partition,
-    so no step gathers a group's rows into one task. A row's position is its
-    chunk's offset plus its place in the chunk. ``order`` must be a total order.
+    partitions, so a large group is split over many tasks, and written once with
+    each row's partition and place. Chunk sizes and rows are then read from the
+    same files: partitioning the frame twice could cut it at different places.
+    Each partition is cut into chunks (one per group it holds); chunk sizes are
+    counted, and a chunk's offset is the total size of the same group's chunks
+    in earlier partitions. The chunk table has at most one row per partition and
+    group, and the offset window runs per group over at most one row per
+    partition, so no step gathers a group's rows into one task. A row's position
+    is its chunk's offset plus its place in the chunk. ``order`` must be a total
+    order.
     """
     keys = ([F.col(group).asc_nulls_last()] if group else []) + list(order)
     gcols = [group] if group else []
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    tagged = materialize(ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()), "ranked")
     chunks = tagged.groupBy("_part", *gcols).agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     earlier = Window.partitionBy(*gcols) if gcols else Window.partitionBy(F.lit(0))
     offsets = chunks.withColumn(

@@ -8,6 +8,9 @@ run compares against it and a rerun over the same fetches adds nothing.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,16 @@ def changed_fetches(pages: DataFrame) -> DataFrame:
     return kept.select("page_id", "url", "fetched_at", "sha1", "is_first")
 
 
+def committed_payloads(spark: SparkSession, root: str) -> DataFrame | None:
+    """All payloads of finished runs under ``root``; what a run left that stopped before its end isn't read."""
+    digests = versions.read_committed(spark, f"{root}/digests")
+    if digests is None:
+        return None
+    folders = [r["payloads"] for r in digests.select("payloads").distinct().collect()]  # one for each run
+    found = [spark.read.option("basePath", f).parquet(f) for f in sorted(folders)]
+    return reduce(DataFrame.unionByName, found)
+
+
 def append_snapshot(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
     """Append changed payloads under ``root/payloads`` and store the last digest per URL.
 
@@ -63,8 +76,9 @@ def append_snapshot(spark: SparkSession, pages: DataFrame, root: str) -> DataFra
             "date": F.date_format("fetched_at", "yyyy-MM-dd"),
         }
     )
-    target = f"{root}/payloads/batch={version:06d}"
+    # a folder of this run's own: it counts once the digests that name it are committed
+    target = f"{root}/payloads/batch={version:06d}-{uuid.uuid4().hex[:12]}"
     payloads.write.mode("errorifexists").partitionBy("source", "year", "date").parquet(target)
     last_seen = records.latest_version(both.select("url", "fetched_at", "page_id", "sha1"), ["url"], ["fetched_at", "page_id"])
-    versions.write_version(last_seen, digests_root, version)
+    versions.write_version(last_seen.withColumn("payloads", F.lit(target)), digests_root, version)
     return spark.read.schema(payloads.schema).parquet(target)

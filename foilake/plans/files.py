@@ -135,12 +135,13 @@ def flag_scanned_pdfs(spark: SparkSession, tables_dir: str) -> DataFrame:
     so the record's own identifier is removed from the text first.
     """
     f = _files(spark, tables_dir).where(files.extension("path") == "pdf")
+    is_bc = F.lower(F.substring_index(F.col("path"), "/", 1)) == "bc"
     latest = _latest_bc(spark, tables_dir, keep=["date", "identifier", *staged.ATTACHMENT_LISTS])
     paths = staged.attachment_storage_paths(latest, carry=["identifier"])
     # a storage path names one record; should two claim it, the least identifier is taken
     owners = paths.groupBy(F.lower(F.col("path")).alias("_lpath")).agg(F.min("identifier").alias("identifier"))
-    pdfs = f.withColumn("_lpath", F.lower(F.col("path"))).join(owners, "_lpath", "left")
-    return files.flag_scanned(pdfs)
+    pdfs = f.where(is_bc).withColumn("_lpath", F.lower(F.col("path"))).join(owners, "_lpath", "left")
+    return files.flag_scanned(pdfs).unionByName(files.flag_scanned(f.where(~is_bc)))  # only BC text is shuffled
 
 
 def pending_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:

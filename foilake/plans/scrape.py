@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilake.functions import vocabulary as V
-from foilake.operators import pages, staged
+from foilake.operators import pages, records, staged
 from foilake.sources.tables import read_table
 
 ENTRY = "struct<title:string,url:string,size_text:string,media_type:string,byte_size:bigint,number_of_pages:bigint,number_of_rows:bigint,duration:double,scan:boolean>"
@@ -31,7 +31,9 @@ def _entries(c: str) -> F.Column:
 
 def scraped_versions(web_pages: DataFrame) -> DataFrame:
     """New staged versions built from listing rows joined to their detail pages (detail values win)."""
-    listing = pages.extract_listing_rows(web_pages)
+    # a record is listed again on every later fetch of its listing page; its newest row is joined
+    fetched = pages.extract_listing_rows(web_pages).join(web_pages.select("page_id", "fetched_at"), "page_id")
+    listing = records.latest_version(fetched, ["url"], ["fetched_at", "page_id", "position"]).drop("fetched_at", "page_id", "position")
     detail = pages.extract_detail_fields(web_pages).join(web_pages.select("page_id", "fetched_at"), "page_id")
     d = detail.select(
         F.col("page_id").alias("stage_id"),

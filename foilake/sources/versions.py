@@ -10,6 +10,7 @@ a step replayed with the same version number simply adds an equal copy.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -75,8 +76,7 @@ def read_committed(spark: SparkSession, root: str, since: int | None = None) ->
 
 def latest_labelled_version(spark: SparkSession, root: str, label: str) -> int | None:
     """Number of the newest complete version written with ``label``, or None."""
-    tag = f"-{re.sub(r'[^A-Za-z0-9_]', '_', label)}-"
-    found = [n for n, p, done in _version_dirs(spark, root) if done and tag in p.rsplit("/", 1)[-1]]
+    found = [n for n, p, done in _version_dirs(spark, root) if done and _tag(label) in p.rsplit("/", 1)[-1]]
     return max(found) if found else None
 
 
@@ -86,16 +86,20 @@ def next_version_number(spark: SparkSession, root: str) -> int:
     return (max(n for n, _, _ in dirs) + 1) if dirs else 1
 
 
+def _tag(label: str) -> str:
+    """What identifies a label in a folder name; labels that differ in any character have different tags."""
+    return f"-{hashlib.sha256(label.encode()).hexdigest()[:16]}-"
+
+
 def _token(label: str | None) -> str:
     """A folder-safe unique suffix; a given label is kept readable in front of it."""
     unique = uuid.uuid4().hex[:12]
-    return unique if label is None else f"{re.sub(r'[^A-Za-z0-9_]', '_', label)}-{unique}"
+    return unique if label is None else f"{re.sub(r'[^A-Za-z0-9_]', '_', label)}{_tag(label)}{unique}"
 
 
 def committed_with_label(spark: SparkSession, root: str, label: str) -> str | None:
     """The complete version folder written with ``label``, or None."""
-    tag = f"-{re.sub(r'[^A-Za-z0-9_]', '_', label)}-"
-    found = [p for _, p, done in _version_dirs(spark, root) if done and tag in p.rsplit("/", 1)[-1]]
+    found = [p for _, p, done in _version_dirs(spark, root) if done and _tag(label) in p.rsplit("/", 1)[-1]]
     return found[0] if found else None
 
 

@@ -35,6 +35,25 @@ def test_ranks_match_window_row_number_with_a_hot_group(spark):
     assert_same_rows(spark_rows(glob), spark_rows(want_g))
 
 
+@pytest.mark.parametrize("partitions", [None, 8])
+def test_ranks_are_exact_for_wide_rows_read_from_files(spark, scratch_dir, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    path = f"{scratch_dir}/wide-{partitions}"
+    spark.range(1_000_000).select(
+        "id", (F.col("id") % 7).cast("string").alias("g"), F.xxhash64("id").alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("payload")
+    ).write.parquet(path)
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions or 200))
+        df = spark.read.parquet(path)
+        got = records.rank_within(df, "g", [F.col("v"), F.col("id")], "r")
+        want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")).alias("w"))
+        joined = got.join(want, "id")
+        assert joined.count() == 1_000_000
+        assert joined.where("r <> w").count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_previous_row_in_order(spark):
     rows = [("u", 1, "a"), ("u", 2, "a"), ("u", 3, "b"), ("v", 1, "b"), ("u", 4, "a")]
     df = spark.createDataFrame(rows, "url string, t int, sha string")
@@ -267,7 +286,7 @@ def test_bundles_written_once(spark):
     ]
     written = attachments.write_bundles(manifest, root, out)
     assert sorted(r.bundle for r in written.collect()) == ["bc/2015/03", "bc/2015/03/77", "nl/2015/03"]
-    with zipfile.ZipFile(os.path.join(out, "bc_2015_03.zip")) as z:
+    with zipfile.ZipFile(os.path.join(out, "bc%2F2015%2F03.zip")) as z:
         assert sorted(z.namelist()) == ["03/77/a.pdf", "03/77/b.pdf"]
     # a rerun skips the bundles already written
     again = attachments.bundle_manifest(files_df, existing=written)
@@ -493,11 +512,12 @@ CONTACT_2 = '<a title="Contact this organization about this ATI Request." href="
 def test_facet_emails_follow_one_next_page(spark):
     rows = [
         (1, "https://search.example/ati?sort=score", FACETS),
+        (5, "https://search.example/ati?sort=score", FACETS),  # the same page, fetched again
         (2, "https://search.example/ati?org=Finance", CONTACT),
         (3, "https://search.example/ati?org=Health", NEXT),
         (4, "https://search.example/ati?org=Health&page=2", CONTACT_2),
     ]
-    df = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn("fetched_at", F.timestamp_seconds("page_id"))
     assert sorted(spark_rows(pages.extract_facet_emails(df))) == [("Finance", "atip@fin.ca"), ("Health", "h@hc.ca")]
 
 
