@@ -35,7 +35,7 @@ from foilake.llm.words import mix, slices, split_words, windows
 from foilake.sources.versions import materialize
 
 #: Bytes of text handled at once, packed values a task takes in one group, and shingles of one comparing task.
-SLICE_BYTES, GROUP_VALUES, CELL_VALUES = 8_000_000, 3_000_000, 2_000_000
+SLICE_BYTES, GROUP_VALUES, CELL_VALUES = 6_000_000, 2_000_000, 2_000_000
 #: Shingles in at least this share of a slice's documents may be hot; this many of the hottest are listed.
 HOT_SHARE, HOT_MOST = 0.01, 50_000
 _LOW = np.uint64((1 << 48) - 1)
