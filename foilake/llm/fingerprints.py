@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from foilake.llm.words import mix
 
 #: Characters handled at once.
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 1_000_000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
