@@ -32,10 +32,10 @@ def catalog_titles(results: DataFrame, body: str = "body", width: int = TITLE_WI
 
     Titles are cut or padded with spaces to ``width`` characters. The result is
     ordered by source URL (a distributed sort), which groups each source's
-    titles without gathering them into one row.
+    titles without gathering them into one row. A dataset without titles has none.
     """
     ds = _datasets(results, body).where(F.col("d.source.key").rlike(r"\ACA\b"))
-    titles = ds.select(F.col("d.source.url").alias("source_url"), F.explode_outer("d.data_set_metas").alias("m"))
+    titles = ds.select(F.col("d.source.url").alias("source_url"), F.explode("d.data_set_metas").alias("m"))
     out = titles.select("source_url", F.rpad(F.substring(F.coalesce(F.col("m.title"), F.lit("")), 1, width), width, " ").alias("title"))
     return out.orderBy("source_url")
 

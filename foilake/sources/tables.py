@@ -17,6 +17,7 @@ TABLES = (
     "web_pages",
     "org_codes",
     "organizations",
+    "catalog_results",
 )
 
 
