@@ -53,22 +53,41 @@ def outcome_status(cleaned: Column | str) -> Column:
     ).otherwise(F.lit("valid"))
 
 
-def rule_pattern(pattern: str) -> str:
-    """A decision cue with Unicode-aware word boundaries."""
-    return "(?U)" + pattern
+CuesByPlace = Mapping[str, Sequence[str]]
 
+# Where in the text a cue counts.
+CUE_PLACES = {
+    "whole text": "^{cue}$",
+    "at the start": "^{cue}",
+    "after all": r"\ball? .*\b{cue}",
+    "anywhere": r"\b{cue}",
+}
 
-def classify_cleaned(cleaned: Column | str, rules: Sequence[tuple[str, str]] = V.DECISION_RULES) -> Column:
-    """The label of the first rule whose cue occurs in the cleaned text, else null."""
+
+def cue_pattern(place: str, cue: str) -> str:
+    """The regular expression that finds one cue: whole words, or the start of a word before "*"."""
+    words = cue.removesuffix("*") if cue.endswith("*") else cue + r"\b"
+    return CUE_PLACES[place].format(cue=words)
+
+
+def has_cue(cleaned: Column, cues: CuesByPlace) -> Column:
+    """Whether any of a label's cues occurs in the cleaned text."""
+    return cleaned.rlike("(?U)" + "|".join(cue_pattern(place, cue) for place, words in cues.items() for cue in words))
+
+
+def cues_found(cleaned: Column, cues: CuesByPlace) -> Column:
+    """The label's cues that occur in the cleaned text, each as it is listed."""
+    found = [F.when(cleaned.rlike("(?U)" + cue_pattern(place, cue)), F.lit(f"{place}: {cue}")) for place, words in cues.items() for cue in words]
+    return F.array_compact(F.array(*found))
+
+
+def classify_cleaned(cleaned: Column | str, rules: Mapping[str, CuesByPlace] = V.DECISION_CUES) -> Column:
+    """The first label with a cue in the cleaned text, else null."""
     cleaned = _col(cleaned)
-    expr = None
-    for label, pattern in rules:
-        cond = cleaned.rlike(rule_pattern(pattern))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(None).cast("string"))
+    return F.coalesce(*[F.when(has_cue(cleaned, cues), F.lit(label)) for label, cues in rules.items()])
 
 
-def classify_outcome(c: Column | str, rules: Sequence[tuple[str, str]] = V.DECISION_RULES) -> Column:
+def classify_outcome(c: Column | str, rules: Mapping[str, CuesByPlace] = V.DECISION_CUES) -> Column:
     """Struct (cleaned, status, decision): status is valid, invalid or unrecognized.
 
     An invalid outcome and an unrecognized one both give a null decision; the

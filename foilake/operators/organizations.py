@@ -9,12 +9,13 @@ that adaptive execution broadcasts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilake.functions.text import normalize_email
+from foilake.functions.text import literal_map, normalize_email
 from foilake.functions.urls import encode_query
 from foilake.operators.issues import issues
 
@@ -30,31 +31,43 @@ PARENT_OVERRIDES = {
 }
 
 
-def _sub_first(c: Column, needle_regex: str, replacement: str) -> Column:
-    """Replace only the first match (the text before it is kept by a lazy prefix group)."""
-    return F.regexp_replace(c, r"(?s)\A(.*?)" + needle_regex, "$1" + replacement)
+# Words of organization names that are misspelt in one of the lists.
+NAME_TYPOS = {"commissionner": "commissioner", "transaction": "transactions"}
+# What a name may begin or end with and still mean the same organization. One
+# item of each list is dropped, the lists of endings one after the other.
+NAME_OPENINGS = ["canadian ", "office of the ", "the "]
+NAME_ENDINGS = [
+    [", ltd."],
+    [" agency", " company", " corporation", " inc.", ", the"],
+    [" of canada", " canada"],
+]
+
+
+def _any_of(texts: Sequence[str]) -> str:
+    return "(?:" + "|".join(re.escape(t) for t in texts) + ")"
 
 
 def organization_match_key(c: Column) -> Column:
-    """Normalize an organization name for matching.
+    """The part of an organization's name that tells it apart from others, in lower case.
 
-    Lower-case and trim; "port of X" becomes "X port authority"; three typos
-    fixed; cut from the first " ("; a leading "canadian", "the" or "office of
-    the" dropped; every "and" (with a following "employment") dropped; legal
-    suffixes dropped, then a final "(of) canada".
+    "Port of X" counts as "X port authority". Notes in parentheses, the word
+    "and" (with an "employment" after it), and the usual openings and endings
+    of names don't count. Null stays null.
     """
-    t = F.trim(F.lower(c))
-    t = F.regexp_replace(t, r"\Aport of (.+)", "$1 port authority")
-    t = _sub_first(t, " commissionner ", " commissioner ")
-    t = _sub_first(t, " transaction ", " transactions ")
-    t = _sub_first(t, "î", "i")
-    t = F.regexp_replace(t, r"(?s) \(.+", "")
-    t = F.regexp_replace(t, r"\A(?:canadian|(?:office of )?the) ", "")
-    t = F.regexp_replace(t, r"\band (?:employment )?", "")
-    t = F.regexp_replace(t, r", ltd\.\z", "")
-    t = F.regexp_replace(t, r"(?: agency| company| corporation| inc\.|, the)\z", "")
-    t = F.regexp_replace(t, r"(?: of)? canada\z", "")
-    return t
+    name = F.translate(F.trim(F.lower(c)), "î", "i")
+    port = F.when(name.startswith("port of "), F.concat(F.replace(name, F.lit("port of "), F.lit("")), F.lit(" port authority")))
+    name = F.substring_index(F.coalesce(port, name), " (", 1)
+    name = F.regexp_replace(name, "^" + _any_of(NAME_OPENINGS), "")
+
+    def counts(word: Column, i: Column, words: Column) -> Column:
+        joined = (word == "and") | ((word == "employment") & F.get(words, i - 1).eqNullSafe(F.lit("and")))
+        return ~joined | (i == F.size(words) - 1)
+
+    words = F.transform(F.split(name, " "), lambda w: F.coalesce(F.try_element_at(literal_map(NAME_TYPOS), w), w))
+    name = F.array_join(F.filter(words, lambda w, i: counts(w, i, words)), " ")
+    for endings in NAME_ENDINGS:
+        name = F.regexp_replace(name, _any_of(endings) + "$", "")
+    return name
 
 
 def parent_name(c: Column, no_parent=NO_PARENT_NAMES, overrides: Mapping[str, str] = PARENT_OVERRIDES) -> Column:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foilake.functions import vocabulary as V
-from foilake.functions.text import classify_cleaned, clean_outcome, first_parenthetical, in_vocabulary, outcome_status, rule_pattern
+from foilake.functions.text import CuesByPlace, classify_cleaned, clean_outcome, cues_found, first_parenthetical, has_cue, in_vocabulary, outcome_status
 from foilake.operators import records
 from foilake.operators.issues import issues
 
@@ -19,7 +19,7 @@ def clean_outcomes(df: DataFrame, col: str = "outcome") -> DataFrame:
     return df.withColumn("cleaned", cleaned).withColumn("status", outcome_status(F.col("cleaned")))
 
 
-def classify_outcomes(df: DataFrame, col: str = "outcome", rules: Sequence[tuple[str, str]] = V.DECISION_RULES) -> DataFrame:
+def classify_outcomes(df: DataFrame, col: str = "outcome", rules: Mapping[str, CuesByPlace] = V.DECISION_CUES) -> DataFrame:
     """Adds ``cleaned``, ``status`` and ``decision``.
 
     ``status`` becomes 'unrecognized' for a valid outcome that no rule matches;
@@ -62,38 +62,36 @@ def distinct_parentheticals(df: DataFrame, col: str = "outcome") -> DataFrame:
     )
 
 
-def review_rules(df: DataFrame, col: str = "outcome", rules: Sequence[tuple[str, str]] = V.DECISION_RULES) -> DataFrame:
+def review_rules(df: DataFrame, col: str = "outcome", rules: Mapping[str, CuesByPlace] = V.DECISION_CUES) -> DataFrame:
     """For every rule, the distinct phrases it matches on its own; plus invalid and unmatched ones.
 
-    Output ``rule, phrase, rows, other_rules``: ``rule`` is a decision label,
-    'invalid' or 'unmatched'; ``other_rules`` lists the other rules that also
-    match, which shows where cue order decides the label.
+    Output ``rule, phrase, rows, cues, other_rules``: ``rule`` is a decision
+    label, 'invalid' or 'unmatched'; ``cues`` lists the rule's cues found in the
+    phrase; ``other_rules`` the other rules that also match, which shows where
+    the order of the rules decides the label.
     """
     cleaned = clean_outcomes(df, col).where(F.col("cleaned").isNotNull())
     distinct = cleaned.groupBy(F.col("cleaned").alias("phrase"), "status").agg(F.count(F.lit(1)).alias("rows"))
-    matches = F.array_compact(
-        F.array(*[F.when(F.col("phrase").rlike(rule_pattern(p)), F.lit(label)) for label, p in rules])
+    phrase = F.col("phrase")
+    found = F.array_compact(
+        F.array(*[F.when(has_cue(phrase, cues), F.struct(F.lit(label).alias("rule"), cues_found(phrase, cues).alias("cues"))) for label, cues in rules.items()])
     )
-    distinct = distinct.withColumn("_matches", F.when(F.col("status") == "valid", matches).otherwise(F.array()))
-    exploded = distinct.select(
-        "phrase",
-        "rows",
-        "_matches",
-        F.explode_outer(
-            F.when(F.col("status") != "valid", F.array(F.lit("invalid")))
-            .when(F.size("_matches") == 0, F.array(F.lit("unmatched")))
-            .otherwise(F.col("_matches"))
-        ).alias("rule"),
-    )
-    return exploded.select(
-        "rule",
-        "phrase",
-        "rows",
-        F.array_remove(F.col("_matches"), F.col("rule")).alias("other_rules"),
+    valid = F.col("status") == "valid"
+    return (
+        distinct.withColumn("_found", F.when(valid, found))
+        .select("phrase", "rows", "status", F.col("_found.rule").alias("_rules"), F.explode_outer("_found").alias("_match"))
+        .withColumn("rule", F.coalesce(F.col("_match.rule"), F.when(valid, F.lit("unmatched")).otherwise(F.lit("invalid"))))
+        .select(
+            "rule",
+            "phrase",
+            "rows",
+            F.coalesce(F.col("_match.cues"), F.array().cast("array<string>")).alias("cues"),
+            F.coalesce(F.array_remove(F.col("_rules"), F.col("rule")), F.array().cast("array<string>")).alias("other_rules"),
+        )
     )
 
 
-def rule_coverage(df: DataFrame, col: str = "outcome", rules: Sequence[tuple[str, str]] = V.DECISION_RULES) -> DataFrame:
+def rule_coverage(df: DataFrame, col: str = "outcome", rules: Mapping[str, CuesByPlace] = V.DECISION_CUES) -> DataFrame:
     """Share (in percent) of valid phrases that no rule matches, by row and by distinct phrase."""
     counts = valid_phrases(df, col).groupBy("phrase").agg(F.count(F.lit(1)).alias("rows"))
     counts = counts.withColumn("_label", classify_cleaned(F.col("phrase"), rules))
