@@ -83,13 +83,67 @@ def tiff_pages(report: Column | str) -> Column:
     ).otherwise(F.lit(1).cast("long"))
 
 
-def measure_from_reports(files: DataFrame) -> DataFrame:
-    """``file_id, number_of_pages, duration`` read from each file's media report."""
+def report_measures() -> tuple[Column, Column]:
+    """Number of pages and duration of a stored file, read from its media report."""
     ext = extension("path")
     r = F.col("media_report")
     pages = F.when(ext == "pdf", pdf_pages(r)).when(ext == "tif", tiff_pages(r))
     duration = F.when(ext.isin(*AUDIO_VIDEO), report_duration(r))
-    return files.select("file_id", pages.cast("long").alias("number_of_pages"), duration.cast("double").alias("duration"))
+    return pages.cast("long").alias("number_of_pages"), duration.cast("double").alias("duration")
+
+
+def measure_from_reports(files: DataFrame) -> DataFrame:
+    """``file_id, number_of_pages, duration`` read from each file's media report."""
+    return files.select("file_id", *report_measures())
+
+
+def measure_listing(listing: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """The listing with a struct ``file``: what is stored of each response and how large it is.
+
+    A response's file is stored as ``folder/YYYY/MM/<listing_id>.<extension>``,
+    in any case, by its date of publication; of several the newest counts.
+    ``file`` (``path, media_type, byte_size, number_of_pages, duration``) is null
+    for a response without a stored file.
+    """
+    measures = F.struct("path", media_type("path").alias("media_type"), "byte_size", *report_measures())
+    stored = (
+        files.where(F.lower("path").startswith(f"{folder}/"))
+        .groupBy(F.lower("path").alias("_path"))
+        .agg(F.max_by(measures, "file_id").alias("file"))
+    )
+    day = F.col("published")
+    name = F.concat(F.col("listing_id").cast("string"), F.lit("."), F.substring_index("download_url", ".", -1))
+    path = F.lower(F.concat_ws("/", F.lit(folder), F.substring(day, 1, 4), F.substring(day, 6, 2), name))
+    has_path = day.isNotNull() & F.col("download_url").isNotNull()
+    return listing.withColumn("_path", F.when(has_path, path)).join(stored, "_path", "left").drop("_path")
+
+
+def listing_measures(measured: DataFrame) -> DataFrame:
+    """Per response the measures of its stored file, and whether the published size and pages are wrong."""
+
+    def differs(column: str) -> Column:
+        return F.coalesce(F.col(column) != F.col(f"file.{column}"), F.lit(False))
+
+    return measured.select(
+        "listing_id",
+        F.col("file").isNotNull().alias("stored"),
+        "file.media_type",
+        "file.byte_size",
+        "file.number_of_pages",
+        "file.duration",
+        differs("byte_size").alias("size_differs"),
+        differs("number_of_pages").alias("pages_differ"),
+    )
+
+
+def listing_file_issues(measured: DataFrame) -> DataFrame:
+    """Released files that aren't stored, and stored ones of unknown media type."""
+    key = F.col("listing_id")
+    missing = measured.where(F.col("file").isNull() & F.col("download_url").isNotNull())
+    unknown = measured.where(F.col("file").isNotNull() & F.col("file.media_type").isNull())
+    return issues(missing, "web_listing", key, "file_not_stored", "download_url", F.col("download_url"), None).unionByName(
+        issues(unknown, "web_listing", key, "unknown_media_type", "path", F.col("file.path"), None)
+    )
 
 
 def parse_durations(files: DataFrame) -> DataFrame:

@@ -31,6 +31,17 @@ PARENT_OVERRIDES = {
 }
 
 
+# Contact names that differ from the organization's by more than the match key evens out.
+NAME_CORRECTIONS = {
+    "Canada Science and Technology Museums Corporation": "Canada Science and Technology Museum",
+    "Civilian Review and Complaints Commission for the Royal Canadian Mounted Police": "Civilian Review and Complaints Commission for the RCMP",
+    "Federal Public Service Health Care Plan Administration Authority": "Public Service Health Care Plan",
+    "Global Affairs Canada (formely Foreign Affairs, Trade and Development Canada)": "Foreign Affairs, Trade and Development Canada",
+    "National Defence and the Canadian Armed Forces": "National Defence",
+    "Office of the Administrator of the Ship-source Oil Pollution Fund": "Ship-source Oil Pollution Fund",
+    "Office of the Ombudsman National Defence and Canadian Forces": "National Defence and Canadian Forces Ombudsman",
+    "Port Metro Vancouver": "Vancouver Fraser Port Authority",
+}
 # Words of organization names that are misspelt in one of the lists.
 NAME_TYPOS = {"commissionner": "commissioner", "transaction": "transactions"}
 # What a name may begin or end with and still mean the same organization. One
@@ -92,19 +103,19 @@ def aliased(c: Column, aliases: DataFrame | None, df: DataFrame, name_col: str)
 
 
 def resolve_organizations(contacts: DataFrame, orgs: DataFrame, aliases: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Match contacts ``(position, name, email)`` to organizations ``(org_id, name)``.
+    """Match contacts ``(position, name, email)`` to organizations ``(org_id, code, name)``.
 
     Returns ``(resolved, unmatched)``. ``resolved`` has one row per organization
     (all of them) with the first matched contact's email and name and how it
     matched (``name``, ``parent`` or null); ``unmatched`` lists contacts that
-    match no organization. When two organizations share a key the last (by id)
-    wins.
+    match no organization. When two organizations share a key the last (by code,
+    then id) wins. Fixed corrections of contact names come before the aliases.
     """
-    o = aliased(F.col("name"), aliases, orgs.select("org_id", "name"), "name")
-    keys = o.select("org_id", organization_match_key(F.col("_aliased")).alias("_key"))
-    keys = keys.groupBy("_key").agg(F.max("org_id").alias("org_id"))
+    o = aliased(F.col("name"), aliases, orgs.select("org_id", "code", "name"), "name")
+    keys = o.select("org_id", "code", organization_match_key(F.col("_aliased")).alias("_key"))
+    keys = keys.groupBy("_key").agg(F.max(F.struct("code", "org_id")).getField("org_id").alias("org_id"))
     c = aliased(F.col("name"), aliases, contacts, "name")
-    c = c.withColumns({"_k1": organization_match_key(F.col("_aliased")), "_k2": organization_match_key(parent_name(F.col("name")))})
+    c = c.withColumns({"_k1": organization_match_key(F.coalesce(F.try_element_at(literal_map(NAME_CORRECTIONS), F.col("name")), F.col("_aliased"))), "_k2": organization_match_key(parent_name(F.col("name")))})
     by_name = keys.select(F.col("_key").alias("_k1"), F.col("org_id").alias("_o1"))
     by_parent = keys.select(F.col("_key").alias("_k2"), F.col("org_id").alias("_o2"))
     matched = c.join(by_name, "_k1", "left").join(by_parent, "_k2", "left")
@@ -115,15 +126,20 @@ def resolve_organizations(contacts: DataFrame, orgs: DataFrame, aliases: DataFra
         }
     )
     firsts = matched.where(F.col("org_id").isNotNull()).groupBy("org_id").agg(
-        F.min_by(F.struct("email", F.col("name").alias("contact_name"), "matched_by"), "position").alias("_f")
+        F.min_by(F.struct("email", F.col("name").alias("contact_name"), "matched_by", "position"), "position").alias("_f")
     )
     resolved = orgs.select("org_id", "name").join(firsts, "org_id", "left").select(
-        "org_id", "name", F.col("_f.email").alias("email"), F.col("_f.contact_name").alias("contact_name"), F.col("_f.matched_by").alias("matched_by")
+        "org_id", "name", F.col("_f.email").alias("email"), F.col("_f.contact_name").alias("contact_name"), F.col("_f.matched_by").alias("matched_by"), F.col("_f.position").alias("position")
     )
     unmatched = matched.where(F.col("org_id").isNull()).select("position", "name", "email")
     return resolved, unmatched
 
 
+def inexact_matches(resolved: DataFrame) -> DataFrame:
+    """Organizations whose contact goes by another name, for a person to review."""
+    return resolved.where(F.col("contact_name") != F.col("name")).select("position", F.col("contact_name").alias("contact"), "org_id", "name")
+
+
 def audit_unmatched(unmatched: DataFrame, expected: DataFrame) -> DataFrame:
     """Compare unmatched contacts, grouped by email, with a known-missing list ``(name, email)``.
 

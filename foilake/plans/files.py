@@ -221,3 +221,35 @@ SELECT array_to_string(parts[1:k], '/') AS bundle, file_id, path, array_to_strin
 FROM p, LATERAL (SELECT unnest(generate_series(3, len(parts) - 1)) AS k) g
 WHERE len(parts) >= 4
 """
+
+
+def measured_nl_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The NL web listing with each response's stored file."""
+    return files.measure_listing(read_table(spark, tables_dir, "web_listing"), _files(spark, tables_dir), "nl")
+
+
+def measure_nl_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True size and length of every released NL file, and where the published figures are wrong."""
+    return files.listing_measures(measured_nl_listing(spark, tables_dir))
+
+
+MEASURE_NL_RESPONSES_SQL = f"""
+WITH stored AS (
+  SELECT lower(path) AS p, arg_max(file_id, file_id) AS file_id, arg_max(byte_size, file_id) AS byte_size
+  FROM stored_files GROUP BY 1
+), found AS (
+  SELECT l.*, s.file_id, s.byte_size AS true_size
+  FROM web_listing l LEFT JOIN stored s
+  ON s.p = lower('nl/' || left(published, 4) || '/' || substr(published, 6, 2) || '/' || listing_id || '.' || regexp_extract(download_url, '([^.]*)$', 1))
+)
+SELECT listing_id, f.file_id IS NOT NULL AS stored, t.media_type, f.true_size AS byte_size, m.number_of_pages, m.duration,
+  coalesce(f.byte_size <> f.true_size, false) AS size_differs, coalesce(f.number_of_pages <> m.number_of_pages, false) AS pages_differ
+FROM found f
+LEFT JOIN (SELECT DISTINCT * FROM ({MEASURE_FROM_REPORTS_SQL})) m ON m.file_id = f.file_id
+LEFT JOIN (SELECT DISTINCT * FROM ({MEDIA_TYPE_FROM_PATH_SQL})) t ON t.file_id = f.file_id
+"""
+
+
+def nl_file_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Released NL files that aren't stored, and stored ones of unknown media type."""
+    return files.listing_file_issues(measured_nl_listing(spark, tables_dir))

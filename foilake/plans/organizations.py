@@ -21,7 +21,13 @@ def _resolved(spark: SparkSession, tables_dir: str, *, aliases: bool = True):
 def resolve_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every organization with the email of the first directory contact that matches it."""
     resolved, _ = _resolved(spark, tables_dir)
-    return resolved
+    return resolved.drop("position")
+
+
+def inexact_organization_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directory contacts matched to an organization although the names differ."""
+    resolved, _ = _resolved(spark, tables_dir)
+    return organizations.inexact_matches(resolved)
 
 
 def audit_unmatched_contacts(spark: SparkSession, tables_dir: str, expected_missing: DataFrame | None = None) -> DataFrame:

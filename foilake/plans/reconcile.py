@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foilake.functions import vocabulary as V
 from foilake.operators import contract, harmonize, presets, reconcile, records
+from foilake.plans.files import measured_nl_listing
 from foilake.sources import versions
 from foilake.sources.tables import read_table
 
@@ -41,13 +42,16 @@ def nl_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.withColumn("csv_key", F.col("row_id").cast("string"))
 
 
-def reconciliation(spark: SparkSession, tables_dir: str) -> Reconciliation:
-    csv = reconcile.csv_side(nl_csv_records(spark, tables_dir))
-    web, dropped = reconcile.web_side(read_table(spark, tables_dir, "web_listing"))
+def reconciliation(spark: SparkSession, tables_dir: str, faults: reconcile.KnownFaults = reconcile.KnownFaults()) -> Reconciliation:
+    """Both sides and their matched pairs; sizes and pages measured from stored files replace the published ones."""
+    measured = measured_nl_listing(spark, tables_dir)
+    listing = measured.withColumns({c: F.coalesce(f"file.{c}", c) for c in ("byte_size", "number_of_pages")}).drop("file")
+    csv = reconcile.csv_side(nl_csv_records(spark, tables_dir), faults.csv_abstracts, faults.organizations)
+    web, dropped = reconcile.web_side(listing, faults.repeated_listing_ids, faults.web_abstracts, faults.organizations)
     web = web.withColumn("web_key", F.concat_ws("#", F.col("listing_id").cast("string"), F.col("pos").cast("string")))
     csv = versions.materialize(csv, "nl_csv")
     web = versions.materialize(web, "nl_web")
-    pairs = versions.materialize(reconcile.match_one_to_one(csv, web), "nl_pairs")
+    pairs = versions.materialize(reconcile.match_one_to_one(csv, web, faults.wrong_abstracts), "nl_pairs")
     return Reconciliation(csv, web, dropped, pairs)
 
 

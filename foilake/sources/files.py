@@ -13,8 +13,9 @@ import fnmatch
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -32,22 +33,38 @@ FEDERAL_HEADERS = {
 }
 
 
+# Windows-1252 is ISO-8859-1 but for these signs, which stand where that has control characters.
+_WINDOWS_SIGNS = {chr(b): bytes([b]).decode("windows-1252", "ignore") for b in range(0x80, 0xA0)}
+
+
+def _from_windows(c: str) -> Column:
+    signs = {latin: sign for latin, sign in _WINDOWS_SIGNS.items() if sign}
+    return F.translate(c, "".join(signs), "".join(signs.values()))
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], encoding: str = "UTF-8", multiline: bool = True) -> DataFrame:
-    """Headed CSV as strings, with ``file_name`` and a ``_corrupt_record`` column for malformed lines.
+    """Headed CSV as strings, with ``file_name`` and the text of malformed records in ``_corrupt_record``.
 
+    A record is malformed when it has more or fewer cells than the header. Spark
+    refuses queries that read no other column than ``_corrupt_record``.
     Quoted newlines are allowed (``multiLine``), quotes escape quotes, and empty
-    cells stay empty strings rather than nulls, as a feed wrote them.
+    cells are null. ``encoding`` is one that Spark reads, or ``windows-1252``.
     """
+    windows = encoding.lower() == "windows-1252"
     reader = (
         spark.read.option("header", True)
         .option("multiLine", multiline)
         .option("escape", '"')
-        .option("encoding", encoding)
+        .option("encoding", "ISO-8859-1" if windows else encoding)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("inferSchema", False)
     )
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    paths = list(paths) if not isinstance(paths, str) else paths
+    header = reader.csv(paths).schema
+    df = reader.schema(StructType([*header, StructField(CORRUPT, StringType())])).csv(paths)
+    if windows:
+        df = df.withColumns({c: _from_windows(c) for c in df.columns})
     return df.withColumn("file_name", F.col("_metadata.file_name"))
 
 

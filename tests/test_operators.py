@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from foilake.operators import attachments, feeds, pages, quality, reconcile, records, snapshots
+from foilake.operators import attachments, feeds, pages, quality, reconcile, records, reports, snapshots
 from foilake.plans import files as file_jobs
 from foilake.plans import feeds as feed_jobs
 from foilake.streaming.upserts import current_records, run_upsert_stream
@@ -558,3 +558,33 @@ def test_listing_rows_without_identifier(spark):
     assert got == [("2", "no_identifier", None), ("3", "no_identifier", "clk/1/13 and nothing else")]
     exploded = sorted(spark_rows(listing.explode_identifiers(df.where(F.col("listing_id") == 4)).select("pos", "identifier", "block")))
     assert exploded == [(0, "CLK/2/2014", "CLK/2/201"), (1, "EDU/10/2015", "EDU/10/201")]
+
+
+def test_known_faults_of_the_two_lists(spark):
+    """A listed identifier matches despite its abstract; an organization matches under its other name."""
+    faults = reconcile.KnownFaults(repeated_listing_ids=[3], wrong_abstracts=["AB/1/2014"], organizations={"Old Office": "New Office"})
+    schema = "listing_id bigint, identifier string, abstract string, published string, organization string, download_url string, file_sha1 string, byte_size bigint, number_of_pages bigint, scraped_at int"
+    listing = spark.createDataFrame(
+        [
+            (1, "AB/1/2014", "another text", "2014-01-01", "x", None, None, None, None, 1),
+            (2, "AB/2/2014", "roads", "2014-01-01", "Old Office", None, None, None, None, 1),
+            (3, "AB/3/2014", "bridges", "2014-01-01", "New Office", None, None, None, None, 1),
+        ],
+        schema,
+    )
+    feed = spark.createDataFrame(
+        [("c1", 1, "AB/1/2014", "taxes", "y"), ("c2", 2, "AB/2/2014", "roads", "New Office"), ("c3", 3, "AB/3/2014", "bridges", "New Office")],
+        "csv_key string, csv_order int, identifier string, abstract string, organization string",
+    )
+    web, dropped = reconcile.web_side(listing, faults.repeated_listing_ids, faults.web_abstracts, faults.organizations)
+    web = web.withColumn("web_key", F.col("listing_id").cast("string"))
+    csv = reconcile.csv_side(feed, faults.csv_abstracts, faults.organizations)
+    assert sorted(spark_rows(reconcile.match_one_to_one(csv, web, faults.wrong_abstracts))) == [("c1", "1"), ("c2", "2")]
+    assert [r.listing_id for r in dropped.collect()] == [3]
+
+
+def test_outcomes_by_year_adds_up(spark):
+    rows = [("d", "2014-03-01", "all disclosed", 5), ("d", "2014", None, None), ("d", "2014-9", "correction", 2), ("d", "n.d.", "correction", None), ("d", None, None, 1)]
+    got = {r.year: r for r in reports.outcomes_by_year(spark.createDataFrame(rows, "division_id string, date string, decision string, number_of_pages bigint")).collect()}
+    assert (got[2014].requests, got[2014].number_of_pages, got[2014].all_disclosed, got[2014].correction, got[2014].undecided) == (3, 7, 1, 1, 1)
+    assert (got[None].requests, got[None].number_of_pages, got[None].correction, got[None].undecided) == (2, 1, 1, 1)

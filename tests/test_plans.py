@@ -32,6 +32,7 @@ PYTHON_JOBS = {
     "scrape_bc_responses",
     "scrape_label_issues",
     "resolve_organizations",
+    "inexact_organization_matches",
     "audit_unmatched_contacts",
 }
 # Jobs that run a stream or write files while they are built.

@@ -90,3 +90,15 @@ def test_documents_measured_from_their_bytes(spark):
     assert got["table.xlsx"][:3] == (3, None, False)
     assert got["broken.wav"][:3] == (None, None, True)
     assert got["scan.pdf"] == (None, None, False, "application/pdf")
+
+
+def test_malformed_records_and_windows_text(spark):
+    d = tempfile.mkdtemp(prefix="feed-")
+    # made-up feed file: one record has a surplus cell, one lacks a cell
+    with open(os.path.join(d, "nl.csv"), "w", encoding="windows-1252") as fh:
+        fh.write("number,abstract\nA-1,“Café” – plan\nA-2,x,surplus\nA-3\n")
+    rows = files.scan_csv(spark, os.path.join(d, "nl.csv"), encoding="windows-1252")
+    got = sorted((r.number, r.abstract, r._corrupt_record) for r in rows.collect())
+    assert got == [("A-1", "“Café” – plan", None), ("A-2", "x", "A-2,x,surplus"), ("A-3", None, "A-3")]
+    # the same records are reported when only some columns are read
+    assert sorted(r.number for r in rows.where("_corrupt_record is not null").select("number").collect()) == ["A-2", "A-3"]
