@@ -28,6 +28,8 @@ BLOCKS = frozenset(
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HIDDEN = frozenset("button head iframe noscript object option script select style svg template textarea title".split())
+#: What may stand in a head; any other opening tag, or text, ends one that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag closes an open element of these, up to the nearest of the enclosing ones.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -72,6 +74,10 @@ class Page(HTMLParser):
                 return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self._close_within({"head"}, {"body", "template"})
+        elif self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag == "br":
             self.pieces.append((self.open[-1][1], " "))
         if tag in BLOCKS:
@@ -101,6 +107,8 @@ class Page(HTMLParser):
                 return self._close(depth)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip(" \t\n\f\r"):
+            self._close(len(self.open) - 1)
         if not self.hidden:
             block = self.open[-1][1]
             self.pieces.append((block, data))

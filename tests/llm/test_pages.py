@@ -47,6 +47,14 @@ def test_main_text_of_a_page_with_open_tags():
     assert main_text("", model) == main_text("plain", model) == ""
 
 
+def test_a_head_ends_without_its_closing_tag():
+    model = PageModel(PAGES)
+    head, article = "<!doctype html><html><head><meta charset=utf-8><title>T</title><style>p {}</style>", "<article><h1>A</h1><p>One two three.</article>"
+    for between in ("</head><body>", "<body>", "", "<noscript><link rel=x><body>", "<span>Up</span>", "<img src=x>", "Up "):
+        assert main_text(f"{head}{between}{article}", model) == "A\n\nOne two three.", between
+    assert main_text(f"{head}<noscript><p>Old</p></noscript>\n<script>x</script><body>{article}", model) == "A\n\nOne two three."
+
+
 def test_labels_of_left_out_pages_are_found():
     right = total = 0
     for i, html in enumerate(PAGES):
