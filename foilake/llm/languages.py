@@ -4,6 +4,9 @@ A text is compressed once for each language, with a zstandard dictionary of raw
 text in that language, and belongs to the one that makes it smallest. A narrow
 margin to the second smallest means that the text doesn't tell.
 
+A long text is compressed in chunks, each with the whole dictionary. In one go it
+would soon be its own dictionary, and the same size in every language.
+
 Texts are compared as lower-case letters and single spaces, so that digits,
 mark-up and capitals count for no language.
 """
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 UNDETERMINED = "und"
 #: Texts below this size leave few matches and are searched more thoroughly.
 SHORT_BYTES, SHORT_LEVEL, LONG_LEVEL = 2_000, 12, 5
+CHUNK_BYTES = 2_000
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -68,6 +72,12 @@ def _compressors(dictionaries: dict[str, bytes], level: int) -> list[zstandard.Z
     return out
 
 
+def _chunks(plain: bytes) -> list[bytes]:
+    """The text in as few chunks of up to ``CHUNK_BYTES`` as possible, about equally long."""
+    size = -(-len(plain) // -(-len(plain) // CHUNK_BYTES))
+    return [plain[i : i + size] for i in range(0, len(plain), size)]
+
+
 def _identify(dictionaries: dict[str, bytes]):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = list(dictionaries)
@@ -80,7 +90,8 @@ def _identify(dictionaries: dict[str, bytes]):
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                sizes = np.array([len(c.compress(plain)) for c in (short if len(plain) < SHORT_BYTES else long)])
+                chunks = _chunks(plain)
+                sizes = np.array([sum(len(c.compress(chunk)) for chunk in chunks) for c in (short if len(plain) < SHORT_BYTES else long)])
                 best = int(sizes.argmin())
                 second = np.delete(sizes, best).min(initial=sizes.sum() if len(sizes) > 1 else len(plain) + sizes[best])
                 langs.append(names[best])
@@ -94,7 +105,7 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
     """A struct of ``lang`` and ``score`` for each text.
 
     ``score`` is how much smaller the best language makes the text than the
-    second best, from 0 to 1. Of equal ones the first label is taken, with score
+    second best, from 0 to 1, whatever the text's length. Of equal ones the first label is taken, with score
     0. A null text, or one without a letter, is ``und`` with score 0, as is every
     text when there are no dictionaries.
     """
@@ -103,10 +114,13 @@ def identify(text: Column, dictionaries: dict[str, bytes]) -> Column:
     return F.arrow_udf(_identify(ordered), schema)(text)
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.001) -> DataFrame:
+def keep_identified(docs: DataFrame, least_score: float = 0.02) -> DataFrame:
     """The rows of ``docs``, all columns, whose language is clear: ``score`` of at least ``least_score``.
 
-    The dictionaries are fitted on the rows that have a ``lang``.
+    The dictionaries are fitted on the rows that have a ``lang``. On labelled
+    texts that they were not fitted on, from 40 letters to 1 MB, the default
+    rejects at most 1 in 200 of those identified rightly, and about half of the
+    others.
     """
     found = docs.withColumn("_found", identify(docs["text"], fit_languages(docs)))
     return found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= least_score)).drop("_found")

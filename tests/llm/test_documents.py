@@ -195,6 +195,24 @@ def test_languages_are_told_apart(spark):
     assert fit_languages(known.limit(0)) == {}
 
 
+def test_language_margins_do_not_depend_on_length(spark):
+    # made-up words of two related languages
+    rnd = random.Random(7)
+    syllables = [a + b for a in "bcdfghklmnprst" for b in "aeiou"]
+    shared = ["".join(rnd.choices(syllables, k=3)) for _ in range(300)]
+    speech = {lang: shared + ["".join(rnd.choices(syllables, k=3)) for _ in range(300)] for lang in ("aa", "bb")}
+    make = lambda lang, n: " ".join(rnd.choices(speech[lang], k=n))
+    known = [(f"{lang}{i}", lang, make(lang, 200)) for lang in speech for i in range(50)]
+    clear = [(f"clear {lang} {n}", None, make(lang, n)) for lang in speech for n in (100, 1_000, 200_000)]
+    mixed = [(f"mixed {n} {i}", None, " ".join(make(lang, n) for lang in speech)) for n in (100, 5_000) for i in range(5)]
+    docs = spark.createDataFrame(known + clear + mixed, "name string, lang string, text string")
+    kept = {r.name for r in keep_identified(docs).select("name").collect()}
+    assert {name for name, *_ in clear} <= kept
+    assert sum(name in kept for name, *_ in mixed) <= 3
+    scores = {r.name: r.s for r in docs.where("name like 'clear%'").select("name", identify(F.col("text"), fit_languages(docs))["score"].alias("s")).collect()}
+    assert min(scores.values()) > max(scores.values()) / 3, scores
+
+
 def test_secrets_equal_plain_patterns(spark):
     # made-up credentials
     patterns = {
