@@ -42,7 +42,12 @@ def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the token ids of all documents into sequences of 2048."""
+    """Pack the token ids of all documents into sequences of 2048.
+
+    A row is a piece of a document: ``ids`` holds its tokens as 32-bit
+    little-endian numbers, which stand in sequence ``sequence_id`` from
+    ``offset`` on. Sequences have no gaps.
+    """
     return pack_token_pieces(docs, os.environ["TOKENIZER_DIR"])
 
 

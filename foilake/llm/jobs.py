@@ -39,14 +39,21 @@ def remove_repeated_document_passages(spark: SparkSession, tables_dir: str) -> D
 
 
 def pack_token_pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """Where each piece of each document stands in sequences of 2048 tokens, and the checksum of its token ids."""
-    pieces = token_pieces(docs, os.path.join(tokenizer_dir, TOKENIZER), capacity=2048)
-    return pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=2048)
+    """The token ids of each piece of each document, and where it stands in sequences of 2048 tokens."""
+    return pack_sequences(_token_pieces(docs, tokenizer_dir), capacity=2048)
+
+
+def _token_pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    return token_pieces(docs, os.path.join(tokenizer_dir, TOKENIZER), capacity=2048)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed for training, with the tokenizer of the folder that ``TOKENIZER_DIR`` names."""
-    return pack_token_pieces(_documents(spark, tables_dir), os.environ["TOKENIZER_DIR"])
+    """Where each piece of each document stands in sequences of 2048 tokens, and the checksum of its token ids.
+
+    The tokenizer is that of the folder that ``TOKENIZER_DIR`` names.
+    """
+    pieces = _token_pieces(_documents(spark, tables_dir), os.environ["TOKENIZER_DIR"])
+    return pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=2048)
 
 
 def exact_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

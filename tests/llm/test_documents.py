@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from foilake.llm.exact_duplicates import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
 from foilake.llm.fingerprints import fingerprint_texts, likeness, winnow
 from foilake.llm.languages import fit_languages, identify, keep_identified
@@ -161,6 +162,26 @@ def test_token_pieces_equal_the_tokenizer(spark, docs, rows):
         assert found[doc] == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_packed_corpus_holds_every_token(spark, docs, rows):
+    from tokenizers import Tokenizer
+
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
+    found, ends = defaultdict(bytes), defaultdict(int)
+    packed = corpus_pipeline.pack(spark, docs, "").collect()
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += len(r.ids) // 4
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        found[r.doc_id] += bytes(r.ids)
+    assert max(ends.values()) <= 2048
+    for doc, text, *_ in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert found[doc] == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 def test_winnowing_keeps_rightmost_smallest_hashes():
     rnd = random.Random(3)
     text = "".join(rnd.choice("abé ") for _ in range(300))
