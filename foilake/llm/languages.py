@@ -36,30 +36,39 @@ def letters(text: str) -> bytes:
     return f" {words} ".encode("utf-8", "replace") if words else b""
 
 
+def _openings(size: int):
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([letters(t.as_py())[:size] for t in texts], pa.binary())
+
+    return F.arrow_udf(run, "binary")
+
+
 def fit_languages(labelled: DataFrame, dictionary_bytes: int = 64_000, texts: int = 400, languages: int = 200) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of ``labelled`` (``text``, ``lang``; rows with a null in either are skipped).
 
     The model is bounded, whatever the table's size: the ``languages`` most
-    frequent labels, and of each the ``texts`` texts with the smallest hashes,
-    which share ``dictionary_bytes`` equally.
+    frequent labels, and of each the ``texts`` distinct texts with the smallest
+    hashes. They share ``dictionary_bytes`` equally; what short ones leave goes to
+    the others.
     """
-    rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(languages)
-    key = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    some = rows.join(F.broadcast(counts), "lang").where(key * F.col("n") < 2 * texts + 20)  # about twice as many as needed
-    part = F.substring("text", 1, 8 * dictionary_bytes // texts)
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = some.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= texts).select("lang", "_n", part.alias("text")).collect()
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("_key"))
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"), F.approx_count_distinct("_key").alias("_texts")).orderBy(F.desc("_rows"), "lang").limit(languages)
+    place = F.pmod("_key", F.lit(1 << 30)) / (1 << 30)
+    some = rows.join(F.broadcast(counts), "lang").where(place * F.col("_texts") < 2 * texts + 20)  # about twice as many as needed
+    opened = some.select("lang", "_key", "text").distinct().select("lang", "_key", _openings(dictionary_bytes)(F.col("text")).alias("part"))
+    by_key = Window.partitionBy("lang").orderBy("_key", "part")
+    chosen = opened.where(F.length("part") > 0).withColumn("_n", F.row_number().over(by_key)).where(F.col("_n") <= texts)
+    # By increasing length, what is left over the texts left is greatest where texts begin to be cut: that is everyone's share.
+    by_size = Window.partitionBy("lang").orderBy(F.length("part"), "_n").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("lang")
+    left = dictionary_bytes - F.coalesce(F.sum(F.length("part")).over(by_size), F.lit(0))
+    shares = chosen.withColumn("_share", left / (F.count(F.lit(1)).over(whole) - F.count(F.lit(1)).over(by_size)))
+    cut = shares.withColumn("_share", F.max("_share").over(whole).cast("int")).select("lang", "_n", F.expr("substring(part, 1, _share)").alias("part"))
     samples: dict[str, list[bytes]] = {}
-    for row in sorted(chosen, key=lambda r: (r["lang"], r["_n"])):
-        samples.setdefault(row["lang"], []).append(letters(row["text"]))
-    fitted = {}
-    for lang, found in samples.items():
-        each = dictionary_bytes // len(found)
-        content = b"".join(t[:each] for t in found) if len(found) == texts else b"".join(found)[:dictionary_bytes]
-        if len(content) >= 8:  # the least that zstandard takes
-            fitted[lang] = content
-    return fitted
+    for row in sorted(cut.collect(), key=lambda r: (r["lang"], r["_n"])):
+        samples.setdefault(row["lang"], []).append(bytes(row["part"]))
+    fitted = {lang: b"".join(parts) for lang, parts in samples.items()}
+    return {lang: content for lang, content in fitted.items() if len(content) >= 8}  # the least that zstandard takes
 
 
 def _compressors(dictionaries: dict[str, bytes], level: int) -> list[zstandard.ZstdCompressor]:

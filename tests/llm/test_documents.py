@@ -234,6 +234,19 @@ def test_language_margins_do_not_depend_on_length(spark):
     assert min(scores.values()) > max(scores.values()) / 3, scores
 
 
+def test_few_long_texts_fill_a_dictionary_and_copies_count_once(spark):
+    # made-up words
+    rnd = random.Random(8)
+    make = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(n))
+    few = [make(5_000) for _ in range(3)] + ["short text", "12"]
+    many = [make(100) for _ in range(60)]
+    known = [("few", t) for t in few] + [("many", t) for t in many] + [("many", t) for t in many[:20] for _ in range(300)]
+    model = fit_languages(spark.createDataFrame(known, "lang string, text string").repartition(4), dictionary_bytes=6_000, texts=50)
+    assert all(5_940 <= len(content) <= 6_000 for content in model.values()), {k: len(v) for k, v in model.items()}
+    assert b" short text " in model["few"] and all(t[:1_900].encode() in model["few"] for t in few[:3])
+    assert sum(t[:100].encode() in model["many"] for t in many) == 50
+
+
 def test_secrets_equal_plain_patterns(spark):
     # made-up credentials
     patterns = {
