@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 #: Texts below this size leave few matches and are searched more thoroughly.
 SHORT_BYTES, SHORT_LEVEL, LONG_LEVEL = 2_000, 12, 5
 CHUNK_BYTES = 2_000
+#: Less text than this tells too little of a language.
+LEAST_DICTIONARY_BYTES = 4_000
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -43,25 +45,32 @@ def _openings(size: int):
     return F.arrow_udf(run, "binary")
 
 
-def fit_languages(labelled: DataFrame, dictionary_bytes: int = 64_000, texts: int = 400, languages: int = 200) -> dict[str, bytes]:
+def fit_languages(labelled: DataFrame, dictionary_bytes: int = 64_000, texts: int = 400, model_bytes: int = 12_800_000) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of ``labelled`` (``text``, ``lang``; rows with a null in either are skipped).
 
-    The model is bounded, whatever the table's size: the ``languages`` most
-    frequent labels, and of each the ``texts`` distinct texts with the smallest
+    Every label is learnt, from the ``texts`` distinct texts with the smallest
     hashes. They share ``dictionary_bytes`` equally; what short ones leave goes to
-    the others.
+    the others. The model is bounded, whatever the table's size: so many labels
+    that their dictionaries would exceed ``model_bytes`` get smaller ones, of fewer
+    texts. More labels than leave ``LEAST_DICTIONARY_BYTES`` for each are an error.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("_key"))
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"), F.approx_count_distinct("_key").alias("_texts")).orderBy(F.desc("_rows"), "lang").limit(languages)
+    most = model_bytes // LEAST_DICTIONARY_BYTES
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("_key").alias("_texts")).limit(most + 1).collect()
+    if len(counts) > most:
+        raise ValueError(f"more than {most} languages don't fit into a model of {model_bytes} bytes")
+    size = min(dictionary_bytes, model_bytes // max(1, len(counts)))
+    texts = max(1, texts * size // dictionary_bytes)
+    known = labelled.sparkSession.createDataFrame(counts, "lang string, _texts long")
     place = F.pmod("_key", F.lit(1 << 30)) / (1 << 30)
-    some = rows.join(F.broadcast(counts), "lang").where(place * F.col("_texts") < 2 * texts + 20)  # about twice as many as needed
-    opened = some.select("lang", "_key", "text").distinct().select("lang", "_key", _openings(dictionary_bytes)(F.col("text")).alias("part"))
+    some = rows.join(F.broadcast(known), "lang").where(place * F.col("_texts") < 2 * texts + 20)  # about twice as many as needed
+    opened = some.select("lang", "_key", "text").distinct().select("lang", "_key", _openings(size)(F.col("text")).alias("part"))
     by_key = Window.partitionBy("lang").orderBy("_key", "part")
     chosen = opened.where(F.length("part") > 0).withColumn("_n", F.row_number().over(by_key)).where(F.col("_n") <= texts)
     # By increasing length, what is left over the texts left is greatest where texts begin to be cut: that is everyone's share.
     by_size = Window.partitionBy("lang").orderBy(F.length("part"), "_n").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("lang")
-    left = dictionary_bytes - F.coalesce(F.sum(F.length("part")).over(by_size), F.lit(0))
+    left = size - F.coalesce(F.sum(F.length("part")).over(by_size), F.lit(0))
     shares = chosen.withColumn("_share", left / (F.count(F.lit(1)).over(whole) - F.count(F.lit(1)).over(by_size)))
     cut = shares.withColumn("_share", F.max("_share").over(whole).cast("int")).select("lang", "_n", F.expr("substring(part, 1, _share)").alias("part"))
     samples: dict[str, list[bytes]] = {}

@@ -247,6 +247,17 @@ def test_few_long_texts_fill_a_dictionary_and_copies_count_once(spark):
     assert sum(t[:100].encode() in model["many"] for t in many) == 50
 
 
+def test_every_language_is_learnt(spark):
+    # made-up words
+    rnd = random.Random(9)
+    known = [(f"l{i:03}", " ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(40))) for i in range(230)]
+    labelled = spark.createDataFrame(known, "lang string, text string")
+    model = fit_languages(labelled)
+    assert model == {lang: f" {text} ".encode() for lang, text in known}
+    with pytest.raises(ValueError, match="more than 229 languages"):
+        fit_languages(labelled, model_bytes=229 * 4_000)
+
+
 def test_secrets_equal_plain_patterns(spark):
     # made-up credentials
     patterns = {
