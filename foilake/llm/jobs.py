@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilake.llm.exact_duplicates import exact_duplicates
+from foilake.llm.fill_in_middle import fill_in_middle, restore
 from foilake.llm.languages import UNDETERMINED, fit_languages, identify
 from foilake.llm.near_duplicates import near_duplicate_groups
 from foilake.llm.page_text import extract_main_text
@@ -16,6 +17,7 @@ from foilake.llm.secrets import RULES, find_secrets
 from foilake.llm.sequence_packing import pack_sequences
 from foilake.llm.source_mixing import mix_sources, word_count
 from foilake.llm.tokens import token_pieces
+from foilake.llm.tree_encoding import decode_ids, encode_texts
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -89,3 +91,23 @@ def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document its group of near-duplicates: five-word shingles, Jaccard similarity of 80 percent."""
     return near_duplicate_groups(_documents(spark, tables_dir), words=5, percent=80)
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, and the digests of the rearranged text and of the text rebuilt from it."""
+    moved = fill_in_middle(_documents(spark, tables_dir))
+    rebuilt = restore(F.col("text"), F.col("form"))
+    return moved.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"), F.sha2(rebuilt.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of every document, and the digests of its token ids and of the text they decode to.
+
+    The tokenizer is that of the folder that ``TOKENIZER_DIR`` names.
+    """
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    decoded = decode_ids(encode_texts(_documents(spark, tables_dir), file), file)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
