@@ -90,14 +90,23 @@ def _parse(pattern: bytes, ignore_case: bool) -> tuple:
 
 
 class StartFinder:
-    """``find(data)`` yields ``(position, patterns)`` from the end to the start; bit ``i`` of ``patterns`` is pattern ``i``."""
+    """``find(data)`` lists ``(position, patterns)`` from the end to the start; bit ``i`` of ``patterns`` is pattern ``i``.
+
+    Of a long run that a pattern like ``[0-9a-f]{24,}`` matches from each of its
+    bytes on, only the first is listed.
+    """
 
     def __init__(self, patterns: list[tuple[bytes, bool]]) -> None:
         builder = _Builder()
         start = builder.state()
         ends = {}
+        self.runs = 0  # patterns that are a run of one class: the first of adjoining starts stands for all
         for i, (pattern, ignore_case) in enumerate(patterns):
-            ends[builder.add(_parse(pattern, ignore_case), start)] = 1 << i
+            tree = _parse(pattern, ignore_case)
+            ends[builder.add(tree, start)] = 1 << i
+            match tree:
+                case ("any", [("all", [("repeat", ("set", _), _, None)])]):
+                    self.runs |= 1 << i
         # Bytes that no pattern tells apart share a column.
         groups: dict[tuple, list[int]] = defaultdict(list)
         sets = list({s for steps in builder.steps for s, _ in steps})
@@ -143,7 +152,10 @@ class StartFinder:
         for column in left:
             row = row[column]
             if row[-1]:
-                out.append((length_hint(left), row[-1]))
+                at = length_hint(left)
+                if out and out[-1] == (at + 1, row[-1]) and not row[-1] & ~self.runs:
+                    out.pop()
+                out.append((at, row[-1]))
         return out
 
 

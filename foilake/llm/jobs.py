@@ -13,7 +13,7 @@ from foilake.llm.languages import UNDETERMINED, fit_languages, identify
 from foilake.llm.near_duplicates import near_duplicate_groups
 from foilake.llm.page_text import extract_main_text
 from foilake.llm.repeated_passages import remove_repeated_passages
-from foilake.llm.secrets import RULES, find_secrets
+from foilake.llm.secrets import FORMATS, RULES, find_secrets
 from foilake.llm.sequence_packing import pack_sequences
 from foilake.llm.source_mixing import mix_sources, word_count
 from foilake.llm.tokens import token_pieces
@@ -78,14 +78,18 @@ def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of the credentials in every document by kind, where they are, and the digest of that list."""
+    """Where credentials stand in every document: counts by kind and a digest for the general rules, and all spans, also those of known formats."""
+    general = [r.kind for r in RULES]
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    found = find_secrets(_documents(spark, tables_dir)).withColumn("listed", listed)
-    return found.select("doc_id", *[count(r.kind) for r in RULES], F.sha2(F.col("listed").cast("binary"), 256).alias("base_sha256"), F.col("listed").alias("spans"))
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_secrets(_documents(spark, tables_dir), (*RULES, *FORMATS)).withColumnRenamed("spans", "found")
+    own = listed(F.filter("found", lambda s: s["kind"].isin(general)))
+    return found.select("doc_id", *map(count, general), F.sha2(own.cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ _OTHER = re.compile(r"[\W\d_]+")
 def letters(text: str) -> bytes:
     """The text's lower-case letters in UTF-8, with one space for anything between them and at both ends; empty without letters."""
     words = _OTHER.sub(" ", text.lower()).strip()
-    return f" {words} ".encode("utf-8", "replace") if words else b""
+    return f" {words} ".encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""  # some signs, as ½, count as word characters
 
 
 def _openings(size: int):

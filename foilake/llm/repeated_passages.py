@@ -91,7 +91,7 @@ def _probe(block: int, groups: int):
     return run
 
 
-def _match(groups: int, parts: int):
+def _match(parts: int):
     """Return the hits of one group of the index to the parts whose documents hold them."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -100,12 +100,14 @@ def _match(groups: int, parts: int):
         hit = np.isin(runs >> np.uint64(1), _hits(runs, names[owner, 0]))
         known, holder, values, group = unpack([r for r in rows if r["extra"]], 4)
         to = np.concatenate((names[owner[hit], 0], known[holder, 0])) % parts
-        group = np.concatenate((np.full(hit.sum(), rows[0]["part"]), group))
+        group = np.concatenate((np.full(hit.sum(), rows[0]["part"]), group)).astype(np.int64)
         values = np.concatenate((runs[hit] >> np.uint64(1), values))
-        sent = np.unique(((to * groups + group).astype(np.uint64) << np.uint64(31)) | values)
-        where, values = (sent >> np.uint64(31)).astype(np.int64), sent & np.uint64((1 << 31) - 1)
-        names, owner = np.unique(where % groups, return_inverse=True)
-        return pa.Table.from_batches([pack(where // groups, owner, values, names[:, None], 4)])
+        order = np.lexsort((values, group, to))  # three columns: a packed number would overflow for large tables
+        sent = np.stack([to.astype(np.uint64), group.astype(np.uint64), values], 1)[order]
+        sent = sent[np.append(True, (sent[1:] != sent[:-1]).any(axis=1))] if len(sent) else sent
+        to, group, values = sent[:, 0].astype(np.int64), sent[:, 1].astype(np.int64), sent[:, 2]
+        names, owner = np.unique(group, return_inverse=True)
+        return pa.Table.from_batches([pack(to, owner, values, names[:, None], 4)])
 
     return run
 
@@ -200,7 +202,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     dealt = docs.withColumn("part", F.pmod("doc_id", F.lit(parts)).cast("int"))
 
     probes = docs.mapInArrow(_probe(block, groups), PACKED)
-    hits = probes.groupBy("part").applyInArrow(_match(groups, parts), PACKED)
+    hits = probes.groupBy("part").applyInArrow(_match(parts), PACKED)
     around = dealt.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(_extend(window, block, groups), PACKED)
     repeats = around.groupBy("part").applyInArrow(_settle, PACKED)
     return dealt.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(_remove(window), "doc_id long, text string, n_words long, removed array<struct<start:long,end:long>>")

@@ -38,9 +38,27 @@ RULES = (
     Rule("access", rb"AKIA[A-Z0-9]+", 20, start=rb"AKIA[A-Z0-9]{16,}"),
     Rule("hex", rb"[0-9a-f]+", 24, start=rb"[0-9a-f]{24,}"),
 )
+#: Credentials with a format of their own.
+FORMATS = (
+    Rule("private_key", rb"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0),
+    Rule("web_token", rb"eyJ[A-Za-z0-9_-]+[.]eyJ[A-Za-z0-9_-]+[.][A-Za-z0-9_-]+", 40),
+    Rule("code_host", rb"gh[opsur]_[A-Za-z0-9]+", 40),
+    Rule("chat", rb"xox[abprs]-[A-Za-z0-9-]+", 20),
+    Rule("maps", rb"AIza[A-Za-z0-9_-]+", 39),
+    Rule("payment", rb"[rs]k_live_[A-Za-z0-9]+", 24),
+)
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+def _characters(data: bytes, places: set[int]) -> dict[int, int]:
+    """How many characters stand before each of some places in the bytes."""
+    out, at, chars = {}, 0, 0
+    for place in sorted(places):
+        chars += len(data[at:place].decode("utf-8", "surrogatepass"))
+        out[place], at = chars, place
+    return out
+
+
 def _scan(rules: Sequence[Rule], finder: StartFinder):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = finder.rows()
@@ -56,8 +74,9 @@ def _scan(rules: Sequence[Rule], finder: StartFinder):
                             free[i] = match.end()
                             if len(match[rule.group]) >= rule.least:
                                 spans.append((at, i, match.end()))
-                if len(data) != len(text.as_py() or ""):  # from bytes to characters
-                    spans = [(len(data[:a].decode("utf-8", "surrogatepass")), i, len(data[:b].decode("utf-8", "surrogatepass"))) for a, i, b in spans]
+                if spans and len(data) != len(text.as_py()):
+                    char = _characters(data, {p for a, _, b in spans for p in (a, b)})
+                    spans = [(char[a], i, char[b]) for a, i, b in spans]
                 found.append([{"kind": rules[i].kind, "start": a, "end": b} for a, i, b in spans])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, kind)], names=["doc_id", "spans"])

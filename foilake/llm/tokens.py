@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from foilake.llm.packing import join_ranges
 from foilake.llm.words import LOWER, hash_ranges, slices, split_words
 
-SLICE_BYTES, KNOWN_RUNS = 6_000_000, 400_000
+SLICE_BYTES, KNOWN_RUNS = 1_500_000, 400_000
 _SPACE, _LETTER, _DIGIT, _OTHER, _WHOLE = range(5)
 _KIND = np.full(256, _WHOLE, np.uint8)
 _KIND[:128] = _OTHER
@@ -40,7 +40,8 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     second = np.flatnonzero(data[:-1] == 0xC3) + 1
     second = second[(data[second] != 0x97) & (data[second] != 0xB7)]
     kind[second] = kind[second - 1] = _LETTER
-    odd = np.concatenate(([0], np.cumsum(kind == _WHOLE)))
+    odd = np.zeros(len(kind) + 1, np.int32)
+    np.cumsum(kind == _WHOLE, out=odd[1:])
     whole = odd[words.ends] > odd[words.starts]
     kept = join_ranges(words.starts[whole], words.ends[whole])
     lower = LOWER[data]

@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
+import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,51 +43,71 @@ def _date(digits: str) -> str:
     return f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:]}Z"
 
 
-def read_arc(name: str, data: bytes) -> Iterator[tuple]:
-    """The records after the version block, as ``RECORD`` rows. A record cut short at the end of the file is left out."""
-    line_end = data.index(b"\n")
-    length = int(data[:line_end].rsplit(b" ", 1)[1])
-    fields = data[line_end + 1 : line_end + 1 + length].split(b"\n")[1].decode("latin-1").strip().split(" ")
-    at = line_end + 1 + length
-    while True:
-        while data[at : at + 1] == b"\n":
-            at += 1
-        line_end = data.find(b"\n", at)
-        if line_end < 0:
-            return
-        # An address may hold spaces, so the fields are counted from the end.
-        header = dict(zip(fields, data[at:line_end].decode("utf-8", "replace").rsplit(" ", len(fields) - 1), strict=False))
-        start, end = line_end + 1, line_end + 1 + int(header["Archive-length"])
-        if end > len(data):
-            return
-        http, payload = _split_http(data[start:end])
-        record = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>"
-        kind = "response" if http or header["URL"].startswith("dns:") else "resource"
-        yield record, kind, header["URL"], _date(header["Archive-date"]), "application/http;msgtype=response" if http else header["Content-type"], http, payload, hashlib.sha256(payload).hexdigest(), None
-        at = end
-
-
-def read_warc_bytes(data: bytes) -> Iterator[tuple]:
-    """The records of an uncompressed WARC file, as ``RECORD`` rows; their ends follow from the declared lengths."""
-    at = 0
-    while (end := data.find(b"\r\n\r\n", at)) >= 0:
-        header = dict(line.split(": ", 1) for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:])
-        at = end + 4 + int(header["Content-Length"])
-        http, payload = _split_http(data[end + 4 : at])
-        yield header["WARC-Record-ID"], header["WARC-Type"], header["WARC-Target-URI"], header["WARC-Date"], header["Content-Type"], http, payload, header["WARC-Payload-Digest"].removeprefix("sha256:"), header.get("WARC-Refers-To")
-        at += 4
-
-
-def _rows(name: str, read) -> object:
-    schema = pa.schema([(n, pa.binary() if n in ("http_header", "payload") else pa.string()) for n in _NAMES])
+def read_arc(name: str, file: BinaryIO) -> Iterator[tuple]:
+    """The records after the version block, as ``RECORD`` rows. What can't be read raises ``ValueError``."""
+    about = file.readline().rsplit(b" ", 1)
+    if len(about) < 2:
+        raise ValueError("no version block")
+    lines = file.read(int(about[1])).split(b"\n")
+    if len(lines) < 2:
+        raise ValueError("no field names")
+    fields = lines[1].decode("latin-1").strip().split(" ")
+    at = file.tell()
+    while line := file.readline():
+        if line.strip():
+            # An address may hold spaces, so the fields are counted from the end.
+            header = dict(zip(fields, line.rstrip(b"\n").decode("utf-8", "replace").rsplit(" ", len(fields) - 1), strict=True))
+            length = int(header["Archive-length"])
+            block = file.read(length)
+            if len(block) < length:
+                raise ValueError(f"record at {at} cut short")
+            http, payload = _split_http(block)
+            record = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>"
+            kind = "response" if http or header["URL"].startswith("dns:") else "resource"
+            yield record, kind, header["URL"], _date(header["Archive-date"]), "application/http;msgtype=response" if http else header["Content-type"], http, payload, hashlib.sha256(payload).hexdigest(), None
+        at = file.tell()
+
+
+def read_warc_file(file: BinaryIO) -> Iterator[tuple]:
+    """The records of a WARC file that have a payload digest, as ``RECORD`` rows; their ends follow from the declared lengths."""
+    while line := file.readline():
+        if not line.strip():
+            continue
+        header = {}
+        while (field := file.readline()).strip():
+            key, _, value = field.decode("utf-8", "replace").partition(":")
+            header[key.lower()] = value.strip()
+        block = file.read(int(header["content-length"]))
+        if digest := header.get("warc-payload-digest"):
+            http, payload = _split_http(block)
+            yield header["warc-record-id"], header["warc-type"], header["warc-target-uri"], header["warc-date"], header["content-type"], http, payload, digest.removeprefix("sha256:"), header.get("warc-refers-to")
+
+
+def _open(content: bytes) -> BinaryIO:
+    file = io.BytesIO(content)
+    return io.BufferedReader(gzip.GzipFile(fileobj=file)) if content[:2] == b"\x1f\x8b" else file
+
+
+def _rows(name: str, read, strict: bool) -> object:
+    """Records of archives (``name``, ``content``) in batches of a few MB. A file is unpacked as it is read, and ends at its first fault, which is an error if ``strict``."""
+    schema = pa.schema([(n, pa.binary() if n in ("http_header", "payload") else pa.string()) for n in [*_NAMES, "archive", "issue"]])
+
+    def records(row: dict) -> Iterator[tuple]:
+        try:
+            for record in read(row["name"], _open(row["content"])):
+                yield *record, row["name"], None
+        except (ValueError, KeyError, EOFError, OSError, zlib.error) as fault:
+            if strict:
+                raise ValueError(f"{row['name']}: {fault}") from fault
+            yield *[None] * len(_NAMES), row["name"], str(fault) or type(fault).__name__
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 rows, size = [], 0
-                for record in read(row):
+                for record in records(row):
                     rows.append(record)
-                    size += len(record[6])
+                    size += len(record[6] or b"")
                     if size > 4_000_000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types, strict=True)], schema=schema)
                         rows, size = [], 0
@@ -95,14 +118,21 @@ def _rows(name: str, read) -> object:
     return run
 
 
+def _read_arcs(arcs: DataFrame) -> DataFrame:
+    return arcs.select("name", "content").mapInArrow(_rows("read_arcs", read_arc, strict=False), f"{RECORD}, archive string, issue string")
+
+
 def convert_arcs(arcs: DataFrame) -> DataFrame:
-    """WARC records of ARC files (``name``, ``content``; gzipped or not), without revisits."""
+    """WARC records of ARC files (``name``, ``content``; gzipped or not), without revisits.
+
+    Of a damaged file, the records before the fault; see ``archive_issues``.
+    """
+    return _read_arcs(arcs).where("issue is null").select(*_NAMES)
 
-    def read(row: dict) -> Iterator[tuple]:
-        content = row["content"]
-        return read_arc(row["name"], gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content)
 
-    return arcs.select("name", "content").mapInArrow(_rows("read_arcs", read), RECORD)
+def archive_issues(arcs: DataFrame) -> DataFrame:
+    """``archive, issue`` for each ARC file that is empty, damaged or cut short."""
+    return _read_arcs(arcs).where("issue is not null").select("archive", "issue")
 
 
 def mark_revisits(records: DataFrame, order: Column, least_bytes: int = 100) -> DataFrame:
@@ -139,9 +169,6 @@ def write_warc(records: DataFrame, path: str, records_per_file: int = 5_000) ->
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``RECORD`` rows of the gzipped WARC files under ``path``."""
-
-    def read(row: dict) -> Iterator[tuple]:
-        return read_warc_bytes(gzip.decompress(row["content"]))
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_rows("read_warcs", read), RECORD)
+    """``RECORD`` rows of the WARC files under ``path``, gzipped or not; records without a payload are skipped."""
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("name"), "content")
+    return files.mapInArrow(_rows("read_warcs", lambda _, file: read_warc_file(file), strict=True), f"{RECORD}, archive string, issue string").select(*_NAMES)

@@ -8,16 +8,19 @@ import re
 from collections import defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from foilake.llm.automaton import StartFinder
 from foilake.llm.exact_duplicates import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
 from foilake.llm.fingerprints import fingerprint_texts, likeness, winnow
 from foilake.llm.languages import fit_languages, identify, keep_identified
 from foilake.llm.near_duplicates import keep_one_of_near_duplicates, link_sets, near_duplicate_groups
-from foilake.llm.repeated_passages import remove_repeated_passages
-from foilake.llm.secrets import find_secrets
+from foilake.llm.packing import pack, unpack
+from foilake.llm.repeated_passages import _match, remove_repeated_passages
+from foilake.llm.secrets import FORMATS, RULES, find_secrets
 from foilake.llm.sequence_packing import pack_sequences, plan_sequences
 from foilake.llm.source_mixing import mix_sources, word_count
 from foilake.llm.tokens import token_pieces
@@ -102,6 +105,20 @@ def test_repeated_passages_equal_a_scan_of_all_windows(docs, rows):
     assert found == want
 
 
+def test_hits_go_to_their_own_part_in_a_table_of_100_tb():
+    """With the numbers of parts and groups that 100 TB of text give."""
+    import numpy as np
+
+    parts, groups = 12_500_003, 6_700_000
+    ids = np.array([parts * 7 + p for p in (0, 249_998, 250_002, parts - 1)])
+    runs = np.array([5 << 1 | 1, 5 << 1, 5 << 1, 5 << 1], np.uint64)
+    table = pa.Table.from_batches([pack(np.full(4, groups - 1), np.arange(4), runs, ids[:, None], 4)])
+    sent = _match(parts)(table).to_pylist()
+    assert [r["part"] for r in sent] == sorted((ids % parts).tolist())
+    names, owner, values, _ = unpack(sent, 4)
+    assert names[owner, 0].tolist() == [groups - 1] * 4 and values.tolist() == [5] * 4
+
+
 def test_exact_duplicates_equal_sql(docs, rows):
     con = duckdb.connect()
     con.execute("CREATE TABLE documents (doc_id BIGINT, text VARCHAR)")
@@ -209,7 +226,7 @@ def test_languages_are_told_apart(spark):
     make = lambda lang, n: " ".join("".join(rnd.choices(speech[lang], k=2)) for _ in range(n))
     known = spark.createDataFrame([(lang, make(lang, 200)) for lang in speech for _ in range(50)] + [(None, "x"), ("aa", None)], "lang string, text string")
     model = fit_languages(known)
-    asked = [(lang, make(lang, n)) for lang in speech for n in (8, 30, 500)] + [("und", None), ("und", ""), ("und", "12 -- 7")]
+    asked = [(lang, make(lang, n)) for lang in speech for n in (8, 30, 500)] + [("und", None), ("und", ""), ("und", "12 -- 7"), ("und", "½ ①²")]
     found = spark.createDataFrame(asked, "lang string, text string").select("lang", identify(F.col("text"), model).alias("f")).collect()
     assert all(r.f.lang == r.lang and 0 <= r.f.score <= 1 for r in found)
     assert keep_identified(known).count() == 100
@@ -274,6 +291,16 @@ def test_secrets_equal_plain_patterns(spark):
         assert found[i] == [(kind, a, b) for a, _, kind, b in sorted(spans)]
 
 
+def test_known_key_formats_and_very_long_runs(spark):
+    # made-up credentials
+    key = "ghp_" + "aB3" * 12
+    texts = [f"é {key}, xoxb-123-abcdefghijklmn", "0123456789abcdef" * 60_000, "-----BEGIN RSA PRIVATE KEY-----", "ghp_short"]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), (*RULES, *FORMATS)).collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in found} == {0: [("code_host", 2, 42), ("chat", 44, 67)], 1: [("hex", 0, 960_000)], 2: [("private_key", 0, 31)], 3: []}
+    finder = StartFinder([(r.start or r.pattern, r.ignore_case) for r in RULES])
+    assert finder.find(texts[1].encode(), finder.rows()) == [(0, 4)]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (near_duplicate_groups(none), remove_repeated_passages(none), exact_duplicates(none), find_secrets(none), keep_identified(none.withColumn("lang", F.lit("x")))):

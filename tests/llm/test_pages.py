@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import uuid
 
 from pyspark.sql import functions as F
 
 from foilake.llm.labelled_pages import PAGES
 from foilake.llm.page_text import PageModel, extract_main_text, main_text, read_page
-from foilake.llm.web_archives import RECORD, convert_arcs, mark_revisits, read_warc, write_warc
+from foilake.llm.web_archives import RECORD, archive_issues, convert_arcs, mark_revisits, read_warc, write_warc
 
 FIELDS = {1: b"URL IP-address Archive-date Content-type Archive-length", 2: b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
 
@@ -40,6 +41,23 @@ def test_archives_of_both_versions_survive_the_round_trip(spark, scratch_dir):
     assert read_warc(spark, path).schema == spark.createDataFrame([], RECORD).schema
 
 
+def test_damaged_archives_are_reported_and_read_as_far_as_they_go(spark):
+    whole = arc(1, [(b"http://a/", b"one"), (b"http://b/", b"two" * 2_000)])
+    files = {"whole": whole, "packed": gzip.compress(whole), "empty": b"", "cut": whole[:-40], "cut packed": gzip.compress(whole)[:-12], "no archive": b"<html>\n", "bad length": whole.replace(b" 3\none", b" x\none")}
+    arcs = spark.createDataFrame([(n, bytearray(c)) for n, c in files.items()], "name string, content binary")
+    assert {r.archive for r in archive_issues(arcs).collect()} == files.keys() - {"whole", "packed"}
+    payloads = [bytes(r.payload) for r in convert_arcs(arcs).collect()]
+    assert payloads.count(b"two" * 2_000) >= 2 and payloads.count(b"one") >= 3
+    assert convert_arcs(arcs.limit(0)).count() == 0
+
+
+def test_records_without_a_payload_are_skipped(spark, scratch_dir):
+    path = f"{scratch_dir}/warc-{uuid.uuid4().hex}"
+    record = "WARC/1.1\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Date: 2001-02-03T04:05:06Z\r\nContent-Length: 9\r\n\r\nsoftware:\r\n\r\n"
+    spark.createDataFrame([(record,)], "value string").coalesce(1).write.text(path)
+    assert read_warc(spark, path).count() == 0
+
+
 def test_main_text_of_a_page_with_open_tags():
     model = PageModel(PAGES)
     page = "<nav><ul><li><a href=/>Up</a></ul></nav><div class=ad>Buy!</div><article><h1>A  &amp; B</h1><p><b>One<br>two.<p>Three &eacute;.</article><footer>&copy; me"
