@@ -15,6 +15,7 @@ of theirs. If nothing agrees, the window grows to both sides as a whole.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,15 @@ from foilake.llm.tokens import WordTokenizer
 from foilake.llm.words import slices
 
 #: Characters of a piece, at most, and of the first window on each side of a join (more than any special token has).
-PIECE_CHARS, WINDOW_CHARS = 8_192, 48
+PIECE_CHARS, WINDOW_CHARS = 32_768, 48
 SLICE_BYTES = 1_000_000
 _IDS = "doc_id long, n_tokens long, ids binary"
 
+@lru_cache(maxsize=1)
+def _tokenizer(description: str) -> WordTokenizer:
+    """One for each worker, as it takes longer to load than most texts to encode."""
+    return WordTokenizer(description)
+
 
 def halves(length: int, most: int) -> list[int]:
     """Where a text of ``length`` characters is cut so that all pieces, as many as a power of two, have at most ``most``."""
@@ -104,7 +110,7 @@ def _cut(most: int):
 
 def _encode(description: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(description)
+        tokenizer = _tokenizer(description)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 ids, bounds = tokenizer.encode(part.column("text"))
@@ -117,7 +123,7 @@ def _encode(description: str):
 
 def _join_rows(description: str):
     def run(table: pa.Table) -> pa.Table:
-        full = WordTokenizer(description).full
+        full = _tokenizer(description).full
         table = table.sort_by("piece")
         texts = table["text"].to_pylist()
         cuts = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).tolist()
@@ -148,7 +154,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, piece_chars: int = PIECE_
 
 def _decode(description: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        full = WordTokenizer(description).full
+        full = _tokenizer(description).full
         for batch in batches:
             for part in slices(batch, "ids", SLICE_BYTES):
                 texts = full.decode_batch([np.frombuffer(i.as_py(), "<u4").tolist() for i in part.column("ids")], skip_special_tokens=False)
