@@ -37,7 +37,8 @@ FEDERAL_HEADERS = {
 _WINDOWS_SIGNS = {chr(b): bytes([b]).decode("windows-1252", "ignore") for b in range(0x80, 0xA0)}
 
 
-def _from_windows(c: str) -> Column:
+def from_windows(c: Column | str) -> Column:
+    """Windows-1252 text that was read as ISO-8859-1."""
     signs = {latin: sign for latin, sign in _WINDOWS_SIGNS.items() if sign}
     return F.translate(c, "".join(signs), "".join(signs.values()))
 
@@ -64,7 +65,7 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], encoding: str = "U
     header = reader.csv(paths).schema
     df = reader.schema(StructType([*header, StructField(CORRUPT, StringType())])).csv(paths)
     if windows:
-        df = df.withColumns({c: _from_windows(c) for c in df.columns})
+        df = df.withColumns({c: from_windows(c) for c in df.columns})
     return df.withColumn("file_name", F.col("_metadata.file_name"))
 
 
