@@ -259,6 +259,14 @@ def bucket_counts(spark: SparkSession, counts: DataFrame, value: str = "requests
     )
 
 
+def size_histogram(counts: DataFrame, value: str = "requests", width: int = 50) -> DataFrame:
+    """Organizations per bin ``(low, high]`` of ``value``, ``width`` wide, from 0 to the bin of the greatest; empty bins count 0."""
+    low = (F.ceil(F.col(value) / F.lit(width)) - 1) * width
+    filled = counts.groupBy(low.cast("long").alias("low")).agg(F.count(F.lit(1)).alias("_n"))
+    bins = filled.agg(F.max("low").alias("_last")).where("_last is not null").select(F.explode(F.sequence(F.lit(0).cast("long"), "_last", F.lit(width).cast("long"))).alias("low"))
+    return bins.join(filled, "low", "left").select("low", (F.col("low") + width).alias("high"), F.coalesce("_n", F.lit(0)).cast("long").alias("organizations"))
+
+
 def approx_distinct_identifiers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct trimmed request numbers per feed."""
     ident = F.trim(F.col("request_number"))

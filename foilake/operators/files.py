@@ -7,7 +7,7 @@ reports are a column, so measuring is a set of native string expressions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -205,15 +205,17 @@ BC_BOILERPLATE = [r"\b[Ss]\.? ?\d+\b,*", r"\b(?:Page:? )?\d+\b"]
 NL_BOILERPLATE = [r"\b[A-Z]+-\d+-\d+\b", r"\b(?:Page )?\d+\b"]
 
 
-def flag_scanned(pdfs: DataFrame, limit: int = V.SCAN_TEXT_LIMIT) -> DataFrame:
+def flag_scanned(pdfs: DataFrame, limit: int = V.SCAN_TEXT_LIMIT, keep: Sequence[str] = ("file_id", "path")) -> DataFrame:
     """Flag PDFs whose text, without boilerplate, has at most ``limit`` characters.
 
-    ``pdfs`` has ``file_id, path, extracted_text`` and an optional
-    ``identifier`` (the owning record's identifier, removed first). Sources are
-    told apart by the path's first folder.
+    ``pdfs`` has ``path``, ``extracted_text``, the ``keep`` columns, an optional
+    ``identifier`` (the owning record's identifier, removed first) and an optional
+    ``flag``: a decision made earlier, which is kept without testing the text.
+    Sources are told apart by the path's first folder.
     """
     source = F.lower(F.substring_index(F.col("path"), "/", 1))
-    text = F.col("extracted_text")
+    flag = F.col("flag") if "flag" in pdfs.columns else F.lit(None).cast("boolean")
+    text = F.when(flag.isNull(), F.col("extracted_text"))
     ident = F.col("identifier") if "identifier" in pdfs.columns else F.lit(None).cast("string")
     own_id = F.when(ident.isNotNull(), F.concat(F.lit("\\b\\Q"), F.replace(ident, F.lit("\\E"), F.lit("")), F.lit("\\E\\b")))
     bc_len = scan_text_length(text, [F.coalesce(own_id, F.lit("(?!)")), *[F.lit(p) for p in BC_BOILERPLATE]])
@@ -221,5 +223,5 @@ def flag_scanned(pdfs: DataFrame, limit: int = V.SCAN_TEXT_LIMIT) -> DataFrame:
     length = F.when(source == "bc", bc_len).otherwise(nl_len)
     # the length is computed in its own projection and then compared, so the
     # regular expressions run once per row
-    measured = pdfs.select("file_id", "path", length.alias("text_length"))
-    return measured.withColumn("needs_ocr", F.when(F.col("text_length").isNotNull(), F.col("text_length") <= F.lit(limit)))
+    measured = pdfs.select(*keep, flag.alias("_flag"), length.alias("text_length"))
+    return measured.withColumn("needs_ocr", F.coalesce("_flag", F.col("text_length") <= F.lit(limit))).drop("_flag")

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilake.operators.issues import issues, row_key
-from foilake.sources.csv_records import load_csv
+from foilake.sources.csv_records import Sources, load_csv
 
 #: The columns of a request log that later steps read first.
 TEXT_COLUMNS = ("request_number", "organization", "summary", "outcome")
 
 
-def load_csv_feeds(spark: SparkSession, feeds: Mapping[str, tuple[str | Sequence[str], str]], columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+def load_csv_feeds(spark: SparkSession, feeds: Sources, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """``feed, path, record_no, malformed, text`` and the ``columns`` of every record of all feeds.
 
     ``feeds`` maps a feed's name to its files and their encoding. Malformed
     records are kept, without cells; ``malformed_record_issues`` reports them.
     """
-    loaded = [load_csv(spark, paths, columns, encoding).select(F.lit(feed).alias("feed"), "*") for feed, (paths, encoding) in feeds.items()]
-    return reduce(DataFrame.unionByName, loaded)
+    return load_csv(spark, feeds, columns).withColumnRenamed("source", "feed")
 
 
 def malformed_record_issues(records: DataFrame) -> DataFrame:

@@ -236,6 +236,18 @@ FROM edges e, tot
 """
 
 
+def organization_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Federal organizations by their number of paged requests, in bins 50 wide."""
+    return feeds.size_histogram(count_by_organization(spark, tables_dir))
+
+
+ORGANIZATION_SIZE_HISTOGRAM_SQL = f"""
+WITH c AS ({COUNT_BY_ORGANIZATION_SQL}), b AS (SELECT (ceil(requests / 50.0)::BIGINT - 1) * 50 AS low FROM c)
+SELECT g.low, g.low + 50 AS high, (SELECT count(*) FROM b WHERE b.low = g.low) AS organizations
+FROM (SELECT unnest(generate_series(0, (SELECT max(low) FROM b), 50)) AS low) g
+"""
+
+
 def organization_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One name per federal organization code, with the number of other names seen."""
     directory, _ = feeds.organization_directory(_raw(spark, tables_dir))

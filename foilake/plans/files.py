@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foilake.operators import attachments, files, staged
+from foilake.operators import attachments, files, recognition, staged
 from foilake.sources import versions
 from foilake.sources.tables import read_table
 
@@ -132,18 +134,73 @@ def flag_scanned_pdfs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PDFs whose text, without boilerplate, is short enough to need text recognition.
 
     BC files are joined to their record (through the attachment storage path)
-    so the record's own identifier is removed from the text first.
+    so the record's own identifier is removed from the text first. A scan flag
+    that an attachment already has is kept, and its file isn't tested again.
     """
     f = _files(spark, tables_dir).where(files.extension("path") == "pdf")
     is_bc = F.lower(F.substring_index(F.col("path"), "/", 1)) == "bc"
     latest = _latest_bc(spark, tables_dir, keep=["date", "identifier", *staged.ATTACHMENT_LISTS])
     paths = staged.attachment_storage_paths(latest, carry=["identifier"])
     # a storage path names one record; should two claim it, the least identifier is taken
-    owners = paths.groupBy(F.lower(F.col("path")).alias("_lpath")).agg(F.min("identifier").alias("identifier"))
+    owners = paths.groupBy(F.lower(F.col("path")).alias("_lpath")).agg(F.min("identifier").alias("identifier"), F.max("entry.scan").alias("flag"))
     pdfs = f.where(is_bc).withColumn("_lpath", F.lower(F.col("path"))).join(owners, "_lpath", "left")
     return files.flag_scanned(pdfs).unionByName(files.flag_scanned(f.where(~is_bc)))  # only BC text is shuffled
 
 
+def decide_scans(spark: SparkSession, tables_dir: str, ledger_root: str) -> DataFrame:
+    """Test the PDFs that the ledger under ``ledger_root`` has no decision on, add theirs, and return the whole ledger.
+
+    A run that finds nothing to test adds nothing.
+    """
+    empty = spark.createDataFrame([], recognition.LEDGER)
+    ledger = versions.read_committed(spark, ledger_root)
+    latest = _latest_bc(spark, tables_dir, keep=["date", "identifier", *staged.ATTACHMENT_LISTS])
+    fresh = versions.materialize(recognition.new_decisions(_files(spark, tables_dir), latest, empty if ledger is None else ledger), "scan-tests")
+    if not fresh.isEmpty():
+        versions.write_version(fresh, ledger_root, versions.next_version_number(spark, ledger_root))
+        ledger = versions.read_committed(spark, ledger_root)
+    return empty if ledger is None else ledger
+
+
+def plan_text_recognition(spark: SparkSession, tables_dir: str, ledger_root: str | None = None) -> DataFrame:
+    """Scans among the stored PDFs per source and month: files, bytes and pages to recognize.
+
+    Decisions are kept under ``ledger_root`` (a folder of the work directory for
+    these tables if not given), so later runs only test new and changed files.
+    """
+    root = ledger_root or f"{versions.work_dir(spark)}/scan-decisions/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
+    latest = _latest_bc(spark, tables_dir, keep=["date", "identifier", *staged.ATTACHMENT_LISTS])
+    return recognition.recognition_plan(_files(spark, tables_dir), latest, decide_scans(spark, tables_dir, root))
+
+
+PLAN_TEXT_RECOGNITION_SQL = rf"""
+WITH latest AS (
+  SELECT * FROM staged_responses WHERE ends_with(division_id, '/province:bc')
+  QUALIFY row_number() OVER (PARTITION BY division_id, id ORDER BY scraped_at DESC, stage_id DESC) = 1
+), entries AS (
+  SELECT id, identifier, date, unnest(list_concat(coalesce(letters, []), coalesce(notes, []), coalesce(files, []))) AS a FROM latest
+), owners AS (
+  SELECT lower('bc/' || substr(date, 1, 4) || '/' || substr(date, 6, 2) || '/' || id || '/' || a.title || '.' || regexp_extract(a.url, '([^.]*)$', 1)) AS p,
+         min(identifier) AS identifier, bool_or(a.scan) AS flag
+  FROM entries GROUP BY 1
+), pdfs AS (
+  SELECT f.file_id, lower(f.path) AS p, f.byte_size, o.flag, o.identifier, regexp_replace(f.extracted_text, '\s+', ' ', 'g') AS t
+  FROM stored_files f LEFT JOIN owners o ON o.p = lower(f.path)
+  WHERE regexp_matches(lower(f.path), '^(bc|nl)/.*\.pdf$')
+), tested AS (
+  SELECT *, CASE WHEN p LIKE 'bc/%' THEN
+      regexp_replace(regexp_replace(CASE WHEN identifier IS NULL THEN t ELSE regexp_replace(t, '\b' || identifier || '\b', '', 'g') END, '\b[Ss]\.? ?\d+\b,*', '', 'g'), '\b(?:Page:? )?\d+\b', '', 'g')
+    ELSE regexp_replace(regexp_replace(t, '\b[A-Z]+-\d+-\d+\b', '', 'g'), '\b(?:Page )?\d+\b', '', 'g') END AS rest
+  FROM pdfs
+)
+SELECT left(p, 2) AS source, substr(p, 4, 4) || '-' || substr(p, 9, 2) AS month, count(*) AS files,
+       coalesce(sum(byte_size), 0)::BIGINT AS byte_size, coalesce(sum(number_of_pages), 0)::BIGINT AS number_of_pages
+FROM tested JOIN ({MEASURE_FROM_REPORTS_SQL}) m USING (file_id)
+WHERE coalesce(flag, length(trim(regexp_replace(rest, '\s+', ' ', 'g'))) <= 1000)
+GROUP BY 1, 2
+"""
+
+
 def pending_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BC files entries not yet stored, or stored but not yet measured or scan-tested."""
     return attachments.pending_attachments(_latest_bc(spark, tables_dir, keep=_ENTRY_COLUMNS), _files(spark, tables_dir))

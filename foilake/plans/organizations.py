@@ -62,5 +62,5 @@ def build_form_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_form_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Form links on the federal search pages whose key is unknown or whose URL differs from the built one."""
-    observed = pages.extract_result_panels(read_table(spark, tables_dir, "web_pages"))
+    observed = pages.extract_result_panels(read_table(spark, tables_dir, "site_pages"))
     return pages.check_form_urls(observed, build_form_urls(spark, tables_dir))

@@ -17,6 +17,11 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "web_pages")
 
 
+def _site_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched pages of the city and federal search sites."""
+    return read_table(spark, tables_dir, "site_pages")
+
+
 def extract_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every fetched BC result-list page."""
     return pages.extract_listing_rows(_pages(spark, tables_dir))
@@ -76,22 +81,22 @@ def extract_file_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_result_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Organization, request number and form link of each federal search result panel."""
-    return pages.extract_result_panels(_pages(spark, tables_dir))
+    return pages.extract_result_panels(_site_pages(spark, tables_dir))
 
 
 def extract_facet_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each organization facet of the federal search pages with its contact email."""
-    return pages.extract_facet_emails(_pages(spark, tables_dir))
+    return pages.extract_facet_emails(_site_pages(spark, tables_dir))
 
 
 def extract_record_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Halifax per-record tables from every fetched page."""
-    return pages.extract_record_tables(_pages(spark, tables_dir))
+    return pages.extract_record_tables(_site_pages(spark, tables_dir))
 
 
 def extract_period_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markham and Ottawa activity-report rows with their reporting period and documents."""
-    return pages.extract_period_tables(_pages(spark, tables_dir))
+    return pages.extract_period_tables(_site_pages(spark, tables_dir))
 
 
 def sanitize_html_fragments(spark: SparkSession, tables_dir: str) -> DataFrame:

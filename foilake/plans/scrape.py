@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilake.functions import vocabulary as V
-from foilake.operators import pages, records, staged
+from foilake.operators import city_reports, pages, records, staged
+from foilake.plans.files import staged_with_increments
+from foilake.sources import versions
 from foilake.sources.tables import read_table
 
 ENTRY = "struct<title:string,url:string,size_text:string,media_type:string,byte_size:bigint,number_of_pages:bigint,number_of_rows:bigint,duration:double,scan:boolean>"
@@ -81,3 +83,35 @@ def scrape_bc_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scrape_label_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail pages missing required labels (the scrape's label check)."""
     return pages.check_label_sets(read_table(spark, tables_dir, "web_pages"))
+
+
+def scrape_city_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staged records of Halifax, Markham and Ottawa after an update from their published reports, with documents."""
+    table = read_table(spark, tables_dir, "staged_responses")
+    cities = F.col("division_id").isin([V.DIVISION_IDS[c] for c in city_reports.CITIES])
+    fields = (*staged.UPSERT_FIELDS, "position", "url", "documents")
+    found = city_reports.city_versions(read_table(spark, tables_dir, "site_pages"))
+    fresh = city_reports.changed_versions(found, staged.latest(table.where(cities))).withColumnRenamed("page_id", "stage_id")
+    incoming = fresh.withColumns({c: F.lit(None).cast("string") for c in ("title", "organization")})
+    return staged.upsert_versions(incoming, staged.upsert_versions(table.where(cities), fields=fields), fields=fields).drop("_winner_at")
+
+
+def write_city_versions(spark: SparkSession, tables_dir: str, increments_root: str) -> DataFrame:
+    """Append new versions of changed city records as an increment under ``increments_root``, and return them.
+
+    ``staged_with_increments`` reads the table with all increments. Without
+    changes since the last run nothing is written.
+    """
+    current = staged_with_increments(spark, tables_dir, increments_root)
+    offset = current.agg(F.coalesce(F.max("stage_id"), F.lit(0))).first()[0]
+    found = city_reports.city_versions(read_table(spark, tables_dir, "site_pages"))
+    fresh = city_reports.changed_versions(found, staged.latest(current)).withColumn("stage_id", F.col("page_id") + offset)
+    rows = versions.materialize(spark.createDataFrame([], current.schema).unionByName(fresh.drop("page_id"), allowMissingColumns=True), "city-versions")
+    if not rows.isEmpty():
+        versions.write_version(rows, increments_root, versions.next_version_number(spark, increments_root))
+    return rows
+
+
+def city_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that cities added to, removed from or reworded in their published reports after the fact."""
+    return city_reports.report_changes(read_table(spark, tables_dir, "site_pages"))

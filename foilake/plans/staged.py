@@ -29,7 +29,7 @@ def _latest(spark: SparkSession, tables_dir: str, bc_only: bool = False, keep: l
 
 def normalize_staged_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest staged BC, Halifax, Markham and Ottawa records in canonical fields."""
-    out = staged.normalize_staged(_latest(spark, tables_dir))
+    out = staged.normalize_staged(_latest(spark, tables_dir), escape_urls=True)
     return out.select(
         "division_id",
         "id",
@@ -47,6 +47,11 @@ def normalize_staged_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# An address percent-encoded but for the characters that it keeps as a whole.
+_ESCAPED_URL = "replace(url_encode(e.url), '%27', chr(39))"
+for _sign in "!*();/?:@&=+$,[]":
+    _ESCAPED_URL = f"replace({_ESCAPED_URL}, '%{ord(_sign):02X}', '{_sign}')"
+
 NORMALIZE_STAGED_SOURCES_SQL = f"""
 SELECT division_id, id, identifier,
   CASE WHEN ends_with(division_id, '/province:bc') THEN id END AS alternate_identifier,
@@ -54,9 +59,9 @@ SELECT division_id, id, identifier,
   number_of_pages, processing_fee,
   CASE WHEN ends_with(division_id, '/province:bc') THEN
     list_concat(
-      list_transform(coalesce(letters, []), lambda e: {{'type': 'letter', 'download_url': e.url, 'media_type': e.media_type, 'byte_size': e.byte_size}}),
-      list_transform(coalesce(notes, []), lambda e: {{'type': 'note', 'download_url': e.url, 'media_type': e.media_type, 'byte_size': e.byte_size}}),
-      list_transform(coalesce(files, []), lambda e: {{'type': 'disclosure', 'download_url': e.url, 'media_type': e.media_type, 'byte_size': e.byte_size}}))
+      list_transform(coalesce(letters, []), lambda e: {{'type': 'letter', 'download_url': {_ESCAPED_URL}, 'media_type': e.media_type, 'byte_size': e.byte_size}}),
+      list_transform(coalesce(notes, []), lambda e: {{'type': 'note', 'download_url': {_ESCAPED_URL}, 'media_type': e.media_type, 'byte_size': e.byte_size}}),
+      list_transform(coalesce(files, []), lambda e: {{'type': 'disclosure', 'download_url': {_ESCAPED_URL}, 'media_type': e.media_type, 'byte_size': e.byte_size}}))
   ELSE list_transform(documents, lambda d: {{'type': d.type, 'download_url': d.download_url, 'media_type': d.media_type, 'byte_size': d.byte_size}})
   END AS documents
 FROM {_LATEST}

@@ -12,7 +12,8 @@ the rest of its file a single record.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -52,15 +53,18 @@ def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, "open", "closes", "before_outside", "before_inside", "line"])
 
 
-def _lines(spark: SparkSession, paths: str | Sequence[str], encoding: str) -> DataFrame:
+#: The files of each source and their encoding: ``UTF-8``, ``ISO-8859-1`` or ``windows-1252``.
+Sources = Mapping[str, tuple[str | Sequence[str], str]]
+
+
+def _lines(spark: SparkSession, source: str, paths: str | Sequence[str], encoding: str) -> DataFrame:
     text = F.col("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(text.cast("binary"), "ISO-8859-1" if encoding.lower() == "windows-1252" else encoding)
     if encoding.lower() == "windows-1252":
         text = from_windows(text)
     read = spark.read.option("lineSep", "\n").text(paths)
-    lines = read.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), text.alias("text"))
-    return lines.mapInArrow(_count_lines, f"path string, start long, text string, {_STATE}")
+    return read.select(F.lit(source).alias("source"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), text.alias("text"))
 
 
 def cell_count(text: Column) -> Column:
@@ -68,14 +72,14 @@ def cell_count(text: Column) -> Column:
     return 1 + F.length(F.regexp_replace(F.regexp_replace(text, '"[^"]*"', ""), "[^,]", ""))
 
 
-def read_csv_records(spark: SparkSession, paths: str | Sequence[str], encoding: str = "UTF-8") -> DataFrame:
-    """``path, record_no, text`` for every record, the header being number 1.
+def read_csv_records(spark: SparkSession, sources: Sources) -> DataFrame:
+    """``source, path, record_no, text`` for every record, the header being number 1.
 
     ``text`` is the record as it stands in the file, line breaks inside it
     included and the last one not. Blank lines between records don't count.
-    ``encoding`` is ``UTF-8``, ``ISO-8859-1`` or ``windows-1252``.
     """
-    lines = materialize(_lines(spark, paths, encoding), "csv-lines")
+    read = reduce(DataFrame.union, [_lines(spark, name, paths, encoding) for name, (paths, encoding) in sources.items()])
+    lines = materialize(read.mapInArrow(_count_lines, f"source string, path string, start long, text string, {_STATE}"), "csv-lines")
     in_file = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     outside = ~F.col("closes") & ~((F.col("open") == F.lit(False)) & F.col("text").isin("", "\r"))
     inside = F.col("closes") & ~(F.col("open") & F.col("text").isin("", "\r"))
@@ -87,26 +91,26 @@ def read_csv_records(spark: SparkSession, paths: str | Sequence[str], encoding:
         .select("path", "start", "starts_inside", "earlier")
     )
     placed = lines.join(parts, ["path", "start"]).select(
-        "path", "start", "line", "text",
+        "source", "path", "start", "line", "text",
         (F.col("open") != F.col("starts_inside")).alias("goes_on"),
         (F.col("closes") != F.col("starts_inside")).alias("unfinished"),
         (1 + F.col("earlier") + F.when(F.col("starts_inside"), F.col("before_inside")).otherwise(F.col("before_outside"))).alias("record_no"),
     )
-    whole = placed.where("not goes_on and not unfinished and text not in ('', '\r')").select("path", "record_no", "text")
-    pieces = placed.where("goes_on or unfinished").groupBy("path", "record_no").agg(F.sort_array(F.collect_list(F.struct("start", "line", "text"))).alias("lines"))
-    joined = pieces.select("path", "record_no", F.array_join("lines.text", "\n").alias("text"))
+    whole = placed.where("not goes_on and not unfinished and text not in ('', '\r')").select("source", "path", "record_no", "text")
+    pieces = placed.where("goes_on or unfinished").groupBy("source", "path", "record_no").agg(F.sort_array(F.collect_list(F.struct("start", "line", "text"))).alias("lines"))
+    joined = pieces.select("source", "path", "record_no", F.array_join("lines.text", "\n").alias("text"))
     return whole.union(joined).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
 
 
-def load_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], encoding: str = "UTF-8") -> DataFrame:
-    """``path, record_no, malformed, text`` and the named ``columns`` of every record after the header.
+def load_csv(spark: SparkSession, sources: Sources, columns: Sequence[str]) -> DataFrame:
+    """``source, path, record_no, malformed, text`` and the named ``columns`` of every record after the header.
 
     Columns are found by name in each file's own header; one that a file lacks is
     null. Cells are as written, white space and line breaks included, and empty
     ones null. A record with more or fewer cells than its header is ``malformed``
     and has no cells, only its ``text``.
     """
-    records = materialize(read_csv_records(spark, paths, encoding).withColumn("cells", cell_count(F.col("text"))), "csv-records")
+    records = materialize(read_csv_records(spark, sources).withColumn("cells", cell_count(F.col("text"))), "csv-records")
     headers = records.where("record_no = 1")
     width = headers.agg(F.max("cells")).first()[0] or 1
     schema = ", ".join(f"c{i} string" for i in range(width))
@@ -119,5 +123,5 @@ def load_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[
     rows = records.where("record_no > 1").join(named, "path")
     rows = rows.withColumn("malformed", F.col("cells") != F.col("_width")).withColumn("_cells", F.when(~F.col("malformed"), cells(F.col("text"))))
     found = [F.nullif(F.get("_cells", F.array_position("_names", F.lit(c)).cast("int") - 1), F.lit("")).alias(c) for c in columns]
-    return rows.select("path", "record_no", "malformed", "text", *found)
+    return rows.select("source", "path", "record_no", "malformed", "text", *found)
 

@@ -18,6 +18,9 @@ TABLES = (
     "org_codes",
     "organizations",
     "catalog_results",
+    "site_pages",
+    "landed_files",
+    "missing_contacts",
 )
 
 

@@ -41,7 +41,7 @@ def test_records_have_the_same_numbers_in_one_part_and_in_many(spark, tmp_path,
     try:
         for size in (before, "700"):
             spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-            found = load_csv(spark, str(tmp_path), ["id", "na,me", "note"], encoding).collect()
+            found = load_csv(spark, {"x": (str(tmp_path), encoding)}, ["id", "na,me", "note"]).collect()
             for name, text in texts.items():
                 rows = sorted((r.record_no, r.malformed, r["id"], r["na,me"], r.note) for r in found if r.path.endswith(name.replace(" ", "%20")))
                 assert rows == (numbered(text) if text else []), (name, size)
