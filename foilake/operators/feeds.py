@@ -73,13 +73,14 @@ def squish_abstracts(raw: DataFrame) -> DataFrame:
     return raw.select("row_id", squish("summary").alias("abstract"))
 
 
-def repair_shifted_pages(df: DataFrame) -> DataFrame:
+def repair_shifted_pages(df: DataFrame, rows: Column | None = None) -> DataFrame:
     """Move a page count that slipped into ``outcome`` back to ``pages``.
 
     When the outcome is all digits and pages is exactly ``'0'``, pages takes the
-    outcome and the outcome becomes null. Adds ``repaired``.
+    outcome and the outcome becomes null; only in ``rows`` if given. Adds ``repaired``.
     """
     shifted = F.coalesce(F.col("outcome").rlike(r"\A[0-9]+\z") & (F.col("pages") == "0"), F.lit(False))
+    shifted = shifted if rows is None else rows & shifted
     return df.withColumns(
         {
             "repaired": shifted,

@@ -9,8 +9,6 @@ JSON Lines and as a flat CSV copy in the template's column order.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,8 @@ from foilake.functions.text import classify_cleaned, clean_outcome, map_vocabula
 from foilake.operators import contract, presets, records, staged
 from foilake.operators.issues import issues, union_issues
 
+# What a template found in a row: problems, whether the row is a record nevertheless, and where it stands.
+FINDINGS = ["problems", "readable", "place"]
 SOURCE_OF_DIVISION = {v: k for k, v in V.DIVISION_IDS.items()}
 
 # ``record_id`` is unique within a source: the raw row id of a feed record, the
@@ -26,17 +26,6 @@ SOURCE_OF_DIVISION = {v: k for k, v in V.DIVISION_IDS.items()}
 CANONICAL_COLUMNS = ["source", "row_id", "record_id", *presets.CANONICAL_FIELDS, "documents", "decision_text"]
 
 
-def raw_feed_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All raw feeds through their presets, stacked: canonical fields plus ``source`` and ``decision_text``."""
-    parts, problems = [], []
-    for name, fn in presets.PRESETS.items():
-        recs, iss = fn(raw.where(F.col("feed").isin(list(presets.PRESET_FEEDS[name]))))
-        recs = recs.withColumns({"source": F.lit(name), "record_id": F.col("row_id").cast("string")})
-        parts.append(recs.select(*CANONICAL_COLUMNS))
-        problems.append(iss)
-    return reduce(lambda a, b: a.unionByName(b), parts), union_issues(*problems)
-
-
 def _full_document(d: Column) -> Column:
     return F.struct(
         d.getField("type").alias("type"),
@@ -83,36 +72,45 @@ def classify_decisions(recs: DataFrame) -> DataFrame:
     with_clean = recs.withColumn("_cleaned", clean_outcome(F.col("decision_text")))
     status = outcome_status(F.col("_cleaned"))
     label = classify_cleaned(F.col("_cleaned"))
-    return (
-        with_clean.withColumns({"_status": status, "_label": label})
-        .withColumns(
-            {
-                "decision": F.when(F.col("_status") == "valid", F.col("_label")),
-                "outcome_status": F.when((F.col("_status") == "valid") & F.col("_label").isNull(), F.lit("unrecognized")).otherwise(F.col("_status")),
-            }
-        )
-        .drop("_cleaned", "_status", "_label")
+    found = with_clean.withColumns({"_status": status, "_label": label})
+    valid = F.col("_status") == "valid"
+    return found.select(
+        *[F.when(valid, F.col("_label")).alias(c) if c == "decision" else c for c in recs.columns],
+        F.when(valid & F.col("_label").isNull(), F.lit("unrecognized")).otherwise(F.col("_status")).alias("outcome_status"),
     )
 
 
-def harmonize(raw: DataFrame, staged_versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(checked, issues)`` over every raw feed and staged source.
+def harmonize_rows(raw: DataFrame, staged_versions: DataFrame) -> DataFrame:
+    """Every raw feed and staged source, classified and checked, in one pass over either table.
 
-    ``checked`` holds every canonical record with its ``errors`` (empty when
-    valid). Splitting it into valid and rejected rows is left to
-    ``split_checked``, after the caller has written ``checked`` once: a filter
-    on ``errors`` placed directly above the pipeline would be pushed down and
-    re-evaluate every parse inside the filter.
+    Rows carry what ``checked_records`` and ``row_issues`` tell apart. Callers
+    that need both, or filter on ``errors``, write this frame once: a filter placed
+    directly above the pipeline would be pushed down and evaluate every parse again.
     """
-    from_feeds, feed_issues = raw_feed_records(raw)
-    everything = from_feeds.unionByName(staged_records(staged_versions))
-    classified = classify_decisions(everything)
-    checked = classified.withColumn("errors", contract.validation_errors())
-    key = F.col("record_id")
-    unrecognized = issues(
-        classified.where(F.col("outcome_status") == "unrecognized"), F.col("source"), key, "unrecognized_decision", "decision", F.col("decision_text"), None
+    found = {"problems": F.lit(None).cast(presets.PROBLEMS), "readable": F.lit(True), "place": F.lit(None).cast("string")}
+    everything = presets.apply_templates(raw).drop("feed", "file_name", "line_no").unionByName(staged_records(staged_versions).withColumns(found))
+    return classify_decisions(everything).withColumn("errors", contract.validation_errors())
+
+
+def checked_records(rows: DataFrame) -> DataFrame:
+    """The canonical records of ``harmonize_rows`` with their ``errors`` (empty when valid)."""
+    return rows.where("readable").drop(*FINDINGS)
+
+
+def row_issues(rows: DataFrame) -> DataFrame:
+    """Values that don't parse, rows with several flags and outcomes that no rule knows."""
+    found = rows.where(F.size("problems") > 0).withColumn("_p", F.explode("problems"))
+    unrecognized = rows.where(F.col("readable") & (F.col("outcome_status") == "unrecognized"))
+    return union_issues(
+        found.select("source", F.col("place").alias("record_key"), "_p.rule", "_p.field", "_p.observed", "_p.expected"),
+        issues(unrecognized, F.col("source"), F.col("record_id"), "unrecognized_decision", "decision", F.col("decision_text"), None),
     )
-    return checked, union_issues(feed_issues, unrecognized)
+
+
+def harmonize(raw: DataFrame, staged_versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(checked, issues)`` over every raw feed and staged source (see ``harmonize_rows``)."""
+    rows = harmonize_rows(raw, staged_versions)
+    return checked_records(rows), row_issues(rows)
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

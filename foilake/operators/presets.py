@@ -14,6 +14,7 @@ its published CSV copy.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from foilake.functions.values import (
     year_month_from_label,
 )
 from foilake.operators.feeds import english_half, flags_to_label, ORGANIZATION_SEPARATOR, repair_shifted_pages, several_flags_issues
-from foilake.operators.issues import issues, union_issues
+from foilake.operators.issues import issues, row_key, union_issues
 from foilake.functions.text import in_vocabulary
 
 LINEAGE = ("row_id", "feed", "file_name", "line_no")
@@ -114,6 +115,38 @@ def split_unparsed(df: DataFrame, checks: Mapping[str, Column], source: str) ->
     return good, problems
 
 
+@dataclass(frozen=True)
+class Template:
+    """How one source's raw columns become canonical fields; ``checks`` are true where a column's text can't be parsed."""
+
+    source: str
+    fields: Mapping[str, Column]
+    decision_text: Column | None = None
+    checks: Mapping[str, Column] = field(default_factory=dict)
+
+    def apply(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Canonical records of the rows that parse, and the problems of the others."""
+        good, problems = split_unparsed(raw, self.checks, self.source)
+        return canonical(good, self.fields, self.decision_text), problems
+
+    def record(self) -> Column:
+        """The same for one row: all canonical fields, and a list of problems, which is empty if everything parses."""
+        faults = [F.when(F.coalesce(bad, F.lit(False)), _problem("unparsed_value", name, F.col(name))) for name, bad in self.checks.items()]
+        return F.struct(
+            F.lit(self.source).alias("source"),
+            *[_typed(name, self.fields.get(name)) for name in CANONICAL_FIELDS],
+            (F.lit(None) if self.decision_text is None else self.decision_text).cast("string").alias("decision_text"),
+            (F.array_compact(F.array(*faults)) if faults else F.array()).cast(PROBLEMS).alias("problems"),
+        )
+
+
+PROBLEMS = "array<struct<rule:string,field:string,observed:string,expected:string>>"
+
+
+def _problem(rule: str, name: str, observed: Column, expected: Column | None = None) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("field"), observed.cast("string").alias("observed"), (F.lit(None) if expected is None else expected).cast("string").alias("expected"))
+
+
 def _trim(c: str) -> Column:
     return F.trim(F.col(c))
 
@@ -121,7 +154,7 @@ def _trim(c: str) -> Column:
 # --- presets ---------------------------------------------------------------
 
 
-def normalize_calgary(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def calgary_template() -> Template:
     """Calgary: the identifier's letter gives the class; two date columns with two and three formats."""
     ident = _trim("request_number")
     shape = r"\A\d{4}-([A-Za-z])-(\d{4})(?:-\d{3})?\z"
@@ -141,11 +174,15 @@ def normalize_calgary(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "date_accepted": parse_date("received", ["yyyy-M-d", "M-d-yyyy"], serial=False),
         "date": parse_date("completed", ["yyyy-M-d", "M-d-yyyy", "yyyy-MMdd"], serial=False),
     }
-    out = canonical(raw, fields, F.col("outcome"))
-    return out, issues(out.limit(0), "calgary", None, "none")
+    return Template("calgary", fields, F.col("outcome"))
 
 
-def normalize_edmonton(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalize_calgary(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and problems of the feed by ``calgary_template``."""
+    return calgary_template().apply(raw)
+
+
+def edmonton_template() -> Template:
     """Edmonton: month-name dates and an identifier with an optional continuation suffix; no decision."""
     ident = _trim("request_number")
     shape = r"\A\d{4}-(\d{4})(?:-\d{3})?\z"
@@ -158,8 +195,12 @@ def normalize_edmonton(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "date_accepted": parse_date("received", ["MMMM d yyyy"], serial=False),
         "date": parse_date("completed", ["MMMM d yyyy"], serial=False),
     }
-    out = canonical(raw, fields, None)
-    return out, issues(out.limit(0), "edmonton", None, "none")
+    return Template("edmonton", fields, None)
+
+
+def normalize_edmonton(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and problems of the feed by ``edmonton_template``."""
+    return edmonton_template().apply(raw)
 
 
 def nl_date() -> Column:
@@ -170,7 +211,7 @@ def nl_date() -> Column:
     return F.coalesce(from_numbers, year_month_from_label("month_name"))
 
 
-def normalize_nl(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def nl_template() -> Template:
     """Newfoundland and Labrador: two fees, a month period and a page count."""
     ident = _trim("request_number")
     checks = {
@@ -178,7 +219,6 @@ def normalize_nl(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "processing_fee": money_is_bad("processing_fee"),
         "pages": integer_is_bad("pages"),
     }
-    good, problems = split_unparsed(raw, checks, "nl")
     fields = {
         "division_id": F.lit(V.DIVISION_IDS["nl"]),
         "identifier": ident,
@@ -190,13 +230,17 @@ def normalize_nl(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "date": nl_date(),
         "number_of_pages": parse_integer("pages"),
     }
-    return canonical(good, fields, F.col("outcome")), problems
+    return Template("nl", fields, F.col("outcome"), checks)
 
 
-def normalize_burlington(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalize_nl(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and problems of the feed by ``nl_template``."""
+    return nl_template().apply(raw)
+
+
+def burlington_template() -> Template:
     """Burlington: no identifier or abstract; the record number is the position and the year the date."""
     checks = {"request_number": integer_is_bad("request_number", sentinels=())}
-    good, problems = split_unparsed(raw, checks, "burlington")
     year = _trim("year")
     fields = {
         "division_id": F.lit(V.DIVISION_IDS["burlington"]),
@@ -206,20 +250,18 @@ def normalize_burlington(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "applicant_type": map_vocabulary("applicant", V.APPLICANT_TYPES),
         "date": F.when(year.rlike(r"\A\d{4}\z"), year),
     }
-    return canonical(good, fields, F.col("outcome")), problems
+    return Template("burlington", fields, F.col("outcome"), checks)
 
 
-def normalize_sudbury(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Greater Sudbury: compact identifier, four fees and a decision from five indicator flags."""
+def normalize_burlington(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and problems of the feed by ``burlington_template``."""
+    return burlington_template().apply(raw)
+
+
+def sudbury_template() -> Template:
+    """Greater Sudbury: compact identifier, four fees and a decision from five indicator flags (see ``flags_to_label``)."""
     checks = {c: money_is_bad(c) for c in ("application_fee", "processing_fee", "waived_fee", "unpaid_fee")}
-    good, problems = split_unparsed(raw, checks, "sudbury")
-    labelled = flags_to_label(good)
     ident = F.regexp_replace(F.col("request_number"), " ", "")
-    label_of = dict(zip(V.SUDBURY_FLAGS, V.SUDBURY_FLAG_DECISIONS))
-    decision = None
-    for name, label in label_of.items():
-        cond = F.col("flag_name") == name
-        decision = F.when(cond, F.lit(label)) if decision is None else decision.when(cond, F.lit(label))
     fields = {
         "division_id": F.lit(V.DIVISION_IDS["sudbury"]),
         "identifier": ident,
@@ -235,22 +277,23 @@ def normalize_sudbury(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "unpaid_fees": parse_money("unpaid_fee"),
         "date": parse_date("completed", ["M/d/yyyy", "M/ddyyyy", "d/M/yyyy"], serial=False),
     }
-    # the flag count rides along in the same select
-    out = labelled.select(
-        *[F.col(c) for c in LINEAGE],
-        *[_typed(name, fields.get(name)) for name in CANONICAL_FIELDS],
-        F.lit(None).cast(DOCUMENT_TYPE).alias("documents"),
-        F.col("flag_name").alias("decision_text"),
-        decision.cast("string").alias("flag_decision"),
-        (F.col("set_count") > 1).alias("several_flags"),
-    )
-    return out, union_issues(problems, several_flags_issues(labelled, "sudbury"))
+    return Template("sudbury", fields, F.col("flag_name"), checks)
 
 
-def normalize_toronto(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalize_sudbury(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and problems by ``sudbury_template``, with the decision that the flags name and whether several are set."""
+    template = sudbury_template()
+    good, problems = split_unparsed(raw, template.checks, template.source)
+    labelled = flags_to_label(good)
+    names = F.create_map(*[F.lit(x) for pair in zip(V.SUDBURY_FLAGS, V.SUDBURY_FLAG_DECISIONS) for x in pair])
+    out = canonical(labelled, template.fields, template.decision_text, carry=("flag_name", "set_count"))
+    out = out.withColumns({"flag_decision": F.try_element_at(names, F.col("flag_name")), "several_flags": F.col("set_count") > 1})
+    return out.drop("flag_name", "set_count"), union_issues(problems, several_flags_issues(labelled, "sudbury"))
+
+
+def toronto_template() -> Template:
     """Toronto: dates in three text formats or spreadsheet serials, and released page counts."""
     checks = {"pages": integer_is_bad("pages")}
-    good, problems = split_unparsed(raw, checks, "toronto")
     ident = blank_to_null(_trim("request_number"))
     fields = {
         "division_id": F.lit(V.DIVISION_IDS["toronto"]),
@@ -263,10 +306,15 @@ def normalize_toronto(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "date": parse_date("completed", ["d-M-yyyy", "yyyy-M-d", "MMMM d, yyyy"]),
         "number_of_pages": parse_integer("pages"),
     }
-    return canonical(good, fields, F.col("outcome")), problems
+    return Template("toronto", fields, F.col("outcome"), checks)
 
 
-def normalize_waterloo(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalize_toronto(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and problems of the feed by ``toronto_template``."""
+    return toronto_template().apply(raw)
+
+
+def waterloo_template() -> Template:
     """Waterloo Region: an integer identifier whose last three digits are the position; no date."""
     ident = _trim("request_number")
     fields = {
@@ -277,13 +325,19 @@ def normalize_waterloo(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "applicant_type": map_vocabulary("applicant", V.APPLICANT_TYPES),
         "abstract": F.col("summary"),
     }
-    out = canonical(raw, fields, F.col("outcome")).withColumn("identifier_number", digits_to_long(F.col("identifier")))
-    return out, issues(out.limit(0), "waterloo", None, "none")
+    return Template("waterloo", fields, F.col("outcome"))
+
+
+def normalize_waterloo(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records and problems of the feed by ``waterloo_template``."""
+    out, problems = waterloo_template().apply(raw)
+    return out.withColumn("identifier_number", digits_to_long(F.col("identifier"))), problems
 
 
-def repair_swapped_columns(df: DataFrame) -> DataFrame:
-    """Swap the French abstract and the outcome when the abstract, up to its first ' / ', is a known disposition."""
+def repair_swapped_columns(df: DataFrame, rows: Column | None = None) -> DataFrame:
+    """Swap the French abstract and the outcome when the abstract, up to its first ' / ', is a known disposition; only in ``rows`` if given."""
     swapped = F.coalesce(in_vocabulary(english_half(F.col("summary_fr"), " / ")), F.lit(False))
+    swapped = swapped if rows is None else rows & swapped
     return df.withColumns(
         {
             "summary_fr": F.when(swapped, F.col("outcome")).otherwise(F.col("summary_fr")),
@@ -293,19 +347,17 @@ def repair_swapped_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def normalize_federal(raw: DataFrame, nil_feed: str = "federal_nil") -> tuple[DataFrame, DataFrame]:
-    """Federal requests and nil reports: swapped and shifted columns repaired, English halves kept.
+def federal_template(nil_feed: str = "federal_nil") -> Template:
+    """Federal requests and nil reports, after their columns were repaired: English halves kept.
 
     Month 0 becomes January; the abstract is the English summary, else the French.
     """
-    repaired = repair_shifted_pages(repair_swapped_columns(raw))
     is_nil = F.col("feed") == nil_feed
     checks = {
         "year": ~F.coalesce(F.col("year").rlike(r"\A\d+\z"), F.lit(False)),
         "month": ~F.coalesce(F.col("month").rlike(r"\A\d+\z"), F.lit(False)),
         "pages": ~is_nil & integer_is_bad("pages", sentinels=()),
     }
-    good, problems = split_unparsed(repaired, checks, "federal")
     fields = {
         "division_id": F.lit(V.DIVISION_IDS["federal"]),
         "identifier": F.when(~is_nil, F.col("request_number")),
@@ -314,8 +366,12 @@ def normalize_federal(raw: DataFrame, nil_feed: str = "federal_nil") -> tuple[Da
         "abstract": F.when(~is_nil, F.coalesce(F.col("summary"), F.col("summary_fr"))),
         "number_of_pages": F.when(~is_nil, parse_integer("pages", sentinels=())),
     }
-    out = canonical(good, fields, F.when(~is_nil, english_half(F.col("outcome"), " / ")))
-    return out, problems
+    return Template("federal", fields, F.when(~is_nil, english_half(F.col("outcome"), " / ")), checks)
+
+
+def normalize_federal(raw: DataFrame, nil_feed: str = "federal_nil") -> tuple[DataFrame, DataFrame]:
+    """Records and problems by ``federal_template``, with swapped and shifted columns repaired first."""
+    return federal_template(nil_feed).apply(repair_shifted_pages(repair_swapped_columns(raw)))
 
 
 PRESETS: dict[str, Callable[[DataFrame], tuple[DataFrame, DataFrame]]] = {
@@ -329,6 +385,17 @@ PRESETS: dict[str, Callable[[DataFrame], tuple[DataFrame, DataFrame]]] = {
     "waterloo": normalize_waterloo,
 }
 
+TEMPLATES: dict[str, Callable[[], Template]] = {
+    "federal": federal_template,
+    "calgary": calgary_template,
+    "edmonton": edmonton_template,
+    "nl": nl_template,
+    "burlington": burlington_template,
+    "sudbury": sudbury_template,
+    "toronto": toronto_template,
+    "waterloo": waterloo_template,
+}
+
 # Raw feeds each preset reads.
 PRESET_FEEDS = {
     "federal": ("federal", "federal_nil"),
@@ -356,3 +423,30 @@ TEMPLATE_FIELDS = {
     "toronto": ("division_id", "identifier", "position", "abstract", "classification", "applicant_type", "date_accepted", "date", "decision", "number_of_pages"),
     "waterloo": ("division_id", "identifier", "position", "classification", "applicant_type", "abstract", "decision"),
 }
+
+
+def apply_templates(raw: DataFrame) -> DataFrame:
+    """Every row of the known feeds through its own template, in one pass.
+
+    Lineage, ``source``, the canonical fields, ``decision_text``, ``problems`` and
+    ``readable``: false for a row with a value that doesn't parse, which is no record.
+    Few steps follow the large expression, since each of them analyses it again.
+    """
+    known = raw.where(F.col("feed").isin([feed for feeds in PRESET_FEEDS.values() for feed in feeds]))
+    federal = F.col("feed").isin(*PRESET_FEEDS["federal"])
+    ready = flags_to_label(repair_shifted_pages(repair_swapped_columns(known, federal), federal))
+    record = F
+    for name, template in TEMPLATES.items():
+        record = record.when(F.col("feed").isin(*PRESET_FEEDS[name]), template().record())
+    flags = F.array_join(F.transform("flags", lambda x: F.coalesce(x, F.lit(""))), ",")
+    several = F.when((F.col("feed") == "sudbury") & (F.col("set_count") > 1), F.array(_problem("several_flags", "flags", flags, F.col("flag_name"))).cast(PROBLEMS))
+    readable = F.size("_record.problems") == 0
+    return ready.select(*LINEAGE, several.alias("_several"), record.alias("_record")).select(
+        *LINEAGE,
+        *[F.col(f"_record.{c}") for c in ("source", *CANONICAL_FIELDS, "decision_text")],
+        F.lit(None).cast(DOCUMENT_TYPE).alias("documents"),
+        F.when(readable, F.coalesce("_several", "_record.problems")).otherwise(F.col("_record.problems")).alias("problems"),
+        readable.alias("readable"),
+        F.col("row_id").cast("string").alias("record_id"),
+        row_key("file_name", "line_no").alias("place"),
+    )

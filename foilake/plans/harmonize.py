@@ -13,14 +13,15 @@ from foilake.operators import harmonize, presets, quality, staged
 from foilake.operators.feeds import ORGANIZATION_SEPARATOR, repair_shifted_pages
 from foilake.operators.issues import issues, union_issues
 from foilake.sources import versions
-from foilake.sources.tables import read_table
+from foilake.sources.tables import read_table, spread
 
 
 def _harmonized(spark: SparkSession, tables_dir: str):
     """(valid, rejected, issues); the checked records are written once and read back by later steps."""
-    checked, problems = harmonize.harmonize(read_table(spark, tables_dir, "request_rows"), read_table(spark, tables_dir, "staged_responses"))
-    valid, rejected, violations = harmonize.split_checked(versions.materialize(checked, "harmonized"))
-    return valid, rejected, union_issues(problems, violations)
+    rows = harmonize.harmonize_rows(spread(read_table(spark, tables_dir, "request_rows")), read_table(spark, tables_dir, "staged_responses"))
+    rows = versions.materialize(rows, "harmonized")
+    valid, rejected, violations = harmonize.split_checked(harmonize.checked_records(rows))
+    return valid, rejected, union_issues(harmonize.row_issues(rows), violations)
 
 
 def harmonize_request_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,3 +44,13 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over all cores, for steps with much work on each row.
+
+    Only a table whose files give fewer partitions than there are cores, so a
+    small one, is shuffled for that.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
