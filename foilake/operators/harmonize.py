@@ -16,6 +16,7 @@ from foilake.functions import vocabulary as V
 from foilake.functions.text import classify_cleaned, clean_outcome, map_vocabulary, outcome_status
 from foilake.operators import contract, presets, records, staged
 from foilake.operators.issues import issues, union_issues
+from foilake.sources.versions import materialize
 
 # What a template found in a row: problems, whether the row is a record nevertheless, and where it stands.
 FINDINGS = ["problems", "readable", "place"]
@@ -108,8 +109,8 @@ def row_issues(rows: DataFrame) -> DataFrame:
 
 
 def harmonize(raw: DataFrame, staged_versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(checked, issues)`` over every raw feed and staged source (see ``harmonize_rows``)."""
-    rows = harmonize_rows(raw, staged_versions)
+    """``(checked, issues)`` over every raw feed and staged source; the rows of ``harmonize_rows`` are written once for both."""
+    rows = materialize(harmonize_rows(raw, staged_versions), "harmonized")
     return checked_records(rows), row_issues(rows)
 
 

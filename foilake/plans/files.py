@@ -307,6 +307,24 @@ LEFT JOIN (SELECT DISTINCT * FROM ({MEDIA_TYPE_FROM_PATH_SQL})) t ON t.file_id =
 """
 
 
+def write_nl_measures(spark: SparkSession, tables_dir: str, measures_root: str) -> DataFrame:
+    """Append the measures of responses whose stored file is new or changed as an increment under ``measures_root``, and return them.
+
+    Each increment is a new version of those responses' measures. Files that were
+    measured before are skipped, so a run after a restart writes what is missing,
+    and one without new files writes nothing.
+    """
+    listing = measured_nl_listing(spark, tables_dir).where("file is not null")
+    found = files.listing_measures(listing).join(listing.select("listing_id", "file.path"), "listing_id")
+    known = versions.read_committed(spark, measures_root)
+    if known is not None:
+        found = found.join(known.select("listing_id", "path", "byte_size"), ["listing_id", "path", "byte_size"], "left_anti")
+    fresh = versions.materialize(found, "nl-measures")
+    if not fresh.isEmpty():
+        versions.write_version(fresh, measures_root, versions.next_version_number(spark, measures_root))
+    return fresh
+
+
 def nl_file_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Released NL files that aren't stored, and stored ones of unknown media type."""
     return files.listing_file_issues(measured_nl_listing(spark, tables_dir))

@@ -16,12 +16,15 @@ from foilake.sources import versions
 from foilake.sources.tables import read_table, spread
 
 
+def _checked(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return harmonize.harmonize(spread(read_table(spark, tables_dir, "request_rows")), read_table(spark, tables_dir, "staged_responses"))
+
+
 def _harmonized(spark: SparkSession, tables_dir: str):
-    """(valid, rejected, issues); the checked records are written once and read back by later steps."""
-    rows = harmonize.harmonize_rows(spread(read_table(spark, tables_dir, "request_rows")), read_table(spark, tables_dir, "staged_responses"))
-    rows = versions.materialize(rows, "harmonized")
-    valid, rejected, violations = harmonize.split_checked(harmonize.checked_records(rows))
-    return valid, rejected, union_issues(harmonize.row_issues(rows), violations)
+    """(valid, rejected, issues)."""
+    checked, problems = _checked(spark, tables_dir)
+    valid, rejected, violations = harmonize.split_checked(checked)
+    return valid, rejected, union_issues(problems, violations)
 
 
 def harmonize_request_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def harmonize_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every canonical record with ``valid`` and the list of broken constraints."""
-    checked, _ = harmonize.harmonize(read_table(spark, tables_dir, "request_rows"), read_table(spark, tables_dir, "staged_responses"))
+    checked, _ = _checked(spark, tables_dir)
     return checked.select("source", "row_id", "record_id", "division_id", "identifier", (F.size("errors") == 0).alias("valid"), "errors")
 
 

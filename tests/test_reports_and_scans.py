@@ -69,6 +69,14 @@ def test_pdfs_are_tested_once_and_flags_are_kept(spark, small_dir, scratch_dir):
     assert flagged.count() > 0 and not {(r.path, r.sha1) for r in flagged.collect()} & decided.keys()
 
 
+def test_listed_files_are_measured_once(spark, small_dir, scratch_dir):
+    root = f"{scratch_dir}/measures-{uuid.uuid4().hex}"
+    fresh = files.write_nl_measures(spark, small_dir, root)
+    assert fresh.count() == files.measure_nl_responses(spark, small_dir).where("stored").count() > 0
+    assert files.write_nl_measures(spark, small_dir, root).count() == 0
+    assert len(versions.committed_versions(spark, root)) == 1
+
+
 def test_document_links_of_staged_records_are_escaped(spark, small_dir):
     from urllib.parse import quote
 
