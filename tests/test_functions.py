@@ -87,6 +87,17 @@ def test_known_disposition(spark):
 def test_web_punctuation_repair(spark):
     out = one_col(spark, ["O?Neil?s file--draft;final ??"], reconcile.repair_punctuation)
     assert out == ["O'Neil's file—draft; final"]
+    # made-up abstracts that show each kind of lost mark
+    abstracts = {
+        "Letters about the ?open by default? policy": 'Letters about the "open by default" policy',
+        "All employees? claims ? 2014 and 2015": "All employees' claims - 2014 and 2015",
+        "Notes (?draft?) on the province?s ferries": 'Notes ("draft") on the province\'s ferries',
+        "Survey results for ?harbour dredging??": 'Survey results for "harbour dredging',
+        "Who approved it? All emails": "Who approved it? All emails",
+        "Costs;": "Costs;",
+        "": "",
+    }
+    assert one_col(spark, [*abstracts, None], reconcile.repair_punctuation) == [*abstracts.values(), None]
 
 
 def test_abstract_match_key(spark):
