@@ -21,8 +21,17 @@ from foilake.llm.source_mixing import mix_sources, word_count
 from foilake.sources.versions import work_dir
 
 
+#: Most text handed to a Python worker at once. By default 10,000 documents go together, whatever their length.
+BATCH_BYTES = 8_000_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: without letters, or equally well explained by two languages."""
+    _bound_batches(spark)
     return keep_identified(docs)
 
 
@@ -33,6 +42,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _bound_batches(spark)
     return keep_one_of_near_duplicates(docs)
 
 
@@ -48,6 +58,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     little-endian numbers, which stand in sequence ``sequence_id`` from
     ``offset`` on. Sequences have no gaps.
     """
+    _bound_batches(spark)
     return pack_token_pieces(docs, os.environ["TOKENIZER_DIR"])
 
 
