@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foilake.functions import vocabulary as V
+from foilake.functions.text import squish
 from foilake.functions.text import _col, literal_map
 from foilake.operators.issues import issues
 
@@ -100,16 +101,22 @@ def measure_from_reports(files: DataFrame) -> DataFrame:
 def measure_listing(listing: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """The listing with a struct ``file``: what is stored of each response and how large it is.
 
+    ``file`` has ``path, media_type, byte_size, number_of_pages, duration``; see ``find_stored``.
+    """
+    return find_stored(listing, files, folder, F.struct("path", media_type("path").alias("media_type"), "byte_size", *report_measures()))
+
+
+def find_stored(listing: DataFrame, files: DataFrame, folder: str, file: Column) -> DataFrame:
+    """The listing with a column ``file``, computed from the stored file of each response.
+
     A response's file is stored as ``folder/YYYY/MM/<listing_id>.<extension>``,
     in any case, by its date of publication; of several the newest counts.
-    ``file`` (``path, media_type, byte_size, number_of_pages, duration``) is null
-    for a response without a stored file.
+    ``file`` is null for a response without a stored file.
     """
-    measures = F.struct("path", media_type("path").alias("media_type"), "byte_size", *report_measures())
     stored = (
         files.where(F.lower("path").startswith(f"{folder}/"))
         .groupBy(F.lower("path").alias("_path"))
-        .agg(F.max_by(measures, "file_id").alias("file"))
+        .agg(F.max_by(file, "file_id").alias("file"))
     )
     day = F.col("published")
     name = F.concat(F.col("listing_id").cast("string"), F.lit("."), F.substring_index("download_url", ".", -1))
@@ -118,6 +125,21 @@ def measure_listing(listing: DataFrame, files: DataFrame, folder: str) -> DataFr
     return listing.withColumn("_path", F.when(has_path, path)).join(stored, "_path", "left").drop("_path")
 
 
+def document_texts(listing: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """The extracted text of each listed response's stored file, unchanged, titled and tagged for readers.
+
+    Responses whose file is missing or has no extracted text are left out.
+    """
+    found = find_stored(listing, files, folder, F.struct("extracted_text")).where("file.extracted_text is not null")
+    return found.select(
+        F.col("listing_id").alias("id"),
+        F.concat_ws(": ", "identifier", squish(F.col("abstract"))).alias("title"),
+        F.col("download_url").alias("url"),
+        F.concat_ws(", ", "organization", F.substring("published", 1, 4)).alias("tags"),
+        F.col("file.extracted_text").alias("text"),
+    )
+
+
 def listing_measures(measured: DataFrame) -> DataFrame:
     """Per response the measures of its stored file, and whether the published size and pages are wrong."""
 

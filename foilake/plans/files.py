@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -328,3 +329,33 @@ def write_nl_measures(spark: SparkSession, tables_dir: str, measures_root: str)
 def nl_file_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Released NL files that aren't stored, and stored ones of unknown media type."""
     return files.listing_file_issues(measured_nl_listing(spark, tables_dir))
+
+
+def write_document_texts(texts: DataFrame, path: str) -> None:
+    """Write texts as a new folder of CSV files with a header.
+
+    Every cell is quoted and quotes are doubled, so that line breaks, outer white
+    space and backslashes in a text come back as they were.
+    """
+    texts.write.csv(path, header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def export_document_texts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Export the text of every released NL document for full-text review in a document search tool.
+
+    The CSV files go to ``path``, or to a new folder under the work directory.
+    """
+    texts = files.document_texts(read_table(spark, tables_dir, "web_listing"), _files(spark, tables_dir), "nl")
+    write_document_texts(texts, path or f"{versions.work_dir(spark)}/document-texts/run-{uuid.uuid4().hex}")
+    return texts
+
+
+EXPORT_DOCUMENT_TEXTS_SQL = r"""
+WITH stored AS (SELECT lower(path) AS p, max(file_id) AS file_id FROM stored_files GROUP BY 1)
+SELECT listing_id AS id, concat_ws(': ', identifier, trim(regexp_replace(abstract, '[\s\x0B\x85\p{Z}]+', ' ', 'g'))) AS title, download_url AS url,
+  concat_ws(', ', organization, left(published, 4)) AS tags, extracted_text AS text
+FROM web_listing l
+JOIN stored s ON s.p = lower('nl/' || left(published, 4) || '/' || substr(published, 6, 2) || '/' || listing_id || '.' || regexp_extract(download_url, '([^.]*)$', 1))
+JOIN (SELECT DISTINCT file_id, extracted_text FROM stored_files) USING (file_id)
+WHERE extracted_text IS NOT NULL
+"""

@@ -215,11 +215,11 @@ def normalize_federal(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def feed_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows every feed template left out, with file and record number."""
+def feed_issues(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """Rows every feed template left out, or each of the named ones, with file and record number."""
     raw = read_table(spark, tables_dir, "request_rows")
     parts = []
-    for name, fn in presets.PRESETS.items():
-        _, problems = fn(raw.where(F.col("feed").isin(list(presets.PRESET_FEEDS[name]))))
+    for name in names or presets.PRESETS:
+        _, problems = presets.PRESETS[name](raw.where(F.col("feed").isin(list(presets.PRESET_FEEDS[name]))))
         parts.append(problems)
     return union_issues(*parts)
