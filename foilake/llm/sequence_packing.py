@@ -109,6 +109,10 @@ def _place_large(stock: list[list[int]], capacity: int, groups: int) -> list[Run
     return runs
 
 
+#: Tokens of equally long pieces that one task numbers at once.
+PART_TOKENS = 2_000_000
+
+
 def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 100, small: float = 0.45) -> list[Run]:
     """Runs of equal sequences that hold ``counts[length]`` pieces of each length, numbered from 0 within their length."""
     stock = [[length, 0, n] for length, n in sorted(counts.items()) if n]
@@ -163,9 +167,11 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         sequence += n
     table = pieces.sparkSession.createDataFrame(slots, "length long, _from long, _to long, _shift long, offset long")
 
-    # A piece's number within its length: a length that very many pieces have is numbered in parts.
-    parts = 1 + sum(r["count"] for r in counts) // 100_000
-    keyed = pieces.withColumn("_key", F.xxhash64(*pieces.columns)).withColumn("_part", F.pmod("_key", F.lit(parts)))
+    # A piece's number within its length: pieces of one length are numbered in parts of about PART_TOKENS, as they may carry their tokens.
+    parts = {r["length"]: 1 + r["count"] * r["length"] // PART_TOKENS for r in counts}
+    widths = pieces.sparkSession.createDataFrame(list(parts.items()), "length long, _parts long")
+    keyed = pieces.withColumn("_key", F.xxhash64(*pieces.columns)).join(F.broadcast(widths), "length")
+    keyed = keyed.withColumn("_part", F.pmod("_key", "_parts")).drop("_parts")
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = keyed.groupBy("length", "_part").count().withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
     inside = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_key"))
