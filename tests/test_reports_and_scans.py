@@ -69,6 +69,15 @@ def test_pdfs_are_tested_once_and_flags_are_kept(spark, small_dir, scratch_dir):
     assert flagged.count() > 0 and not {(r.path, r.sha1) for r in flagged.collect()} & decided.keys()
 
 
+def test_scan_decisions_collect_no_table_on_the_driver(spark, small_dir):
+    latest = staged.latest(read_table(spark, small_dir, "staged_responses").where(staged.is_bc()))
+    stored = read_table(spark, small_dir, "stored_files")
+    ledger = spark.createDataFrame([("bc/2015/01/a/b.pdf", "0", True)], recognition.LEDGER)
+    for job in (recognition.new_decisions, recognition.recognition_plan):
+        plan = job(stored, latest, ledger)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_listed_files_are_measured_once(spark, small_dir, scratch_dir):
     root = f"{scratch_dir}/measures-{uuid.uuid4().hex}"
     fresh = files.write_nl_measures(spark, small_dir, root)
