@@ -101,6 +101,7 @@ def _identify(dictionaries: dict[str, bytes]):
         names = list(dictionaries)
         short, long = _compressors(dictionaries, SHORT_LEVEL), _compressors(dictionaries, LONG_LEVEL)
         for texts in batches:
+            pa.default_memory_pool().release_unused()  # what earlier batches and tasks of this worker left
             langs, scores = [], []
             for text in texts:
                 plain = letters(text.as_py() or "")

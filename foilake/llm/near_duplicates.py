@@ -36,17 +36,15 @@ from foilake.sources.versions import materialize
 
 #: Bytes of text handled at once, packed values a task takes in one group, and shingles of one comparing task.
 SLICE_BYTES, GROUP_VALUES, CELL_VALUES = 6_000_000, 2_000_000, 2_000_000
+#: Bytes of text split into words at once.
+SPLIT_BYTES = 500_000
 #: Shingles in at least this share of a slice's documents may be hot; this many of the hottest are listed.
 HOT_SHARE, HOT_MOST = 0.01, 50_000
 _LOW = np.uint64((1 << 48) - 1)
 
 
-def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(owner, shingle)`` of each text's distinct ``n``-word shingles, ordered by both.
-
-    Words are split after lower-casing A-Z. A text with fewer than ``n`` words
-    has one shingle, its whole word sequence; one without words has none.
-    """
+def _shingle_keys(texts: pa.Array, n: int) -> np.ndarray:
+    """The distinct shingles of each text, ordered: the text's number in the high 16 bits, the shingle in the low 48."""
     words = split_words(texts, lower=True)
     at, hashes = windows(words, n)
     keys = [(words.owner()[at].astype(np.uint64) << np.uint64(48)) | (hashes & _LOW)]
@@ -57,7 +55,21 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
             value = mix(value + words.hashes[words.first[short] + j])
         keys.append((short.astype(np.uint64) << np.uint64(48)) | (value & _LOW))
     flat = np.sort(np.concatenate(keys))
-    flat = flat[np.diff(flat, prepend=~flat[:1]) != 0]
+    return flat[np.diff(flat, prepend=~flat[:1]) != 0]
+
+
+def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(owner, shingle)`` of each text's distinct ``n``-word shingles, ordered by both.
+
+    Words are split after lower-casing A-Z. A text with fewer than ``n`` words
+    has one shingle, its whole word sequence; one without words has none.
+    Splitting takes many times a text's memory, so it takes a few texts at a time.
+    """
+    keys, at = [np.zeros(0, np.uint64)], 0
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SPLIT_BYTES):
+        keys.append(_shingle_keys(part.column("text"), n) + (np.uint64(at) << np.uint64(48)))
+        at += part.num_rows
+    flat = np.concatenate(keys)
     return (flat >> np.uint64(48)).astype(np.int64), flat & _LOW
 
 

@@ -8,9 +8,9 @@ letters beyond Latin-1 are left whole to the tokenizer, which knows their rules.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from foilake.llm.packing import join_ranges
 from foilake.llm.words import LOWER, hash_ranges, slices, split_words
 
 SLICE_BYTES, KNOWN_RUNS = 1_500_000, 400_000
+#: Runs encoded at once; the tokenizer returns many times their size.
+ENCODED_RUNS = 4_000
 _SPACE, _LETTER, _DIGIT, _OTHER, _WHOLE = range(5)
 _KIND = np.full(256, _WHOLE, np.uint8)
 _KIND[:128] = _OTHER
@@ -64,25 +66,31 @@ class WordTokenizer:
 
     def __init__(self, description: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.full = Tokenizer.from_str(description)
-        plain = json.loads(description) | {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}}
-        self.plain = Tokenizer.from_str(json.dumps(plain))
+        self.full, self.plain = Tokenizer.from_str(description), Tokenizer.from_str(description)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # known runs in order, and their places in ``ends``
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], texts: list[str], whole: list[bool]) -> None:
+    def _learn(self, hashes: np.ndarray, texts: list[str], whole: np.ndarray) -> None:
+        order, ids, sizes = [], [self.ids], []
         for tokenizer, kind in ((self.plain, False), (self.full, True)):
-            chosen = [i for i, w in enumerate(whole) if w == kind]
-            lists = [f.ids for f in tokenizer.encode_batch_fast([texts[i] for i in chosen], add_special_tokens=False)]
-            for i in chosen:
-                self.place[hashes[i]] = len(self.place)
-            self.ids = np.concatenate((self.ids, np.fromiter((i for ids in lists for i in ids), np.uint32)))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in lists], dtype=np.int64)))
+            chosen = np.flatnonzero(whole == kind)
+            order.append(chosen)
+            for k in range(0, len(chosen), ENCODED_RUNS):
+                lists = [f.ids for f in tokenizer.encode_batch_fast([texts[i] for i in chosen[k : k + ENCODED_RUNS]], add_special_tokens=False)]
+                ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+                sizes.extend(map(len, lists))
+        self.ids, self.ends = np.concatenate(ids), np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int64)))
+        hashes, place = hashes[np.concatenate(order)], len(self.place) + np.arange(len(hashes))
+        rank = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[rank])
+        self.hashes, self.place = np.insert(self.hashes, at, hashes[rank]), np.insert(self.place, at, place[rank])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, bounds)``: text ``i`` has the ids from ``bounds[i]`` to ``bounds[i + 1]``; a null text has none."""
@@ -90,15 +98,15 @@ class WordTokenizer:
         if len(self.place) > KNOWN_RUNS:
             self._forget()
         coded = pa.array(hash_ranges(data, starts, ends) ^ whole.astype(np.uint64)).dictionary_encode()
-        run, known = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        run, known = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         example = np.zeros(len(known), np.int64)
         example[run] = np.arange(len(run))
-        new = [i for i, h in enumerate(known) if h not in self.place]
-        if new:
-            raw, at = data.tobytes(), example[new]
-            found = [raw[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            self._learn([known[i] for i in new], found, whole[at].tolist())
-        at = np.fromiter((self.place[h] for h in known), np.int64, len(known))[run]
+        new = np.flatnonzero(np.searchsorted(self.hashes, known) == np.searchsorted(self.hashes, known, side="right"))
+        if len(new):
+            at = example[new]
+            found = [data[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+            self._learn(known[new], found, whole[at])
+        at = self.place[np.searchsorted(self.hashes, known)][run]
         ids = self.ids[join_ranges(self.ends[at], self.ends[at + 1])]
         sizes = np.concatenate(([0], np.cumsum(self.ends[at + 1] - self.ends[at])))
         return ids, sizes[first]

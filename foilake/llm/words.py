@@ -101,7 +101,12 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into parts of at most 65,536 texts and about ``max_bytes`` (one longer text is a part of its own)."""
+    """Cut a batch into parts of at most 65,536 texts and about ``max_bytes`` (one longer text is a part of its own).
+
+    First, memory of earlier batches goes back to the system: a Python worker
+    outlives its tasks, and Arrow would keep it for as long.
+    """
+    pa.default_memory_pool().release_unused()
     _, bounds = text_bytes(batch.column(column))
     at = 0
     while at < batch.num_rows:

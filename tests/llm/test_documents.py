@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from foilake.llm.automaton import StartFinder
 from foilake.llm.exact_duplicates import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates
 from foilake.llm.fingerprints import fingerprint_texts, likeness, winnow
 from foilake.llm.languages import fit_languages, identify, keep_identified
-from foilake.llm.near_duplicates import keep_one_of_near_duplicates, link_sets, near_duplicate_groups
+from foilake.llm.near_duplicates import keep_one_of_near_duplicates, link_sets, near_duplicate_groups, shingle_sets
 from foilake.llm.packing import pack, unpack
 from foilake.llm.repeated_passages import _match, remove_repeated_passages
 from foilake.llm.secrets import FORMATS, RULES, find_secrets
@@ -306,3 +308,14 @@ def test_empty_tables(docs):
     for result in (near_duplicate_groups(none), remove_repeated_passages(none), exact_duplicates(none), find_secrets(none), keep_identified(none.withColumn("lang", F.lit("x")))):
         assert result.count() == 0
     assert mix_sources(none.withColumn("source", F.lit("s")), word_count(F.col("text"))).count() == 0
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    numbers = np.random.default_rng(1).integers(0, 100_000, (3000, 350))  # words made up for the test
+    texts = pa.array([" ".join(map(str, row)) for row in numbers.tolist()])
+    tracemalloc.start()
+    owner, _ = shingle_sets(texts, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.bincount(owner).tolist() == [346] * 3000
+    assert peak < 10 * texts.nbytes
